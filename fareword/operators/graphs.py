@@ -1,0 +1,171 @@
+"""PageRank and shortest paths on tables of directed edges, one row per ``(src, dst)``."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fareword.operators.joins import fits_broadcast, joiner, lookup_join
+from fareword.sources.scratch import checkpoint
+
+# PageRank steps that run as one query before the scores are checkpointed.
+_STEPS_PER_CHECKPOINT = 5
+
+
+def undirected_page_rank(links: DataFrame, steps: int, damping: float = 0.85) -> DataFrame:
+    """Weighted PageRank after exactly ``steps`` steps from a score of 1 for every node.
+
+    ``links`` holds each undirected ``(src, dst, weight)`` link once, in either direction. Gives
+    ``node``, its number of ``neighbours`` and its ``score``; the scores add up to the node count.
+    """
+    ends = [("src", "dst"), ("dst", "src")]
+    both_ways = F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("dst")) for a, b in ends))
+    edges = checkpoint(links).select(F.inline(both_ways), "weight")
+
+    # What leaves a node equals what enters it, so each step can work out its strength afresh.
+    def gather(arriving: DataFrame, score: Column) -> DataFrame:
+        return arriving.groupBy(F.col("dst").alias("node")).agg(
+            F.count("*").alias("neighbours"),
+            F.sum("weight").alias("strength"),
+            score.alias("score"),
+        )
+
+    def offers(scores: DataFrame) -> DataFrame:
+        return scores.select("node", (F.col("score") / F.col("strength")).alias("offer"))
+
+    scores = checkpoint(gather(edges, F.lit(1.0)))
+    join = joiner(edges, ["node"], fits_broadcast(offers(scores)))
+    received = F.sum(F.col("offer") * F.col("weight"))
+    for step in range(1, steps + 1):
+        scores = gather(join(offers(scores), "inner"), (1 - damping) + damping * received)
+        if step % _STEPS_PER_CHECKPOINT == 0:
+            scores = checkpoint(scores)
+    return scores
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """Weighted PageRank of ``(src, dst, weight)`` edges.
+
+    Gives ``node``, the weight of its ``outflow`` and ``inflow``, and its ``score``. A node without
+    outflow shares its score among all nodes. Scores add up to 1, and steps are taken until their
+    errors add up to less than ``tolerance``. Checkpoint ``edges`` first if it is costly.
+    """
+    weight, nothing = F.col("weight"), F.lit(0)
+    ends = F.stack(F.lit(2), "src", weight, nothing * weight, "dst", nothing * weight, weight)
+    nodes = checkpoint(
+        edges.select(ends.alias("node", "outflow", "inflow"))
+        .groupBy("node")
+        .agg(F.sum("outflow").alias("outflow"), F.sum("inflow").alias("inflow"))
+    )
+    scores, total = _settled_scores(checkpoint(_moves_with_hub(edges, nodes)), damping, tolerance)
+    shares = scores.select(F.col("node.id"), F.col("score") / total).toDF("node", "score")
+    return nodes.join(shares, "node")
+
+
+def _moves_with_hub(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``share`` of its score that each ``node`` passes to ``dst``; both are ``id`` structs.
+
+    Nodes without outflow pass everything to a hub, whose id is null, and the hub shares it among
+    all nodes. That takes two moves per node rather than one per pair, and leaves the real nodes'
+    scores in the right proportions. Every node also has an empty move to itself.
+    """
+    node, hub = F.col("node"), F.lit(None).cast(nodes.schema["node"].dataType)
+
+    def moves(table: DataFrame, *triples: tuple[Column, Column, Column]) -> DataFrame:
+        rows = (
+            F.struct(
+                F.struct(origin.alias("id")).alias("node"),
+                F.struct(target.alias("id")).alias("dst"),
+                share.cast("double").alias("share"),
+            )
+            for origin, target, share in triples
+        )
+        return table.select(F.inline(F.array(*rows)))
+
+    observed = moves(
+        lookup_join(edges.withColumnRenamed("src", "node"), nodes, ["node"]),
+        (node, F.col("dst"), F.col("weight") / F.col("outflow")),
+    )
+    added = moves(
+        nodes,
+        (node, hub, F.col("outflow") == 0),
+        (hub, node, F.lit(1 / max(nodes.count(), 1))),
+        (node, node, F.lit(0)),
+    )
+    return observed.union(added).union(moves(nodes.limit(1), (hub, hub, F.lit(0))))
+
+
+def _settled_scores(moves: DataFrame, damping: float, tolerance: float) -> tuple[DataFrame, float]:
+    """The scores once they have stopped changing, and the sum of those of the real nodes."""
+    is_real = F.col("node.id").isNotNull()
+    scores = checkpoint(moves.select("node").distinct().withColumn("score", is_real.cast("double")))
+    step = _walk(moves, scores, damping)
+    moved = F.sum(F.abs(F.col("score") - F.col("earlier"))).alias("moved")
+    total = F.sum(F.when(is_real, F.col("score"))).alias("total")
+    # Every step shrinks the error by the damping factor, so what moved bounds what remains of it.
+    shrinkage = damping**_STEPS_PER_CHECKPOINT
+    allowed_move = tolerance * (1 - shrinkage) / (2 * shrinkage)
+
+    while True:
+        scores = scores.withColumn("earlier", F.col("score"))
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            scores = step(scores)
+        scores = checkpoint(scores)
+        progress = scores.agg(moved, total).first()
+        if progress.total is None or progress.moved <= allowed_move * progress.total:
+            return scores, progress.total or 1.0
+
+
+def _walk(moves: DataFrame, scores: DataFrame, damping: float) -> Callable[[DataFrame], DataFrame]:
+    """One PageRank step. A node's ``earlier`` score rides along on its move to itself."""
+    join = joiner(moves, ["node"], fits_broadcast(scores))
+    restart = F.when(F.col("dst.id").isNotNull(), 1 - damping).otherwise(0.0)
+    score = restart + damping * F.sum(F.col("share") * F.col("score"))
+    earlier = F.max(F.when(F.col("node") == F.col("dst"), F.col("earlier")))
+
+    def step(current: DataFrame) -> DataFrame:
+        arrived = join(current, "inner").groupBy("dst")
+        return arrived.agg(score, earlier).toDF("node", "score", "earlier")
+
+    return step
+
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """The cheapest path between every two connected nodes of ``(src, dst, cost)`` edges.
+
+    Costs are positive whole numbers. Gives ``src``, ``dst``, the total ``cost``, the fewest
+    ``hops`` at that cost, and the ``direct_cost`` of the edge between the two, if there is one.
+
+    Once all best paths of up to h hops are known, every best path of up to 2h hops is one of
+    exactly h hops followed by a known one. So the steps grow with the logarithm of the longest
+    path, and each extends only a small part of the paths.
+    """
+    direct = edges.where(F.col("src") != F.col("dst")).select(
+        "src", "dst", F.col("cost").cast("long").alias("direct_cost")
+    )
+    direct = checkpoint(direct)
+    # Cost and hops share one number, so that a plain minimum prefers fewer hops at equal cost.
+    radix = 2 * direct.count() + 1
+    best = direct.withColumn("length", F.col("direct_cost") * radix + 1)
+    hops = F.col("length") % radix
+
+    known_hops = 1
+    while not (frontier := best.where(hops == known_hops)).isEmpty():
+        first = frontier.select("src", F.col("dst").alias("via"), F.col("length").alias("so_far"))
+        onward = best.select(F.col("src").alias("via"), "dst", "length")
+        longer = (
+            lookup_join(first, onward, ["via"])
+            .where(F.col("src") != F.col("dst"))
+            .select("src", "dst", (F.col("so_far") + F.col("length")).alias("length"))
+        )
+        best = checkpoint(
+            best.unionByName(longer, allowMissingColumns=True)
+            .groupBy("src", "dst")
+            .agg(F.min("direct_cost").alias("direct_cost"), F.min("length").alias("length"))
+        )
+        known_hops *= 2
+
+    cost = F.call_function("div", F.col("length"), F.lit(radix))
+    return best.select(
+        "src", "dst", cost.alias("cost"), hops.cast("int").alias("hops"), "direct_cost"
+    )
