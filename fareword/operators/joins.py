@@ -20,6 +20,9 @@ Joiner = Callable[[DataFrame, str], DataFrame]
 _KEY_HASH, _PARTS, _SALT = "_key_hash", "_parts", "_salt"
 _BYTES_PER_FIELD = 16
 
+# A stream's keys can't be counted beforehand, so every one of them is split into this many parts.
+_STREAM_PARTS = 16
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure ``table`` against the broadcast limit. Checkpoint it first if it is costly."""
@@ -52,25 +55,30 @@ def joiner(facts: DataFrame, on: Sequence[str], broadcast: bool) -> Joiner:
     if broadcast:
         return lambda lookup, how: facts.join(F.broadcast(lookup), on, how)
 
-    hot = F.broadcast(checkpoint(hot_keys(facts, on)))
-    # Equal numbers of different types hash differently, so both sides use the facts' types.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.select(key).dtypes[0][1]) for key in on))
-    parts = F.coalesce(_PARTS, F.lit(1))
-
-    def with_salt(table, salt):
-        marked = table.withColumn(_KEY_HASH, key_hash).join(hot, _KEY_HASH, "left")
-        return marked.withColumn(_SALT, salt).drop(_KEY_HASH, _PARTS)
-
+    with_parts, parts = _key_splitter(facts, on), F.col(_PARTS)
     # The input partition also separates exact copies, and is the same when a task is retried.
-    salted = with_salt(facts, F.spark_partition_id() % parts)
+    salted = with_parts(facts).withColumn(_SALT, F.spark_partition_id() % parts).drop(_PARTS)
 
     def join(lookup: DataFrame, how: str) -> DataFrame:
-        copies = with_salt(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
-        return salted.join(copies, [*on, _SALT], how).drop(_SALT)
+        copies = with_parts(lookup).withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
+        return salted.join(copies.drop(_PARTS), [*on, _SALT], how).drop(_SALT)
 
     return join
 
 
+def _key_splitter(facts: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds to either side of the join the number of ``_parts`` of each key."""
+    if facts.isStreaming:
+        return lambda side: side.withColumn(_PARTS, F.lit(_STREAM_PARTS))
+
+    hot = F.broadcast(checkpoint(hot_keys(facts, on)))
+    # Equal numbers of different types hash differently, so both sides use the facts' types.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in facts.select(*on).dtypes))
+    return lambda side: (
+        side.join(hot, key_hash == F.col(_KEY_HASH), "left").fillna({_PARTS: 1}).drop(_KEY_HASH)
+    )
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

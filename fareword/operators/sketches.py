@@ -66,13 +66,13 @@ def frequent_items(table: DataFrame, column: str, share: float) -> DataFrame:
             F.count("*").alias("total"),
         )
     )
-    merged = partial.agg(
+    # The key is always true. Without one, Spark fails to merge the summaries of an empty partition.
+    merged = partial.groupBy(F.col("total") > 0).agg(
         F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"),
         F.sum("total").alias("total"),
     )
     return (
-        merged.where(F.col("total") > 0)
-        .select(F.inline(F.expr(f"approx_top_k_estimate(summary, {reported})")), "total")
+        merged.select(F.inline(F.expr(f"approx_top_k_estimate(summary, {reported})")), "total")
         .where(F.col("count") >= (share - error) * F.col("total"))
         .toDF(column, "estimate", "total")
     )

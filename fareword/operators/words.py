@@ -51,8 +51,6 @@ class StopList:
         if self._table is None:
             return kept
         listed = self._table.toDF(column)
-        if table.isStreaming:
-            return kept.join(listed, column, "left_anti").select(*table.columns)
         return lookup_join(kept, listed, [column], "left_anti").select(*table.columns)
 
     def clean(self, table: DataFrame, column: str = "word") -> DataFrame:

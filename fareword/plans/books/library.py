@@ -31,17 +31,20 @@ def top_words_by_book(counts: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("book_id", "word_rank", "word", "n")
 
 
+def with_book_counts(counts: DataFrame) -> tuple[DataFrame, int]:
+    """Add ``book_count``, the number of books that hold the word, and count all the books."""
+    counts = stage(counts)
+    spread = checkpoint(count_by(counts, ["word"], "book_count"))
+    return lookup_join(counts, spread, ["word"]), counts.select("book_id").distinct().count()
+
+
 def keywords(lines: DataFrame, stop_list: StopList, k: int = 10) -> DataFrame:
     """The ``k`` words that set each book apart: frequent in it, and found in few books.
 
     The score is the count times the logarithm of all books over the books that hold the word.
     """
-    counts = stage(stop_list.clean(count_words(lines, ["book_id"])))
-    books = counts.select("book_id").distinct().count()
-    spread = checkpoint(count_by(counts, ["word"], "book_count"))
-    scored = lookup_join(counts, spread, ["word"]).withColumn(
-        "score", F.col("n") * F.log(books / F.col("book_count"))
-    )
+    counts, books = with_book_counts(stop_list.clean(count_words(lines, ["book_id"])))
+    scored = counts.withColumn("score", F.col("n") * F.log(books / F.col("book_count")))
     # Equal scores can differ in their last bits, which must not decide the order.
     order = [F.round("score", 6).desc(), "word"]
     ranked = top_k_per_group(scored, k, ["book_id"], order, "word_rank")

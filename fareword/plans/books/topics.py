@@ -1,19 +1,18 @@
-"""Topics of a library, learned from its word counts by latent Dirichlet allocation."""
+"""Topics of a library: groups of words that the same books use."""
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareword.operators.factors import rotated_factors
 from fareword.operators.joins import lookup_join
 from fareword.operators.ranking import top_k_per_group
+from fareword.plans.books.library import with_book_counts
 from fareword.sources.scratch import checkpoint, stage
 
-# Each learning step sees at least about this many books, so a small library is read many times.
-_BOOKS_PER_STEP = 256
+# Every topic starts with this much of every book, so a book that fits none gets an even mix.
+_BASE_WEIGHT = 1e-6
 
 
 class Topics(NamedTuple):
@@ -31,73 +30,42 @@ class Topics(NamedTuple):
         return labelled.select("book_id", "title", "topic", "share", "leading_words")
 
 
-def learn_topics(
-    counts: DataFrame,
-    topics: int = 10,
-    leading_words: int = 10,
-    slots: int = 1 << 13,
-    steps: int = 20,
-    seed: int = 0,
-) -> Topics:
-    """Learn topics from ``(book_id, word, n)`` counts.
+def learn_topics(counts: DataFrame, topics: int = 10, leading_words: int = 10) -> Topics:
+    """Learn topics from ``(book_id, word, n)`` counts; fewer than asked if books are too few.
 
-    Every word is hashed to one of ``slots`` features. That leaves no word out, yet fixes the size
-    of the model and of the longest book's vector. Use more slots for a larger vocabulary.
+    Topics are the rotated factors of the books' TF-IDF weights. A book's mix follows its squared
+    positive loadings. The whole vocabulary takes part, and long books count no more than short.
     """
-    counts = stage(counts)
-    mixes = checkpoint(_book_mixes(_book_vectors(counts, slots), topics, steps, seed))
+    counts, books = with_book_counts(counts)
+    weight = (1 + F.log("n")) * F.log((books + 1) / F.col("book_count"))
+    counts = stage(counts.select("book_id", "word", "n", weight.alias("weight")))
+    matrix = counts.select("book_id", "word", "weight").toDF("row", "column", "value")
+
+    strengths = F.transform("loadings", lambda x: F.greatest(x, F.lit(0.0)) ** 2 + _BASE_WEIGHT)
+    total = F.aggregate("strengths", F.lit(0.0), lambda so_far, strength: so_far + strength)
+    mixes = checkpoint(
+        rotated_factors(matrix, topics)
+        .select(F.col("row").alias("book_id"), strengths.alias("strengths"))
+        .select("book_id", F.transform("strengths", lambda part: part / total).alias("mix"))
+    )
     return Topics(
         mixes=mixes.select("book_id", F.posexplode("mix").alias("topic", "share")),
         words=_leading_words(counts, mixes, topics, leading_words),
     )
 
 
-def _book_vectors(counts: DataFrame, slots: int) -> DataFrame:
-    # Spark has no built-in function that makes a sparse vector. This runs once per book.
-    to_vector = F.udf(lambda places, values: SparseVector(slots, places, values), VectorUDT())
-    return checkpoint(
-        counts.groupBy("book_id", F.pmod(F.xxhash64("word"), F.lit(slots)).alias("slot"))
-        .agg(F.sum("n").alias("n"))
-        .groupBy("book_id")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "n"))).alias("entries"))
-        .select("book_id", to_vector("entries.slot", "entries.n").alias("features"))
-    )
-
-
-def _book_mixes(vectors: DataFrame, topics: int, steps: int, seed: int) -> DataFrame:
-    books = vectors.count()
-    if books == 0:
-        return vectors.select("book_id", F.lit(None).cast("array<double>").alias("mix"))
-    model = LDA(
-        k=topics,
-        maxIter=steps,
-        subsamplingRate=min(1.0, max(1 / steps, _BOOKS_PER_STEP / books)),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=seed,
-    ).fit(vectors)
-    mix = vector_to_array("topicDistribution").alias("mix")
-    return model.transform(vectors).select("book_id", mix)
-
-
 def _leading_words(counts: DataFrame, mixes: DataFrame, topics: int, k: int) -> DataFrame:
-    """Per topic, the ``k`` words that its books use most above the library's rate.
-
-    They are found from the words themselves, so two that share a slot aren't mistaken for each
-    other, and words common to all topics lead none.
-    """
-    by_topic = F.array(*(F.sum(F.col("n") * F.col("mix")[topic]) for topic in range(topics)))
+    """Per topic, the ``k`` words that its books use most above the library's rate."""
+    shared_out = (F.sum(F.col("n") * F.get("mix", topic)) for topic in range(topics))
     uses = checkpoint(
         lookup_join(counts, mixes, ["book_id"])
         .groupBy("word")
-        .agg(F.sum("n").alias("n"), by_topic.alias("by_topic"))
-    )
-    sizes = (F.sum(F.col("by_topic")[topic]) for topic in range(topics))
-    topic_sizes = [size or 1.0 for size in uses.agg(*sizes).first()]
-    rate = F.col("uses") / F.lit(topic_sizes)[F.col("topic")]
-    relevance = rate * F.log(rate / (F.col("n") / sum(topic_sizes)))
-    scored = uses.select("word", "n", F.posexplode("by_topic").alias("topic", "uses")).select(
-        "topic", "word", relevance.alias("relevance")
+        .agg(F.sum("n").alias("n"), F.array(*shared_out).alias("by_topic"))
     )
+    sizes = uses.agg(*(F.sum(F.col("by_topic")[topic]) for topic in range(topics))).first()
+    sizes = [size or 0.0 for size in sizes]
+    rates = uses.select("word", "n", F.posexplode("by_topic").alias("topic", "uses")).dropna()
+    rate = F.col("uses") / F.lit(sizes)[F.col("topic")]
+    scored = rates.withColumn("relevance", rate * F.log(rate * sum(sizes) / F.col("n")))
     ranked = top_k_per_group(scored, k, ["topic"], [F.desc("relevance"), "word"], "word_rank")
     return ranked.select("topic", "word_rank", "word", "relevance")

@@ -6,19 +6,20 @@ import pytest
 
 from fareword.session import build_session
 from tests import odd_tables
+from tests.support import AS_IF_HUGE, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session in a zone with daylight saving, which no result may depend on."""
-    settings = {
+    options = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -50,3 +51,11 @@ def empty_dir(tmp_path_factory):
     tables = {name: table.slice(0, 0) for name, table in odd_tables.build().items()}
     tables["zone_csv_lines"] = odd_tables.build()["zone_csv_lines"].slice(0, 1)
     return odd_tables.write(tmp_path_factory.mktemp("empty"), tables)
+
+
+@pytest.fixture(params=["small", "odd", "empty", "odd-as-if-huge"])
+def any_dir(request, spark):
+    """Each kind of data folder in turn; the last with the plans that huge tables would take."""
+    kind, _, huge = request.param.partition("-")
+    with settings(spark, AS_IF_HUGE if huge else {}):
+        yield request.getfixturevalue(f"{kind}_dir")

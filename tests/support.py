@@ -25,6 +25,10 @@ AS_IF_HUGE = {
     "spark.sql.optimizer.windowGroupLimitThreshold": "2",
 }
 
+# A trip's duration in DuckDB's SQL.
+SECONDS_SQL = """date_diff('second', date_trunc('second', tpep_pickup_datetime),
+                                     date_trunc('second', tpep_dropoff_datetime))"""
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:

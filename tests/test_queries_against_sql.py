@@ -3,7 +3,7 @@
 import pytest
 
 from fareword.catalog import duckdb_sql, named_queries
-from tests.support import AS_IF_HUGE, ask_duckdb, assert_same_rows, settings
+from tests.support import ask_duckdb, assert_same_rows
 
 STATED_IN_SQL = {name: query for name, query in named_queries().items() if duckdb_sql(query)}
 
@@ -23,30 +23,12 @@ SORTED = {
     "words_by_frequency",
 }
 
-pytestmark = pytest.mark.parametrize("name", STATED_IN_SQL)
 
-
-def check(spark, data_dir, name):
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_query_equals_its_sql(spark, any_dir, name):
     query = STATED_IN_SQL[name]
-    actual = query(spark, data_dir).drop("trip_id").toArrow()
-    expected = ask_duckdb(data_dir, duckdb_sql(query))
+    actual = query(spark, any_dir).drop("trip_id").toArrow()
+    expected = ask_duckdb(any_dir, duckdb_sql(query))
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected, ordered=name in SORTED)
-
-
-def test_on_sample_tables(spark, small_dir, name):
-    check(spark, small_dir, name)
-
-
-def test_on_odd_tables(spark, odd_dir, name):
-    check(spark, odd_dir, name)
-
-
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, empty_dir, name)
-
-
-def test_with_the_plans_for_huge_tables(spark, odd_dir, name):
-    with settings(spark, AS_IF_HUGE):
-        check(spark, odd_dir, name)
