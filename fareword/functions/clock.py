@@ -60,7 +60,7 @@ def epoch_seconds(time: Column | str) -> Column:
     """Seconds since 1970 of ``time`` with its fraction of a second cut off."""
     seconds = F.unix_timestamp(time)
     # Spark cuts towards 1970, which moves earlier times forward.
-    moved_forward = (seconds <= 0) & (F.extract(F.lit("SECOND"), time) > F.second(time))
+    moved_forward = (seconds <= 0) & (F.pmod(seconds, 60) != F.second(time))
     return seconds - moved_forward.cast("long")
 
 

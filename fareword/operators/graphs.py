@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareword.operators.joins import fits_broadcast, joiner, lookup_join
+from fareword.operators.partitioning import spread
 from fareword.sources.scratch import checkpoint
 
 # PageRank steps that run as one query before the scores are checkpointed.
@@ -154,7 +155,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         first = frontier.select("src", F.col("dst").alias("via"), F.col("length").alias("so_far"))
         onward = best.select(F.col("src").alias("via"), "dst", "length")
         longer = (
-            lookup_join(first, onward, ["via"])
+            lookup_join(spread(first, "src"), onward, ["via"])
             .where(F.col("src") != F.col("dst"))
             .select("src", "dst", (F.col("so_far") + F.col("length")).alias("length"))
         )

@@ -7,6 +7,7 @@ language. A query uses the English stop words unless it says otherwise.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareword.operators.partitioning import spread
 from fareword.operators.words import StopList, count_words
 from fareword.plans.books import counts, library, phrases, reading, topics, vocabulary
 from fareword.sources.files import read_lines, write_lines
@@ -15,7 +16,8 @@ from fareword.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "book_lines")
+    """The lines, on all cores. Neighbouring lines stay together, as they share many words."""
+    return spread(read_table(spark, data_dir, "book_lines"), "book_id", F.shiftright("line_no", 8))
 
 
 def _stop_list(spark: SparkSession, data_dir: str) -> StopList:
@@ -49,12 +51,13 @@ def text_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token with its position and the weight 1."""
-    return reading.placed_tokens(_lines(spark, data_dir)).withColumn("n", F.lit(1).cast("long"))
+    tokens = reading.placed_tokens(read_table(spark, data_dir, "book_lines"))
+    return tokens.withColumn("n", F.lit(1).cast("long"))
 
 
 def token_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twenty tokens of each book."""
-    return reading.opening_tokens(_lines(spark, data_dir))
+    return reading.opening_tokens(read_table(spark, data_dir, "book_lines"))
 
 
 # Word counts
