@@ -79,25 +79,26 @@ def midnight(time: Column | str) -> Column:
     return F.to_date(time).cast("timestamp_ntz")
 
 
-def hour_start(time: Column | str) -> Column:
-    """``time`` cut to the clock hour, date included."""
-    return F.timestamp_add("HOUR", F.hour(time), midnight(time))
-
-
 def month_start(time: Column | str) -> Column:
     """The first day of the month of ``time``."""
     return F.trunc(F.to_date(time), "month")
 
 
+def hour_number(time: Column) -> Column:
+    """The clock hour of ``time``, counted from 1970. Far cheaper per row than calendar parts."""
+    return F.floor(epoch_seconds(time.cast("timestamp_ntz")) / 3600)
+
+
 def next_minute_number(time: Column) -> Column:
     """The first whole minute at or after ``time``, counted from 1970."""
-    just_before = time - F.expr("INTERVAL 1 MICROSECOND")
-    return F.floor(epoch_seconds(just_before) / 60) + 1
+    seconds = epoch_seconds(time.cast("timestamp_ntz"))
+    is_whole = (seconds % 60 == 0) & (F.extract(F.lit("SECOND"), time) == 0)
+    return F.floor(seconds / 60) + (~is_whole).cast("long")
 
 
-def minute_time(minute_number: Column) -> Column:
-    """The wall-clock time of a minute counted from 1970."""
-    return F.timestamp_add("MINUTE", minute_number, midnight(F.lit(date(1970, 1, 1))))
+def numbered_time(unit: str, number: Column | str) -> Column:
+    """The wall-clock start of an ``HOUR`` or a ``MINUTE`` counted from 1970."""
+    return F.timestamp_add(unit, number, midnight(F.lit(date(1970, 1, 1))))
 
 
 def day_name(day_of_week: Column, default: str | None = "Saturday") -> Column:

@@ -21,7 +21,7 @@ class Limit(NamedTuple):
 
 
 # Largest measured size of a lookup that is broadcast; a larger one is joined with salted keys.
-BROADCAST_BYTES = Limit("spark.fareword.broadcastBytes", 32 << 20)
+BROADCAST_BYTES = Limit("spark.fareword.broadcastBytes", 64 << 20)
 
 # Most rows of one group that a single task may hold; a larger group is split.
 GROUP_ROWS = Limit("spark.fareword.groupRows", 1 << 20)

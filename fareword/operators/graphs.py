@@ -1,17 +1,21 @@
-"""PageRank and shortest paths on tables of directed edges, one row per ``(src, dst)``."""
+"""PageRank and shortest paths on tables of edges, one row per ``(src, dst)``."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareword.operators.joins import fits_broadcast, joiner, lookup_join
+from fareword.operators.joins import fits_broadcast, join_roles, joiner, lookup_join
+from fareword.operators.ordering import with_row_id
 from fareword.operators.partitioning import spread
-from fareword.sources.scratch import checkpoint
+from fareword.sources.scratch import checkpoint, stage
 
 # PageRank steps that run as one query before the scores are checkpointed.
 _STEPS_PER_CHECKPOINT = 5
 
+# The id of the extra node through which dead ends share out their scores.
+_HUB = -1
+
 
 def undirected_page_rank(links: DataFrame, steps: int, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank after exactly ``steps`` steps from a score of 1 for every node.
@@ -19,116 +23,105 @@ def undirected_page_rank(links: DataFrame, steps: int, damping: float = 0.85) ->
     ``links`` holds each undirected ``(src, dst, weight)`` link once, in either direction. Gives
     ``node``, its number of ``neighbours`` and its ``score``; the scores add up to the node count.
     """
-    ends = [("src", "dst"), ("dst", "src")]
-    both_ways = F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("dst")) for a, b in ends))
-    edges = checkpoint(links).select(F.inline(both_ways), "weight")
-
-    # What leaves a node equals what enters it, so each step can work out its strength afresh.
-    def gather(arriving: DataFrame, score: Column) -> DataFrame:
-        return arriving.groupBy(F.col("dst").alias("node")).agg(
-            F.count("*").alias("neighbours"),
-            F.sum("weight").alias("strength"),
-            score.alias("score"),
-        )
-
-    def offers(scores: DataFrame) -> DataFrame:
-        return scores.select("node", (F.col("score") / F.col("strength")).alias("offer"))
-
-    scores = checkpoint(gather(edges, F.lit(1.0)))
-    join = joiner(edges, ["node"], fits_broadcast(offers(scores)))
-    received = F.sum(F.col("offer") * F.col("weight"))
-    for step in range(1, steps + 1):
-        scores = gather(join(offers(scores), "inner"), (1 - damping) + damping * received)
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            scores = checkpoint(scores)
-    return scores
+    links = stage(links)
+    nodes = _numbered(
+        links.select(F.explode(F.array("src", "dst")).alias("node"), "weight")
+        .groupBy("node")
+        .agg(F.count("*").alias("neighbours"), F.sum("weight").alias("outflow"))
+    )
+    moves = _moves(_with_end_nodes(links, nodes), _along("src", "dst"), _along("dst", "src"))
+    scores = nodes.select("id", F.lit(1.0).alias("score"))
+    walk = _walker(moves, scores, damping)
+    for taken in range(0, steps, _STEPS_PER_CHECKPOINT):
+        scores = walk(scores, min(steps - taken, _STEPS_PER_CHECKPOINT))
+    return nodes.join(scores, "id").select("node", "neighbours", "score")
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """Weighted PageRank of ``(src, dst, weight)`` edges.
+    """Weighted PageRank of directed ``(src, dst, weight)`` edges.
 
-    Gives ``node``, the weight of its ``outflow`` and ``inflow``, and its ``score``. A node without
-    outflow shares its score among all nodes. Scores add up to 1, and steps are taken until their
-    errors add up to less than ``tolerance``. Checkpoint ``edges`` first if it is costly.
+    Gives ``node``, the weight of its ``outflow`` and ``inflow``, and its ``score``. Scores add up
+    to 1, and steps are taken until their errors add up to less than ``tolerance``.
+
+    A node without outflow shares its score among all nodes. It does so through a hub, which takes
+    two moves per node rather than one per pair, and leaves the scores in the right proportions.
     """
-    weight, nothing = F.col("weight"), F.lit(0)
-    ends = F.stack(F.lit(2), "src", weight, nothing * weight, "dst", nothing * weight, weight)
-    nodes = checkpoint(
+    edges = stage(edges)
+    weight = F.col("weight")
+    ends = F.stack(F.lit(2), "src", weight, weight * 0, "dst", weight * 0, weight)
+    nodes = _numbered(
         edges.select(ends.alias("node", "outflow", "inflow"))
         .groupBy("node")
         .agg(F.sum("outflow").alias("outflow"), F.sum("inflow").alias("inflow"))
     )
-    scores, total = _settled_scores(checkpoint(_moves_with_hub(edges, nodes)), damping, tolerance)
-    shares = scores.select(F.col("node.id"), F.col("score") / total).toDF("node", "score")
-    return nodes.join(shares, "node")
+    size, node, hub = max(nodes.count(), 1), F.col("id"), F.lit(_HUB).cast("long")
+    moves = _moves(_with_end_nodes(edges, nodes), _along("src", "dst")).union(
+        _moves(nodes, (node, hub, F.col("outflow") == 0), (hub, node, F.lit(1 / size)))
+    )
 
+    scores = nodes.select("id", F.lit(1.0).alias("score"))
+    walk = _walker(moves, scores, damping)
+    # Every step shrinks the error by the damping factor, so what moved bounds what remains of it.
+    shrinkage = damping**_STEPS_PER_CHECKPOINT
+    settled = tolerance * size * (1 - shrinkage) / (2 * shrinkage)
+    while True:
+        earlier, scores = scores, walk(scores, _STEPS_PER_CHECKPOINT)
+        if _total_change(earlier, scores) <= settled:
+            break
 
-def _moves_with_hub(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The ``share`` of its score that each ``node`` passes to ``dst``; both are ``id`` structs.
+    total = scores.where(node != hub).agg(F.sum("score")).scalar()
+    return nodes.join(scores, "id").withColumn("score", F.col("score") / total).drop("id")
 
-    Nodes without outflow pass everything to a hub, whose id is null, and the hub shares it among
-    all nodes. That takes two moves per node rather than one per pair, and leaves the real nodes'
-    scores in the right proportions. Every node also has an empty move to itself.
-    """
-    node, hub = F.col("node"), F.lit(None).cast(nodes.schema["node"].dataType)
-
-    def moves(table: DataFrame, *triples: tuple[Column, Column, Column]) -> DataFrame:
-        rows = (
-            F.struct(
-                F.struct(origin.alias("id")).alias("node"),
-                F.struct(target.alias("id")).alias("dst"),
-                share.cast("double").alias("share"),
-            )
-            for origin, target, share in triples
-        )
-        return table.select(F.inline(F.array(*rows)))
 
-    observed = moves(
-        lookup_join(edges.withColumnRenamed("src", "node"), nodes, ["node"]),
-        (node, F.col("dst"), F.col("weight") / F.col("outflow")),
-    )
-    added = moves(
-        nodes,
-        (node, hub, F.col("outflow") == 0),
-        (hub, node, F.lit(1 / max(nodes.count(), 1))),
-        (node, node, F.lit(0)),
-    )
-    return observed.union(added).union(moves(nodes.limit(1), (hub, hub, F.lit(0))))
+def _numbered(nodes: DataFrame) -> DataFrame:
+    """Add an ``id``. Steps run on these, which join and aggregate much faster than names."""
+    return checkpoint(with_row_id(nodes, "id"))
 
 
-def _settled_scores(moves: DataFrame, damping: float, tolerance: float) -> tuple[DataFrame, float]:
-    """The scores once they have stopped changing, and the sum of those of the real nodes."""
-    is_real = F.col("node.id").isNotNull()
-    scores = checkpoint(moves.select("node").distinct().withColumn("score", is_real.cast("double")))
-    step = _walk(moves, scores, damping)
-    moved = F.sum(F.abs(F.col("score") - F.col("earlier"))).alias("moved")
-    total = F.sum(F.when(is_real, F.col("score"))).alias("total")
-    # Every step shrinks the error by the damping factor, so what moved bounds what remains of it.
-    shrinkage = damping**_STEPS_PER_CHECKPOINT
-    allowed_move = tolerance * (1 - shrinkage) / (2 * shrinkage)
+def _with_end_nodes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    return join_roles(edges, nodes, "node", ["id", "outflow"], {"src": "src", "dst": "dst"})
 
-    while True:
-        scores = scores.withColumn("earlier", F.col("score"))
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = step(scores)
-        scores = checkpoint(scores)
-        progress = scores.agg(moved, total).first()
-        if progress.total is None or progress.moved <= allowed_move * progress.total:
-            return scores, progress.total or 1.0
-
-
-def _walk(moves: DataFrame, scores: DataFrame, damping: float) -> Callable[[DataFrame], DataFrame]:
-    """One PageRank step. A node's ``earlier`` score rides along on its move to itself."""
-    join = joiner(moves, ["node"], fits_broadcast(scores))
-    restart = F.when(F.col("dst.id").isNotNull(), 1 - damping).otherwise(0.0)
+
+def _along(origin: str, target: str) -> tuple[Column, Column, Column]:
+    """The move along an edge from one of its ends to the other."""
+    share = F.col("weight") / F.col(f"{origin}_outflow")
+    return F.col(f"{origin}_id"), F.col(f"{target}_id"), share
+
+
+def _moves(table: DataFrame, *moves: tuple[Column, Column, Column]) -> DataFrame:
+    """For each row and move: the node ``id``, the node it passes ``to``, and the ``share``."""
+    rows = (
+        F.struct(origin.alias("id"), target.alias("to"), share.cast("double").alias("share"))
+        for origin, target, share in moves
+    )
+    return table.select(F.inline(F.array(*rows)))
+
+
+def _walker(
+    moves: DataFrame, start: DataFrame, damping: float
+) -> Callable[[DataFrame, int], DataFrame]:
+    """A function that takes scores like ``start`` some steps further, and checkpoints them."""
+    # Spark would infer this filter for all steps but the last, which then couldn't share a shuffle.
+    moves = stage(moves).where(F.col("to").isNotNull())
+    broadcast = fits_broadcast(start)
+    # Either way the moves are shuffled once for all the steps of a walk. With broadcast scores
+    # they are shuffled by target, so that adding up what arrives there takes no further shuffle.
+    join = joiner(moves.repartition("to") if broadcast else moves, ["id"], broadcast)
+    restart = F.when(F.col("to") != _HUB, 1 - damping).otherwise(0.0)
     score = restart + damping * F.sum(F.col("share") * F.col("score"))
-    earlier = F.max(F.when(F.col("node") == F.col("dst"), F.col("earlier")))
 
-    def step(current: DataFrame) -> DataFrame:
-        arrived = join(current, "inner").groupBy("dst")
-        return arrived.agg(score, earlier).toDF("node", "score", "earlier")
+    def walk(scores: DataFrame, steps: int) -> DataFrame:
+        for _ in range(steps):
+            scores = join(scores, "inner").groupBy("to").agg(score).toDF("id", "score")
+        return checkpoint(scores)
+
+    return walk
+
 
-    return step
+def _total_change(earlier: DataFrame, later: DataFrame) -> float:
+    signed = later.union(earlier.withColumn("score", -F.col("score")))
+    changes = signed.groupBy("id").agg(F.abs(F.sum("score")).alias("change"))
+    return changes.agg(F.sum("change")).first()[0] or 0.0
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

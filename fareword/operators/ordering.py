@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareword.limits import GROUP_ROWS
-from fareword.sources.scratch import checkpoint, stage
+from fareword.sources.scratch import stage
 
 SLICE = "_slice"
 
@@ -28,9 +28,9 @@ def with_row_id(table: DataFrame, name: str) -> DataFrame:
 def range_slices(table: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``_slice``, which rises along ``order`` and divides the rows about evenly.
 
-    The result is checkpointed because Spark draws the borders anew on every evaluation.
+    The result is stored, because Spark draws the borders anew on every evaluation.
     """
-    return checkpoint(table.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    return stage(table.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def number_rows(table: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

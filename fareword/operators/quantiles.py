@@ -78,21 +78,27 @@ def _sliced_histogram(table: DataFrame, by: Sequence[str], value: str) -> DataFr
 
 
 def _with_positions(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add ``_n``, the size of the group, and ``_end``, its count of values up to this one."""
+    """Add ``_n``, the size of the group, and ``_end``, its count of values up to this one.
+
+    Each slice of a group opens with an extra row, without a value, that carries the group's size
+    and the count of all its earlier slices.
+    """
     group = Window.partitionBy(*by)
-    offsets = (
+    openings = (
         histogram.groupBy(*by, SLICE)
         .agg(F.sum("_count").alias("_size"))
         .select(
             *by,
             SLICE,
-            (F.sum("_size").over(group.orderBy(SLICE)) - F.col("_size")).alias("_offset"),
+            (F.sum("_size").over(group.orderBy(SLICE)) - F.col("_size")).alias("_count"),
             F.sum("_size").over(group).alias("_n"),
         )
     )
-    within_slice = F.sum("_count").over(Window.partitionBy(*by, SLICE).orderBy("_value"))
-    placed = join_groups(histogram, offsets, [*by, SLICE])
-    return placed.withColumn("_end", F.col("_offset") + within_slice)
+    in_slice = Window.partitionBy(*by, SLICE).orderBy(F.asc_nulls_first("_value"))
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
+    return histogram.unionByName(openings, allowMissingColumns=True).withColumns(
+        {"_n": F.max("_n").over(so_far), "_end": F.sum("_count").over(so_far)}
+    )
 
 
 def _value_at(position: Column) -> Column:

@@ -1,6 +1,8 @@
 """The first few rows of a table or of each group, without sorting the whole."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +36,18 @@ def top_k_per_group(
     return first_rows(table, by)
 
 
+def at_extremes(table: DataFrame, measures: Iterable[Column]) -> DataFrame:
+    """The rows that hold the smallest or the largest value of any measure.
+
+    Plain minima and maxima are so much cheaper than comparing whole rows that this extra pass pays
+    before ``extremes`` on a large table. Its filter also lets the scan skip most of the files.
+    """
+    measures = list(measures)
+    ends = table.agg(*(F.array(F.min(value), F.max(value)) for value in measures)).first()
+    matches = (value.isin(both) for value, both in zip(measures, ends, strict=True))
+    return table.where(reduce(or_, matches))
+
+
 def extremes(
     table: DataFrame,
     measures: Mapping[str, Column],

@@ -9,13 +9,21 @@ from pyspark.sql import functions as F
 # 2**15 HyperLogLog registers give a standard error of 0.6%. Small sets take far less room.
 _REGISTER_BITS = 15
 
-# Per-task summaries of frequent items are merged in this many groups before the final merge.
-_MERGE_GROUPS = 512
+# Sketches from this many neighbouring tasks are merged before the final merge.
+_TASKS_PER_MERGE = 512
+
+# A quantile sketch of size k errs in rank by about 1 / k. Allow for this many times that.
+_QUANTILE_SAFETY = 10
 
 # A frequent-items summary that tracks m items errs by at most this many m-ths of all items.
 _TRACKING_ERROR = 3.5
 
 
+def with_merge_group(table: DataFrame) -> DataFrame:
+    """Add ``merge_group``. Grouping by it first keeps one task from merging every task's sketch."""
+    return table.withColumn("merge_group", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+
+
 def distinct_sketch(value: Column | str) -> Column:
     """An aggregate that summarises the distinct values of an integer or text column."""
     return F.hll_sketch_agg(value, _REGISTER_BITS)
@@ -29,22 +37,29 @@ def approximate_quantiles(
     The estimate is one of the values, at most ``rank_error * n`` places from the true quantile.
     All measures share one pass; one without values gives no rows.
     """
-    fractions = [percent / 100 for percent in percents]
-    # Merging the summaries of many tasks adds to their error, so each is held to a part of it.
-    accuracy = math.ceil(4 / rank_error)
-    summaries = (
+    size = math.ceil(_QUANTILE_SAFETY / rank_error)
+    sketches = (
         F.struct(
             F.lit(name).alias("measure"),
-            F.count(value).alias("n"),
-            F.percentile_approx(value.cast("double"), fractions, accuracy).alias("estimates"),
+            F.count(name).alias("n"),
+            F.kll_sketch_agg_double(name, size).alias("sketch"),
         )
-        for name, value in measures.items()
+        for name in measures
     )
-    return (
-        table.agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
-        .select("measure", "n", F.posexplode("estimates").alias("place", "estimate"))
-        .select("measure", F.lit(list(percents))[F.col("place")].alias("percent"), "n", "estimate")
+    values = table.select(*(value.cast("double").alias(name) for name, value in measures.items()))
+    merged = (
+        with_merge_group(values)
+        .groupBy("merge_group")
+        .agg(F.array(*sketches).alias("sketches"))
+        .select(F.inline("sketches"))
+        .where(F.col("n") > 0)
+        .groupBy("measure")
+        .agg(F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", size).alias("sketch"))
+    )
+    fractions = F.lit([percent / 100 for percent in percents])
+    estimates = F.posexplode(F.kll_sketch_get_quantile_double("sketch", fractions))
+    return merged.select("measure", "n", estimates.alias("place", "estimate")).select(
+        "measure", F.lit(list(percents))[F.col("place")].alias("percent"), "n", "estimate"
     )
 
 
@@ -58,15 +73,14 @@ def frequent_items(table: DataFrame, column: str, share: float) -> DataFrame:
     error = share / 4
     tracked, reported = math.ceil(_TRACKING_ERROR / error), math.ceil(2 / share)
     partial = (
-        table.select(F.col(column).alias("item"), F.spark_partition_id().alias("source"))
-        .where(F.col("item").isNotNull())
-        .groupBy(F.col("source") % _MERGE_GROUPS)
+        with_merge_group(table.select(F.col(column).alias("item")).dropna())
+        .groupBy("merge_group")
         .agg(
             F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("summary"),
             F.count("*").alias("total"),
         )
     )
-    # The key is always true. Without one, Spark fails to merge the summaries of an empty partition.
+    # The key is always true. Without one, Spark's merge fails on an empty partition.
     merged = partial.groupBy(F.col("total") > 0).agg(
         F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"),
         F.sum("total").alias("total"),

@@ -45,8 +45,8 @@ def keywords(lines: DataFrame, stop_list: StopList, k: int = 10) -> DataFrame:
     """
     counts, books = with_book_counts(stop_list.clean(count_words(lines, ["book_id"])))
     scored = counts.withColumn("score", F.col("n") * F.log(books / F.col("book_count")))
-    # Equal scores can differ in their last bits, which must not decide the order.
-    order = [F.round("score", 6).desc(), "word"]
+    # Equal scores can differ in their last bits, so only six decimals decide the order.
+    order = [F.rint(F.col("score") * 1e6).desc(), "word"]
     ranked = top_k_per_group(scored, k, ["book_id"], order, "word_rank")
     return ranked.select("book_id", "word_rank", "word", "n", "book_count", "score")
 
@@ -60,7 +60,7 @@ def compare_editions(lines: DataFrame, books: DataFrame, stop_words: DataFrame)
     pairs = checkpoint(pairs.select("book_id", "original_id"))
     editions = pairs.select(F.explode(F.array("book_id", "original_id")).alias("book_id"))
     edition_lines = lookup_join(lines, editions.distinct(), ["book_id"], "left_semi")
-    counts = checkpoint(book_word_counts(edition_lines, books, stop_words))
+    counts = stage(book_word_counts(edition_lines, books, stop_words))
 
     original_words = counts.toDF("original_id", "word", "original_n")
     translations = (

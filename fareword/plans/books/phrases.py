@@ -47,5 +47,4 @@ def central_words(lines: DataFrame, stop_list: StopList, steps: int = 10) -> Dat
         [F.least(*PAIR).alias("src"), F.greatest(*PAIR).alias("dst")],
         "weight",
     )
-    ranked = undirected_page_rank(links, steps)
-    return ranked.select(F.col("node").alias("word"), "neighbours", "score")
+    return undirected_page_rank(links, steps).withColumnRenamed("node", "word")

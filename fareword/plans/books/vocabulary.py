@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareword.operators.ordering import number_rows, running_totals
-from fareword.operators.sketches import distinct_sketch, frequent_items
+from fareword.operators.sketches import distinct_sketch, frequent_items, with_merge_group
 from fareword.operators.words import StopList, count_words, tokenize
 from fareword.sources.versions import VersionedOutput
 
@@ -49,9 +49,8 @@ def estimate_sizes(lines: DataFrame) -> DataFrame:
     Only one sketch per book and task is shuffled, and the library's is the union of the books'.
     """
     books = (
-        tokenize(lines, ["book_id"])
-        .where(F.col("word") != "")
-        .groupBy("book_id")
+        with_merge_group(tokenize(lines, ["book_id"]).where(F.col("word") != ""))
+        .groupBy("book_id", "merge_group")
         .agg(F.count("*").alias("tokens"), distinct_sketch("word").alias("sketch"))
     )
     return books.rollup("book_id").agg(

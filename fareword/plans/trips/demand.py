@@ -6,10 +6,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareword.functions.clock import DateRange, hour_start, midnight, traffic_slot, weekday_number
+from fareword.functions.clock import DateRange, midnight, traffic_slot, weekday_number
 from fareword.operators.clustering import k_means
 from fareword.operators.summaries import count_by
 from fareword.plans.trips.features import ORIGIN, PICKUP
+from fareword.plans.trips.traffic import hourly_traffic
 from fareword.sources.scratch import checkpoint
 
 # A zone's own count for an hour outweighs the city's rhythm once more trips than this are expected.
@@ -33,7 +34,7 @@ def forecast_pickups(trips: DataFrame, training: DateRange, days_ahead: int = 7)
         DateRange(training.first, ahead.last).holds(F.col(PICKUP))
     )
     hour = F.col("hour_start")
-    hourly = checkpoint(count_by(known, [ORIGIN, hour_start(PICKUP).alias("hour_start")], "trips"))
+    hourly = checkpoint(hourly_traffic(known, ORIGIN).select(ORIGIN, hour, "trips"))
 
     predicted = _predict(hourly.where(training.holds(hour)), training, ahead)
     return predicted.join(hourly.where(ahead.holds(hour)), [ORIGIN, "hour_start"], "left").select(

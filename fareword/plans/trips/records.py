@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fareword.functions.stats import positive
 from fareword.operators.ordering import number_rows
-from fareword.operators.ranking import extremes, top_k
+from fareword.operators.ranking import at_extremes, extremes, top_k
 from fareword.operators.sampling import sample_per_group
 from fareword.plans.trips.features import (
     DROPOFF,
@@ -37,13 +37,14 @@ def highest_extra(trips: DataFrame) -> DataFrame:
 def shortest_and_longest(trips: DataFrame) -> DataFrame:
     """The shortest and the longest trip by distance and by minutes, among positive values."""
     measures = {"distance": positive("trip_distance"), "duration": positive(MINUTES)}
-    return extremes(with_duration(trips), measures, [PICKUP, DROPOFF], ("shortest", "longest"))
+    candidates = at_extremes(with_duration(trips), measures.values())
+    return extremes(candidates, measures, [PICKUP, DROPOFF], ("shortest", "longest"))
 
 
 def fare_extremes(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The lowest and the highest metered fare, with the pickup time and boroughs of its trip."""
-    details = [PICKUP, "pickup_borough", "dropoff_borough"]
-    ends = extremes(with_zones(trips, zones), {"fare": F.col("fare_amount")}, details)
+    fare, details = F.col("fare_amount"), [PICKUP, "pickup_borough", "dropoff_borough"]
+    ends = extremes(with_zones(at_extremes(trips, [fare]), zones), {"fare": fare}, details)
     return ends.select("kind", F.col("value").alias("fare_amount"), *details)
 
 

@@ -19,7 +19,6 @@ from fareword.plans.trips.features import (
     with_duration,
 )
 from fareword.plans.trips.quality import MAX_MINUTES
-from fareword.sources.scratch import checkpoint
 
 
 def route_matrix(trips: DataFrame) -> DataFrame:
@@ -44,7 +43,7 @@ def flow_rank(trips: DataFrame) -> DataFrame:
     where it stands, and now and then drove off to any zone.
     """
     routes = count_by(trips.dropna(subset=ROUTE), ROUTE, "trips").toDF("src", "dst", "weight")
-    ranked = page_rank(checkpoint(routes)).select("node", "outflow", "inflow", "score")
+    ranked = page_rank(routes).select("node", "outflow", "inflow", "score")
     return ranked.toDF("location_id", "pickups", "dropoffs", "score")
 
 

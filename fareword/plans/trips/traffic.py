@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from fareword.functions.clock import (
     DateRange,
     day_name,
-    hour_start,
-    minute_time,
+    hour_number,
     next_minute_number,
+    numbered_time,
     weekday_number,
 )
 from fareword.operators.intervals import coverage
@@ -28,9 +28,13 @@ from fareword.plans.trips.quality import MAX_MINUTES
 from fareword.sources.files import from_rows
 
 
-def hourly_traffic(trips: DataFrame) -> DataFrame:
-    """Trips per clock hour, with its calendar columns. The next four questions all start here."""
-    hours = count_by(trips, [hour_start(PICKUP).alias("hour_start")], "trips")
+def hourly_traffic(trips: DataFrame, *keys: str) -> DataFrame:
+    """Trips per clock hour and ``keys``, with ``hour_start`` and the hour's calendar columns.
+
+    Questions about time start here, so the calendar is worked out per hour and not per trip.
+    """
+    hours = count_by(trips, [hour_number(F.col(PICKUP)).alias("hour"), *keys], "trips")
+    hours = hours.select(numbered_time("HOUR", "hour").alias("hour_start"), *keys, "trips")
     return with_calendar(hours, "hour_start")
 
 
@@ -63,9 +67,7 @@ def weekday_averages(trips: DataFrame, dates: DateRange) -> DataFrame:
     """Trips per weekday within ``dates``, divided by how often the calendar has that weekday."""
     occurrences = Counter(map(weekday_number, dates.days()))
     calendar = from_rows(trips.sparkSession, occurrences.items(), "day_of_week int, days int")
-    counts = count_by(
-        trips.where(dates.holds(F.col(PICKUP))), [F.dayofweek(PICKUP).alias("day_of_week")], "trips"
-    )
+    counts = _added_up(hourly_traffic(trips.where(dates.holds(F.col(PICKUP)))), "day_of_week")
     return (
         calendar.join(counts, "day_of_week", "left")
         .fillna({"trips": 0})
@@ -82,7 +84,7 @@ def weekday_averages(trips: DataFrame, dates: DateRange) -> DataFrame:
 def top_zones_by_hour(trips: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` busiest pickup zones of each hour of the week, with their share of that hour."""
     slot = ["day_of_week", "pickup_hour"]
-    counts = count_by(with_calendar(trips.dropna(subset=[PICKUP, ORIGIN])), [*slot, ORIGIN], "trips")
+    counts = _added_up(hourly_traffic(trips.dropna(subset=[PICKUP, ORIGIN]), ORIGIN), *slot, ORIGIN)
     share = F.col("trips") / F.sum("trips").over(Window.partitionBy(*slot))
     ranked = top_k_per_group(
         counts.withColumn("slot_share", share), k, slot, [F.desc("trips"), ORIGIN], "zone_rank"
@@ -105,7 +107,7 @@ def trips_in_progress(trips: DataFrame, max_minutes: float = MAX_MINUTES) -> Dat
         block=24 * 60,
     )
     return minutes.select(
-        minute_time(F.col("point")).alias("instant"),
+        numbered_time("MINUTE", "point").alias("instant"),
         F.col("intervals").alias("trips"),
         "passengers",
     )

@@ -35,7 +35,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(table: DataFrame) -> DataFrame:
-    """Compute ``table`` once and cut its lineage, keeping its partitions and their order."""
+    """Compute ``table`` once and cut its lineage. Quick to set up, so it suits summaries."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
 
@@ -43,7 +43,7 @@ def checkpoint(table: DataFrame) -> DataFrame:
 def stage(table: DataFrame) -> DataFrame:
     """Compute ``table`` once into scratch Parquet.
 
-    Better than ``checkpoint`` for large results: it is smaller, and readers can skip columns.
+    Better than ``checkpoint`` for large results: it is smaller and several times faster to read.
     """
     spark = table.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"

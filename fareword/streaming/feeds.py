@@ -1,5 +1,7 @@
 """Folders of Parquet files as streams."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -25,9 +27,8 @@ def backfill_feed(
     A folder with enough files is read in place. Fewer are first split up in scratch space.
     """
     table = read_parquet(spark, path, schema)
-    files = len(table.inputFiles())
-    if files < batches:
-        files = max(batches, table.rdd.getNumPartitions())
+    if len(table.inputFiles()) < batches:
         path = f"{scratch_folder(spark, 'feed')}/files"
-        table.repartition(files).write.parquet(path)
-    return read_feed(spark, path, table.schema, files // batches)
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        table = read_parquet(spark, path, table.schema)
+    return read_feed(spark, path, table.schema, max(round(len(table.inputFiles()) / batches), 1))

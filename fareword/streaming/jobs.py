@@ -7,7 +7,7 @@ push a watermark past all the others, so no row is ever dropped and no state exp
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareword.functions.clock import hour_start
+from fareword.functions.clock import hour_number, numbered_time
 from fareword.functions.stats import positive
 from fareword.operators.rules import violations
 from fareword.operators.words import StopList, count_words
@@ -22,14 +22,13 @@ from fareword.streaming.sinks import AppendSink, Sink, UpsertSink
 
 def hourly_pickups(trips: DataFrame, output_dir: str) -> Sink:
     """Keep trips and their mean positive fare per clock hour and pickup zone."""
-    keys = ["hour_start", ORIGIN]
     totals = (
         trips.dropna(subset=PICKUP)
-        .withColumn("hour_start", hour_start(PICKUP))
-        .groupBy(*keys)
+        .groupBy(hour_number(F.col(PICKUP)).alias("hour"), ORIGIN)
         .agg(F.count("*").alias("trips"), F.avg(positive("total_amount")).alias("avg_fare"))
+        .select(numbered_time("HOUR", "hour").alias("hour_start"), ORIGIN, "trips", "avg_fare")
     )
-    return UpsertSink(totals, output_dir, keys)
+    return UpsertSink(totals, output_dir, ["hour_start", ORIGIN])
 
 
 def borough_routes(trips: DataFrame, zones: DataFrame, output_dir: str) -> Sink:

@@ -48,8 +48,11 @@ def test_durations_cut_each_wall_clock_time_to_seconds(spark, start, end, minute
 
 
 def test_the_hour_skipped_by_daylight_saving_stays_where_it_is(spark):
+    def hour_start(time):
+        return clock.numbered_time("HOUR", clock.hour_number(time))
+
     skipped = [datetime(2019, 3, 10, 2, 45)]
-    assert evaluate(spark, clock.hour_start, "timestamp_ntz", skipped) == [datetime(2019, 3, 10, 2)]
+    assert evaluate(spark, hour_start, "timestamp_ntz", skipped) == [datetime(2019, 3, 10, 2)]
 
 
 def test_months_end_on_their_last_day():
