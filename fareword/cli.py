@@ -162,7 +162,8 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the named queries.")
 
     def command(name: str, run: Callable, *positionals: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=[shared], help=run.__doc__, description=run.__doc__)
+        purpose = inspect.getdoc(run)
+        added = commands.add_parser(name, parents=[shared], help=purpose, description=purpose)
         added.set_defaults(run=run)
         for positional in positionals:
             added.add_argument(positional)

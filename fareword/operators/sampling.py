@@ -27,11 +27,11 @@ def sample_per_group(
     sizes = checkpoint(rows.groupBy("_group").agg(F.count("*").alias("_size")))
     entrants = lookup_join(rows.withColumn("_ticket", F.rand(seed)), sizes, ["_group"])
     due = F.least("_size", F.lit(k))
-    rows_due = sizes.agg(F.sum(due)).collect()[0][0] or 0
+    rows_due, largest = sizes.agg(F.sum(due), F.max("_size")).fillna(0).first()
 
     while True:
         listed = entrants.where(F.col("_ticket") * F.col("_size") < shortlist)
         drawn = checkpoint(top_k_per_group(listed, k, [by], ["_ticket"], "_place"))
-        if drawn.count() == rows_due:
+        if shortlist >= largest or drawn.count() == rows_due:
             return drawn.select(*table.columns, (F.col("_size") / due).alias("weight"))
         shortlist *= 4

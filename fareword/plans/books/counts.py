@@ -60,7 +60,8 @@ def stripped_counts(lines: DataFrame, stop_list: StopList) -> DataFrame:
     so the costly pattern runs once per spelling rather than once per occurrence.
     """
     tokens = lines.select(F.explode(split_at_blanks(F.lower("line"))).alias("word"))
-    return stop_list.drop_from(_respelled(count_by(tokens, ["word"], "n"), strip_punctuation("word")))
+    spellings = count_by(tokens, ["word"], "n")
+    return stop_list.drop_from(_respelled(spellings, strip_punctuation("word")))
 
 
 def _respelled(counts: DataFrame, spelling: Column) -> DataFrame:

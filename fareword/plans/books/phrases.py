@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from fareword.functions.text import neighbour_pairs, split_tokens
 from fareword.operators.graphs import undirected_page_rank
+from fareword.operators.joins import lookup_join
 from fareword.operators.ordering import seams
 from fareword.operators.summaries import count_by
 from fareword.operators.words import StopList
 from fareword.plans.books.reading import LINE_KEY
+from fareword.sources.scratch import checkpoint, stage
 
 PAIR = ("first_word", "second_word")
 
@@ -17,7 +19,7 @@ def pair_counts(lines: DataFrame, stop_list: StopList) -> DataFrame:
     """How often each word directly follows another within a book, also across line ends.
 
     Pairs are formed before cleaning, so the words on either side of a stop word don't pair up.
-    Pairs within a line need no shuffle; only a line's first and last token travel to its neighbours.
+    Pairs within a line are formed in place; only its first and last token are shuffled.
     """
     written = lines.select(*LINE_KEY, F.trim("line").alias("line")).where(F.col("line") != "")
     tokens = written.select(F.array_remove(split_tokens(F.lower("line")), "").alias("tokens"))
@@ -36,6 +38,27 @@ def pair_counts(lines: DataFrame, stop_list: StopList) -> DataFrame:
     return stop_list.clean(stop_list.clean(counts, "first_word"), "second_word")
 
 
+def collocations(pairs: DataFrame) -> DataFrame:
+    """The recurring ``pair_counts`` that are more frequent than their two words' counts explain.
+
+    ``expected`` is the count by chance, and ``score`` the log-likelihood ratio against it. Ranking
+    by the score brings up set phrases, where ranking by count brings up pairs of common words.
+    """
+    pairs = stage(pairs)
+    total = pairs.agg(F.sum("n")).scalar()
+    recurring = pairs.where(F.col("n") > 1)
+    for word in PAIR:
+        uses = checkpoint(pairs.groupBy(word).agg(F.sum("n").alias(f"{word}_n")))
+        recurring = lookup_join(recurring, uses, [word])
+    n, expected = F.col("n"), F.col("expected")
+    score = 2 * (n * F.log(n / expected) - (n - expected))
+    return (
+        recurring.withColumn("expected", F.col("first_word_n") / total * F.col("second_word_n"))
+        .where(n > expected)
+        .select(*PAIR, n, expected, score.alias("score"))
+    )
+
+
 def central_words(lines: DataFrame, stop_list: StopList, steps: int = 10) -> DataFrame:
     """Words scored by PageRank on the links between neighbours in a cleaned line (TextRank).
 

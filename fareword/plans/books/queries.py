@@ -162,6 +162,11 @@ def word_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return phrases.pair_counts(_lines(spark, data_dir), _stop_list(spark, data_dir))
 
 
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring pairs of words, scored by how far they exceed chance."""
+    return phrases.collocations(word_pair_counts(spark, data_dir))
+
+
 def word_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words scored by how central they are among their neighbours."""
     return phrases.central_words(_lines(spark, data_dir), _stop_list(spark, data_dir))

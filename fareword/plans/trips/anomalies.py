@@ -20,7 +20,7 @@ _MEASURES = {
     "tip": "tip_amount",
 }
 
-# What each measure is judged against.
+# What each measure is seen in the light of.
 _CONTEXT = {
     "distance": [],
     "duration": ["distance"],

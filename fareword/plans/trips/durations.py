@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from fareword.functions.clock import midnight, traffic_slot
 from fareword.operators.joins import lookup_join
-from fareword.plans.trips.features import MINUTES, PICKUP, ROUTE, with_duration
-from fareword.plans.trips.quality import MAX_MILES, MAX_MINUTES
+from fareword.plans.trips.features import MINUTES, PICKUP, ROUTE
+from fareword.plans.trips.quality import MAX_MINUTES, plausible_trips
 from fareword.sources.scratch import checkpoint
 
 _FACTORS = ("slot", *ROUTE)
@@ -71,14 +71,6 @@ class DurationModel:
         return scored.select(*trips.columns, capped.alias("predicted_minutes"))
 
 
-def plausible_trips(trips: DataFrame) -> DataFrame:
-    """The trips, with their minutes, whose duration and distance are positive and within limits."""
-    minutes, miles = F.col(MINUTES), F.col("trip_distance")
-    return with_duration(trips).where(
-        (minutes > 0) & (minutes <= MAX_MINUTES) & (miles > 0) & (miles <= MAX_MILES)
-    )
-
-
 def backtest(trips: DataFrame, last_training_day: date) -> DataFrame:
     """Train on the trips up to a date, and set predicted against actual minutes for the rest."""
     usable = plausible_trips(trips)

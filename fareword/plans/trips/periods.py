@@ -13,7 +13,29 @@ from fareword.operators.summaries import profile_columns
 from fareword.plans.trips.features import MINUTES, with_duration
 from fareword.sources.files import read_parquet
 
-MEASURES = ("passenger_count", "trip_distance", "fare_amount", "extra", "tip_amount", "total_amount")
+MEASURES = (
+    "passenger_count",
+    "trip_distance",
+    "fare_amount",
+    "extra",
+    "tip_amount",
+    "total_amount",
+)
+
+# The columns that should add up to the total amount. Older files lack the later ones.
+CHARGES = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+    "cbd_congestion_fee",
+)
+
+_HALF_CENT = 0.005
 
 
 class UnreadablePeriod(OSError):
@@ -55,6 +77,27 @@ def headline_figures(trips: DataFrame) -> DataFrame:
     )
 
 
+def charge_breakdown(trips: DataFrame) -> DataFrame:
+    """What the mean total amount is made of: per charge, the trips that paid it and its part.
+
+    The row ``unitemised`` holds what the totals have beyond their listed charges, so the parts add
+    up to the mean total, and comparing them between months shows why that changed.
+    """
+    present = {name.lower() for name in trips.columns}
+    amounts = {name: F.coalesce(name, F.lit(0.0)) for name in CHARGES if name in present}
+    amounts["unitemised"] = F.col("total_amount") - sum(amounts.values())
+    parts = (
+        F.struct(
+            F.lit(name).alias("charge"),
+            F.count_if(F.abs(amount) > _HALF_CENT).alias("charged_trips"),
+            F.avg(amount).alias("avg_amount"),
+        )
+        for name, amount in amounts.items()
+    )
+    billed = trips.dropna(subset="total_amount")
+    return billed.agg(F.array(*parts).alias("parts")).select(F.inline("parts"))
+
+
 def profile_measures(trips: DataFrame) -> DataFrame:
     """Gaps, zeros, negatives, range, mean and spread of the main measures."""
     return profile_columns(trips, MEASURES)

@@ -155,6 +155,11 @@ def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.compare_periods(spark, _paths(data_dir))
 
 
+def period_charge_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of the mean total that each charge makes up, per month."""
+    return periods.per_period(spark, _paths(data_dir), periods.charge_breakdown)
+
+
 def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, zero and negative values, range, mean and spread per month and measure."""
     return periods.per_period(spark, _paths(data_dir), periods.profile_measures)
@@ -236,6 +241,11 @@ def top_zones_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.top_zones_by_hour(_trips(spark, data_dir))
 
 
+def speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast cabs move in every hour of the week."""
+    return traffic.speed_by_hour(_trips(spark, data_dir))
+
+
 def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips and passengers on the road at each minute."""
     return traffic.trips_in_progress(_trips(spark, data_dir))
@@ -416,6 +426,11 @@ def zone_route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.route_matrix(_trips(spark, data_dir))
 
 
+def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where trips leave cabs behind and where they take them away, by hour of the day."""
+    return routes.net_flow(_trips(spark, data_dir))
+
+
 def approx_routes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different routes are driven each day, and how many so far."""
     return routes.estimate_routes_by_day(_trips(spark, data_dir))

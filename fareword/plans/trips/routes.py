@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareword.functions.clock import duration_seconds
+from fareword.functions.clock import duration_seconds, hour_number
 from fareword.functions.stats import positive
 from fareword.operators.graphs import page_rank, shortest_paths
 from fareword.operators.quantiles import lower_medians
@@ -36,6 +36,22 @@ def route_matrix(trips: DataFrame) -> DataFrame:
     )
 
 
+def net_flow(trips: DataFrame) -> DataFrame:
+    """Per zone and hour of the day: pickups, dropoffs, and the ``surplus`` of cabs left behind.
+
+    Each end of a trip counts in its own hour. A negative surplus shows where empty cabs must go.
+    """
+    ends = F.stack(F.lit(2), ORIGIN, PICKUP, F.lit(True), DESTINATION, DROPOFF, F.lit(False))
+    hour = F.pmod(hour_number(F.col("time")), 24).cast("int").alias("hour")
+    return (
+        trips.select(ends.alias("location_id", "time", "leaves"))
+        .dropna()
+        .groupBy("location_id", hour)
+        .agg(F.count_if("leaves").alias("pickups"), F.count_if(~F.col("leaves")).alias("dropoffs"))
+        .withColumn("surplus", F.col("dropoffs") - F.col("pickups"))
+    )
+
+
 def flow_rank(trips: DataFrame) -> DataFrame:
     """Per zone, its pickups, dropoffs and PageRank ``score``.
 

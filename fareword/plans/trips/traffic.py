@@ -24,7 +24,7 @@ from fareword.plans.trips.features import (
     with_calendar,
     with_duration,
 )
-from fareword.plans.trips.quality import MAX_MINUTES
+from fareword.plans.trips.quality import MAX_MINUTES, plausible_trips
 from fareword.sources.files import from_rows
 
 
@@ -113,5 +113,24 @@ def trips_in_progress(trips: DataFrame, max_minutes: float = MAX_MINUTES) -> Dat
     )
 
 
+def speed_by_hour(trips: DataFrame) -> DataFrame:
+    """For each hour of the week, the miles per hour of the plausible trips that start in it.
+
+    This is all their miles over all their time, so very short trips can't distort it.
+    """
+    sums = [F.sum(name).alias(name) for name in ("trips", "trip_distance", MINUTES)]
+    hours = (
+        plausible_trips(trips)
+        .withColumn("trips", F.lit(1))
+        .groupBy(hour_number(F.col(PICKUP)).alias("hour"))
+        .agg(*sums)
+        .withColumn("hour_start", numbered_time("HOUR", "hour"))
+    )
+    speed = (F.col("trip_distance") / F.col(MINUTES) * 60).alias("miles_per_hour")
+    slot = ["day_of_week", "pickup_hour"]
+    week = with_calendar(hours, "hour_start").groupBy(*slot).agg(*sums)
+    return week.select(*slot, "trips", speed)
+
+
 def _added_up(traffic: DataFrame, *keys: str) -> DataFrame:
     return traffic.groupBy(*keys).agg(F.sum("trips").alias("trips"))

@@ -18,6 +18,7 @@ _CSV_DIALECT = {
 }
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_ONLY_CONTROL_CHARACTERS = r"\A *[\x00-\x1f][\x00-\x20]*\z"
 
 
 def read_parquet(
@@ -74,7 +75,9 @@ def write_csv_lines(lines: DataFrame, path: str) -> None:
     if header is None:
         raise ValueError("the CSV text has no header line")
     lacks_header = _opens_file() & (F.col("line_no") != header.line_no)
-    _write_text(ordered, _prefixed(F.col("line"), f"{header.line}\n", lacks_header), path)
+    # Spark's reader would skip a line of tabs as blank; with an empty field added it is a record.
+    line = F.regexp_replace("line", _ONLY_CONTROL_CHARACTERS, "$0,")
+    _write_text(ordered, _prefixed(line, f"{header.line}\n", lacks_header), path)
 
 
 def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

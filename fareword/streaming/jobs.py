@@ -52,7 +52,7 @@ def outlier_alerts(trips: DataFrame, output_dir: str) -> Sink:
 
 def distinct_trips(trips: DataFrame, output_dir: str) -> Sink:
     """Store each trip record once, however much later a vendor sends it again."""
-    # State compares bytes, in which the -0.0 of a negated amount differs from 0.0. Adding 0 mends it.
+    # State compares bytes, in which -0.0 differs from 0.0. Adding 0 turns one into the other.
     amounts = {
         name: (F.col(name) + 0).cast(kind)
         for name, kind in trips.dtypes

@@ -37,7 +37,7 @@ STRAY_TIMES = [
 ]
 
 ZONES = [
-    (1, "Manhattan", "Mid, \"the\" Town", "Core"),
+    (1, "Manhattan", 'Mid, "the" Town', "Core"),
     (2, "Queens", " padded ", "Outer"),
     (3, "Brooklyn", "Twice", "Outer"),
     (3, "Brooklyn", "Twice", "Outer"),
@@ -59,6 +59,7 @@ ZONE_CSV = [
     '2,"",,',
     "",
     "   ",
+    " \t",
     "3,Bronx",
     "4,N/A,null,3,surplus,fields",
     "five,Café,back\\slash,4",
@@ -127,8 +128,10 @@ def _table(rows: list[tuple], *names: str) -> pa.Table:
 
 def _trips(rng: random.Random, year: int, passengers: list[float]) -> pa.Table:
     def trip() -> dict:
-        pickup = datetime(year, 1, rng.randint(1, 31), rng.choice([0, 5, 6, 11, 12, 17, 21, 22, 23]))
-        pickup += timedelta(seconds=rng.choice([0, 0.9, 30, 1800, 3599.999999]))
+        pickup = datetime(year, 1, rng.randint(1, 31)) + timedelta(
+            hours=rng.choice([0, 5, 6, 11, 12, 17, 21, 22, 23]),
+            seconds=rng.choice([0, 0.9, 30, 1800, 3599.999999]),
+        )
         if rng.random() < 0.06:
             pickup = rng.choice(STRAY_TIMES)
         seconds = rng.choice([-60, 0, 0.05, 20, 59.2, 10_800, 10_801, 2e6, *range(300, 1500, 60)])
@@ -196,5 +199,5 @@ def _book_lines(rng: random.Random) -> list[tuple]:
 def _text_files(rng: random.Random) -> list[tuple]:
     ends = ["\n", "\r", "\r\n"]
     texts = ["".join(_line(rng) + rng.choice(ends) for _ in range(12)) for _ in range(4)]
-    texts += [texts[0], "", "\n", "\r\n\r", "\n\r", "no end", "a\x0bb\x0cc\x85d e "]
+    texts += [texts[0], "", "\n", "\r\n\r", "\n\r", "no end", "a\x0bb\x0cc\x85d\u2028e\u2028"]
     return [(2**33 + n, f"{n}.txt", text) for n, text in enumerate(texts)]

@@ -63,7 +63,8 @@ def rows(table: DataFrame | pa.Table) -> list[tuple]:
 
 def assert_same_rows(actual, expected, ordered: bool = False) -> None:
     """Compare tables or lists of tuples, allowing for the rounding errors of floats."""
-    actual, expected = (side if isinstance(side, list) else rows(side) for side in (actual, expected))
+    actual = actual if isinstance(actual, list) else rows(actual)
+    expected = expected if isinstance(expected, list) else rows(expected)
     if not ordered:
         actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     assert len(actual) == len(expected)

@@ -120,8 +120,9 @@ def test_only_runs_of_neighbouring_marks_are_punctuation(spark):
 
 
 def test_stripping_keeps_the_inside_of_a_word(spark):
-    tokens = ["“half-way,”", "_1,500_", "don’t!", "...", "e\N{COMBINING ACUTE ACCENT}.", "a\x85b\x85"]
-    expected = ["half-way", "1,500", "don't", "", "e\N{COMBINING ACUTE ACCENT}", "a\x85b"]
+    accented = "e\N{COMBINING ACUTE ACCENT}"
+    tokens = ["“half-way,”", "_1,500_", "don’t!", "...", f"{accented}.", "a\x85b\x85"]
+    expected = ["half-way", "1,500", "don't", "", accented, "a\x85b"]
     assert evaluate(spark, text.strip_punctuation, "string", tokens) == expected
 
 

@@ -36,8 +36,9 @@ def floyd_warshall(edges: list[tuple]) -> list[tuple]:
         new_cost, new_hops = cost[:, [via]] + cost[[via]], hops[:, [via]] + hops[[via]]
         better = (new_cost < cost) | ((new_cost == cost) & (new_hops < hops))
         cost, hops = np.where(better, new_cost, cost), np.where(better, new_hops, hops)
+    direct = np.where(np.isinf(direct), None, direct)
     return [
-        (nodes[a], nodes[b], cost[a, b], hops[a, b], None if np.isinf(direct[a, b]) else direct[a, b])
+        (nodes[a], nodes[b], cost[a, b], hops[a, b], direct[a, b])
         for a, b in np.argwhere(np.isfinite(cost))
         if a != b
     ]

@@ -1,4 +1,4 @@
-"""Models are judged on held-out data, and on made-up data whose pattern is known."""
+"""Models are tried on held-out data, and on made-up data whose pattern is known."""
 
 import math
 import random
@@ -35,11 +35,8 @@ def test_duration_model_scores_every_held_out_trip(spark, any_dir):
 @pytest.mark.parametrize("folder", ["tiny_dir", "small_dir"])
 def test_duration_model_beats_the_mean(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    [(mean,)] = rows(
-        ask_duckdb(
-            data_dir, f"SELECT avg(minutes) FROM {PLAUSIBLE} WHERE tpep_pickup_datetime < '2019-01-25'"
-        )
-    )
+    sql = f"SELECT avg(minutes) FROM {PLAUSIBLE} WHERE tpep_pickup_datetime < '2019-01-25'"
+    [(mean,)] = rows(ask_duckdb(data_dir, sql))
     scored = queries.trip_duration_model(spark, data_dir)
     actual, predicted = np.array(rows(scored.select("actual_minutes", "predicted_minutes"))).T
     assert np.abs(actual - predicted).mean() <= 0.4 * np.abs(actual - mean).mean()
@@ -133,7 +130,8 @@ def test_k_means_uses_as_many_clusters_as_it_can(spark, different):
 def test_every_trip_gets_an_anomaly_score(spark, any_dir):
     scored = queries.trip_anomaly_scores(spark, any_dir).toArrow()
     own = scored.column_names[:7]
-    assert_same_rows(scored.select(own), ask_duckdb(any_dir, f"SELECT {','.join(own)} FROM trips_2019"))
+    stored = ask_duckdb(any_dir, f"SELECT {', '.join(own)} FROM trips_2019")
+    assert_same_rows(scored.select(own), stored)
     assert all(math.isfinite(score) and score >= 0 for score in scored["anomaly_score"].to_pylist())
 
 
@@ -152,7 +150,7 @@ def test_planted_anomalies_score_highest_and_name_their_cause(spark, small_dir):
         anomalies.score_trips(trips).select("store_and_fwd_flag", "strangest", "anomaly_score")
     )
     threshold = np.quantile([score for *_, score in scored], 0.95)
-    found = [(cause, named, score > threshold) for cause, named, score in scored if cause in planted]
+    found = [(flag, named, score > threshold) for flag, named, score in scored if flag in planted]
     assert sorted(found) == [(cause, cause, True) for cause in planted]
 
 

@@ -130,7 +130,8 @@ def test_factors_are_limited_by_the_rank(spark):
 
 
 def test_common_schema_widens_numbers_and_refuses_other_clashes(spark):
-    old, new = map(StructType.fromDDL, ["a int, Fee void, n long", "N float, A long, fee double, z date"])
+    old = StructType.fromDDL("a int, Fee void, n long")
+    new = StructType.fromDDL("N float, A long, fee double, z date")
     assert common_schema([old, new]) == StructType.fromDDL("a long, Fee double, n double, z date")
     with pytest.raises(SchemaError, match="a:int and a:string"):
         common_schema([old, StructType.fromDDL("a string")])

@@ -23,6 +23,40 @@ SORTED = {
     "words_by_frequency",
 }
 
+# The values of these queries are checked with the estimates, graphs and models.
+COLUMNS_WITHOUT_SQL = {
+    "approx_frequent_words": "word string, estimate bigint, total_tokens bigint",
+    "approx_routes_by_day": "pickup_date date, trips bigint, routes bigint, routes_so_far bigint",
+    "approx_trip_quantiles": (
+        "period string, measure string, percent int, n bigint, estimate double"
+    ),
+    "approx_vocabulary_size": "book_id bigint, tokens bigint, distinct_words bigint",
+    "book_topics": "book_id bigint, title string, topic int, share double, leading_words string",
+    "hourly_demand_forecast": (
+        "PULocationID bigint, hour_start timestamp_ntz, actual_trips bigint, predicted_trips double"
+    ),
+    "trip_anomaly_scores": (
+        "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+        "PULocationID bigint, DOLocationID bigint, trip_distance double, fare_amount double, "
+        "tip_amount double, trip_duration_minutes double, anomaly_score double, strangest string"
+    ),
+    "trip_duration_model": (
+        "tpep_pickup_datetime timestamp_ntz, PULocationID bigint, DOLocationID bigint, "
+        "trip_distance double, actual_minutes double, predicted_minutes double"
+    ),
+    "trip_sample_by_zone": (
+        "PULocationID bigint, weight double, tpep_pickup_datetime timestamp_ntz, "
+        "trip_distance double, tip_amount double"
+    ),
+    "zone_demand_clusters": (
+        "PULocationID bigint, trips bigint, peak_hour int, cluster int, distance double"
+    ),
+    "zone_flow_rank": "location_id bigint, pickups bigint, dropoffs bigint, score double",
+    "zone_travel_times": (
+        "from_id bigint, to_id bigint, travel_seconds bigint, legs int, direct_seconds bigint"
+    ),
+}
+
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_query_equals_its_sql(spark, any_dir, name):
@@ -32,3 +66,9 @@ def test_query_equals_its_sql(spark, any_dir, name):
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected, ordered=name in SORTED)
+
+
+@pytest.mark.parametrize("name", sorted(named_queries().keys() - STATED_IN_SQL.keys()))
+def test_query_without_sql_keeps_its_columns(spark, empty_dir, name):
+    result = named_queries()[name](spark, empty_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS_WITHOUT_SQL[name]

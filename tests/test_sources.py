@@ -27,14 +27,16 @@ def failing(spark):
 
 def test_csv_infers_types_and_keeps_text_as_written(spark, tmp_path):
     names = [(1, 1.5, "007", ' a, "b" \\'), (None, None, "1e3", "two\nlines")]
-    write_csv(from_rows(spark, names, "id long, size double, code string, name string"), tmp_path / "t")
+    table = from_rows(spark, names, "id long, size double, code string, name string")
+    write_csv(table, tmp_path / "t")
     loaded = read_csv(spark, tmp_path / "t", text_columns=["CODE"], multiline=True)
     assert [kind for _, kind in loaded.dtypes] == ["int", "double", "string", "string"]
     assert_same_rows(loaded, names)
 
 
 def test_csv_text_in_several_files_loses_no_line(spark, tmp_path):
-    lines = from_rows(spark, enumerate(["n", *map(str, range(500))], 3), "line_no long, line string")
+    text = ["n", *map(str, range(500))]
+    lines = from_rows(spark, enumerate(text, start=3), "line_no long, line string")
     with settings(spark, AS_IF_HUGE):
         write_csv_lines(lines, tmp_path / "t")
     assert len(list(tmp_path.glob("t/part-*"))) > 1

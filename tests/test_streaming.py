@@ -47,7 +47,8 @@ def forget_last_commit(output: Path) -> None:
 @pytest.mark.parametrize("job", JOBS)
 def test_a_restart_repeats_the_last_batch_without_harm(spark, odd_dir, tmp_path, job):
     name, sql = JOBS[job]
-    table, schema = pq.read_table(table_path(odd_dir, name)), read_table(spark, odd_dir, name).schema
+    table = pq.read_table(table_path(odd_dir, name))
+    schema = read_table(spark, odd_dir, name).schema
     inbox, output, third = tmp_path / "inbox", tmp_path / "output", table.num_rows // 3
     inbox.mkdir()
 

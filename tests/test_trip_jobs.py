@@ -95,7 +95,9 @@ def test_quarantine_refuses_a_file_without_the_checked_columns(spark, odd_dir, t
     assert not list(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize(("name", "reason"), [("absent", "does not exist"), ("junk", "not a Parquet")])
+@pytest.mark.parametrize(
+    ("name", "reason"), [("absent", "does not exist"), ("junk", "not a Parquet")]
+)
 def test_an_unreadable_period_is_named_with_the_reason(spark, odd_dir, tmp_path, name, reason):
     # Deliberately not Parquet; made up for the test.
     (tmp_path / "junk").write_text("a download that went wrong")
@@ -149,7 +151,8 @@ def test_the_trips_view_has_all_columns_and_follows_the_latest_input(spark, tiny
 
 def test_sql_may_use_derived_columns_and_zones(spark, odd_dir):
     question = "SELECT day_name, Borough FROM trips JOIN zones ON LocationID = DOLocationID"
-    trips, zones = spark.createDataFrame(trip_table([trip()])), read_table(spark, odd_dir, "taxi_zones")
+    trips = spark.createDataFrame(trip_table([trip()]))
+    zones = read_table(spark, odd_dir, "taxi_zones")
     assert rows(views.ask(question, trips, zones)) == [("Monday", "Queens")]
 
 
