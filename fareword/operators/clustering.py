@@ -1,5 +1,8 @@
 """K-means that runs until it is stable and leaves no cluster empty."""
 
+from itertools import groupby
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -20,28 +23,38 @@ def k_means(table: DataFrame, point: str, k: int, seed: int = 0) -> DataFrame:
     points = checkpoint(
         table.groupBy(point).count().select(array_to_vector(point).alias("features"), "count")
     )
-    centres = _stable_centres(points, min(k, points.count()), seed)
+    k = min(k, points.count())
+    for attempt in range(_MAX_ATTEMPTS):
+        centres = _find_centres(points, k, seed + attempt)
+        assigned = _assign(table, point, centres)
+        # A random start can end with an empty cluster, which the search itself doesn't report.
+        means = _cluster_means(assigned, point)
+        if len(means) == k and np.allclose(means, centres, rtol=1e-9, atol=1e-9):
+            return assigned
+    raise RuntimeError(f"found no {k} stable clusters in {_MAX_ATTEMPTS} attempts")
+
+
+def _find_centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
+    if k < 2:
+        return [row.features.toArray().tolist() for row in points.take(k)]
+    model = KMeans(k=k, weightCol="count", tol=1e-12, maxIter=_MAX_STEPS, seed=seed).fit(points)
+    return sorted(centre.tolist() for centre in model.clusterCenters())
+
+
+def _assign(table: DataFrame, point: str, centres: list[list[float]]) -> DataFrame:
     distances = F.array(*(_distance(F.col(point), centre) for centre in centres))
-    distances = distances.cast("array<double>")
     nearest = F.array_position("_distances", F.array_min("_distances")) - 1
     return (
-        table.withColumn("_distances", distances)
+        table.withColumn("_distances", distances.cast("array<double>"))
         .withColumns({"cluster": nearest.cast("int"), "distance": F.array_min("_distances")})
         .drop("_distances")
     )
 
 
-def _stable_centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
-    """``k`` centres in sorted order. A start that leaves a cluster empty is tried anew."""
-    if k < 2:
-        return [row.features.toArray().tolist() for row in points.take(k)]
-    for attempt in range(_MAX_ATTEMPTS):
-        search = KMeans(k=k, weightCol="count", tol=1e-12, maxIter=_MAX_STEPS, seed=seed + attempt)
-        model = search.fit(points)
-        used = sum(size > 0 for size in model.summary.clusterSizes)
-        if used == k and model.summary.numIter < _MAX_STEPS:
-            return sorted(centre.tolist() for centre in model.clusterCenters())
-    raise RuntimeError(f"found no {k} stable clusters in {_MAX_ATTEMPTS} attempts")
+def _cluster_means(assigned: DataFrame, point: str) -> list[list[float]]:
+    axes = assigned.select("cluster", F.posexplode(point)).groupBy("cluster", "pos").avg("col")
+    by_cluster = groupby(sorted(axes.collect()), key=lambda axis: axis.cluster)
+    return [[mean for *_, mean in cluster] for _, cluster in by_cluster]
 
 
 def _distance(point: Column, centre: list[float]) -> Column:

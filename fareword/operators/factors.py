@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareword.operators.joins import fits_broadcast, joiner
+from fareword.operators.summaries import cross_products
 from fareword.sources.scratch import checkpoint
 
 # Directions followed beyond those asked for, which makes the leading ones settle sooner.
@@ -69,7 +70,7 @@ def _leading_directions(entries: DataFrame, width: int, passes: int, seed: int)
 
 def _orthonormal(vectors: DataFrame, k: int) -> DataFrame:
     """The ``k`` strongest directions of the factors, at right angles and of equal size."""
-    strengths, directions = np.linalg.eigh(_gram(vectors, _factors(vectors)))
+    strengths, directions = np.linalg.eigh(cross_products(vectors, _factors(vectors)))
     floor = _NEGLIGIBLE * strengths.max(initial=0)
     kept = [n for n in np.argsort(-strengths)[:k] if strengths[n] > floor]
     return _times(vectors, directions[:, kept] / np.sqrt(strengths[kept]))
@@ -85,7 +86,7 @@ def _simplest_rotation(vectors: DataFrame) -> np.ndarray:
     place = np.zeros((len(terms), len(terms)), dtype=int)
     for n, (a, b) in enumerate(pairs):
         place[a, b] = place[b, a] = n
-    moments = _gram(vectors, [terms[a] * terms[b] for a, b in pairs])[place][..., place]
+    moments = cross_products(vectors, [terms[a] * terms[b] for a, b in pairs])[place][..., place]
 
     def cubes(rotation: np.ndarray) -> np.ndarray:
         """Per term and rotated factor, the sum of the term times the cubed loading."""
@@ -100,18 +101,6 @@ def _simplest_rotation(vectors: DataFrame) -> np.ndarray:
     return rotation * np.where(cubes(rotation)[-1] < 0, -1, 1)
 
 
-def _gram(table: DataFrame, terms: Sequence[Column]) -> np.ndarray:
-    """The sum over all rows of each term times each other."""
-    gram = np.zeros((len(terms), len(terms)))
-    if terms:
-        values = table.select(*_named(terms))
-        sums = (F.expr(f"sum(col * {name})") for name in values.columns)
-        lines = values.select("*", F.posexplode(F.array(*values.columns))).groupBy("pos").agg(*sums)
-        for line, *products in lines.collect():
-            gram[line] = products
-    return np.nan_to_num(gram)
-
-
 def _times(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
     """Each row's factors multiplied by a small matrix."""
     products = (

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,18 @@ def mean_by(table: DataFrame, keys: Sequence[Column | str], value: str, name: st
     return table.groupBy(*keys).agg(F.count(value).alias("n"), F.avg(value).alias(name))
 
 
+def cross_products(table: DataFrame, terms: Sequence[Column]) -> np.ndarray:
+    """The sum over all rows of each term times each other, as a small square matrix."""
+    matrix = np.zeros((len(terms), len(terms)))
+    if terms:
+        values = table.select(*(term.alias(f"term_{n}") for n, term in enumerate(terms)))
+        sums = (F.expr(f"sum(col * {name})") for name in values.columns)
+        lines = values.select("*", F.posexplode(F.array(*values.columns))).groupBy("pos").agg(*sums)
+        for line, *products in lines.collect():
+            matrix[line] = products
+    return np.nan_to_num(matrix)
+
+
 def profile_columns(table: DataFrame, measures: Sequence[str]) -> DataFrame:
     """One row per numeric column, with its gaps, zeros, negatives, range, mean and spread."""
 

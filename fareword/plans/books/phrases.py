@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareword.functions.text import neighbour_pairs, split_tokens
-from fareword.operators.graphs import undirected_page_rank
 from fareword.operators.joins import lookup_join
 from fareword.operators.ordering import seams
+from fareword.operators.pagerank import undirected_page_rank
 from fareword.operators.summaries import count_by
 from fareword.operators.words import StopList
 from fareword.plans.books.reading import LINE_KEY

@@ -15,6 +15,7 @@ from fareword.operators.schemas import common_schema, conform, stack
 from fareword.plans.trips.features import ORIGIN, PICKUP
 from fareword.plans.trips.periods import read_period
 from fareword.plans.trips.totals import added_totals, avg_distance, avg_fare, trip_totals
+from fareword.sources.concurrency import side_by_side
 from fareword.sources.files import read_parquet
 from fareword.sources.folder import Folder
 from fareword.sources.versions import Version, VersionedOutput
@@ -25,12 +26,13 @@ _PERIOD_LABEL = re.compile(r"[\w.-]+")
 
 def land_months(spark: SparkSession, paths: Mapping[str, str], landing_dir: str) -> DataFrame:
     """Copy each labelled file into ``landing_dir``; list the copy's columns and its row count."""
-    descriptions = {}
-    for period, path in paths.items():
+
+    def land(period: str) -> DataFrame:
         landed = _period_output(spark, landing_dir, period)
-        landed.replace(read_period(spark, period, path))
-        descriptions[period] = describe_file(landed.read())
-    return stack(descriptions, "period")
+        landed.replace(read_period(spark, period, paths[period]))
+        return describe_file(landed.read())
+
+    return stack(side_by_side(spark, land, paths), "period")
 
 
 def describe_file(trips: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from fareword.functions.clock import duration_seconds, hour_number
 from fareword.functions.stats import positive
-from fareword.operators.graphs import page_rank, shortest_paths
+from fareword.operators.pagerank import page_rank
+from fareword.operators.paths import shortest_paths
 from fareword.operators.quantiles import lower_medians
-from fareword.operators.sketches import distinct_sketch
+from fareword.operators.sketches import distinct_sketch, with_merge_group
 from fareword.operators.summaries import count_by
 from fareword.plans.trips.features import (
     DESTINATION,
@@ -85,9 +86,11 @@ def estimate_routes_by_day(trips: DataFrame) -> DataFrame:
     however many trips and routes there are.
     """
     days = (
-        trips.dropna(subset=[PICKUP, *ROUTE])
-        .groupBy(F.to_date(PICKUP).alias("pickup_date"))
+        with_merge_group(trips.dropna(subset=[PICKUP, *ROUTE]))
+        .groupBy(F.to_date(PICKUP).alias("pickup_date"), "merge_group")
         .agg(F.count("*").alias("trips"), distinct_sketch(F.xxhash64(*ROUTE)).alias("sketch"))
+        .groupBy("pickup_date")
+        .agg(F.sum("trips").alias("trips"), F.hll_union_agg("sketch").alias("sketch"))
     )
     so_far = F.hll_union_agg("sketch").over(Window.orderBy("pickup_date"))
     return days.select(

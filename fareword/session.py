@@ -21,3 +21,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process on one machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,11 +1,10 @@
 """Reports: several named tables that are published, and replaced, together."""
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from fareword.sources.concurrency import side_by_side
 from fareword.sources.files import read_parquet
 from fareword.sources.versions import VersionedOutput
 
@@ -13,21 +12,14 @@ Report = Mapping[str, DataFrame]
 
 
 def publish_report(spark: SparkSession, report: Report, output_dir: str) -> Report:
-    """Store every table of ``report`` in one new version of ``output_dir``; return the copies.
-
-    The tables are written side by side, so that small ones don't leave the cluster idle.
-    """
+    """Store every table of ``report`` in one new version of ``output_dir``; return the copies."""
     with VersionedOutput(spark, output_dir).publishing({"tables": list(report)}) as path:
-        with ThreadPoolExecutor(len(report)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(spark)(table.write.parquet), f"{path}/{name}")
-                for name, table in report.items()
-            ]
-        for write in writes:
-            write.result()
-    return {
-        name: read_parquet(spark, f"{path}/{name}", table.schema) for name, table in report.items()
-    }
+
+        def store(name: str) -> DataFrame:
+            report[name].write.parquet(f"{path}/{name}")
+            return read_parquet(spark, f"{path}/{name}", report[name].schema)
+
+        return side_by_side(spark, store, report)
 
 
 def read_report(spark: SparkSession, output_dir: str) -> Report:

@@ -17,6 +17,7 @@ from fareword.plans.trips.features import ORIGIN, PICKUP, with_duration
 from fareword.plans.trips.quality import OUTLIER_RULES
 from fareword.plans.trips.totals import avg_distance, avg_fare, trip_totals
 from fareword.plans.trips.zones import with_zones
+from fareword.streaming.distinct import distinct_rows
 from fareword.streaming.sinks import AppendSink, Sink, UpsertSink
 
 
@@ -52,13 +53,7 @@ def outlier_alerts(trips: DataFrame, output_dir: str) -> Sink:
 
 def distinct_trips(trips: DataFrame, output_dir: str) -> Sink:
     """Store each trip record once, however much later a vendor sends it again."""
-    # State compares bytes, in which -0.0 differs from 0.0. Adding 0 turns one into the other.
-    amounts = {
-        name: (F.col(name) + 0).cast(kind)
-        for name, kind in trips.dtypes
-        if kind in ("float", "double")
-    }
-    return AppendSink(trips.withColumns(amounts).dropDuplicates(), output_dir)
+    return AppendSink(distinct_rows(trips), output_dir)
 
 
 def word_counts(files: DataFrame, stop_list: StopList, output_dir: str) -> Sink:

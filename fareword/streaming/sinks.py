@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fareword.session import is_local
 from fareword.sources.files import read_parquet
 from fareword.sources.versions import VersionedOutput
 
@@ -112,9 +113,13 @@ class UpsertSink(Sink):
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open, just while a stream starts."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition has its own state store, and Spark's 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from fareword.operators.graphs import page_rank, shortest_paths
+from fareword.operators.pagerank import page_rank
+from fareword.operators.paths import shortest_paths
 from fareword.plans.trips import queries
 from fareword.sources.files import from_rows
 from tests.support import SECONDS_SQL, ask_duckdb, assert_same_rows, rows

@@ -10,6 +10,7 @@ from fareword.operators.words import StopList
 from fareword.sources.tables import read_table, table_path
 from fareword.sources.versions import VersionedOutput
 from fareword.streaming import jobs, queries
+from fareword.streaming.distinct import thin_copies
 from fareword.streaming.feeds import backfill_feed, read_feed
 from fareword.streaming.sinks import AppendSink, UpsertSink
 from tests.support import ask_duckdb, assert_same_rows, rows
@@ -65,6 +66,13 @@ def test_a_restart_repeats_the_last_batch_without_harm(spark, odd_dir, tmp_path,
     assert len(committed_batches(output)) == 3
 
 
+def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark):
+    flood = spark.range(60_000, numPartitions=2).selectExpr("if(id < 3, id, NULL) AS n", "'x' AS t")
+    thinned = rows(thin_copies(flood))
+    assert set(thinned) == {(0, "x"), (1, "x"), (2, "x"), (None, "x")}
+    assert len(thinned) < 20
+
+
 def test_compaction_leaves_one_stored_row_per_key(spark, tmp_path):
     spark.range(50, numPartitions=5).selectExpr("id % 3 AS key").write.parquet(f"{tmp_path}/inbox")
     counts = read_feed(spark, tmp_path / "inbox", "key long", 1).groupBy("key").count()
