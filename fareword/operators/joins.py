@@ -1,7 +1,8 @@
 """Joining a large, skewed table to a lookup of any size.
 
 A lookup is broadcast only after it has been measured. Beyond the limit the join shuffles, and
-every key that would overload a task is split in proportion to its share of the rows.
+every key that would overload a task is split in proportion to its share of the rows. Finding
+those keys takes one more pass over the large table's key columns.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -1,4 +1,4 @@
-"""Weighted PageRank on tables of edges, one row per ``(src, dst)``."""
+"""Weighted PageRank on tables of edges, one row with a positive weight per ``(src, dst)``."""
 
 import math
 from collections.abc import Callable
@@ -15,6 +15,7 @@ from fareword.sources.scratch import checkpoint, stage
 
 # PageRank steps that run as one query before the scores are checkpointed.
 _STEPS_PER_CHECKPOINT = 5
+_MAX_STEPS = 2_000
 
 # The id of the extra node through which dead ends share out their scores.
 _HUB = -1
@@ -74,32 +75,35 @@ def _settled_scores(
 ) -> DataFrame:
     """Take steps until the scores stop changing. Every node needs an empty move to itself.
 
-    A node's latest changes ride along on that move. After each checkpoint they show where the
+    A node's latest scores ride along on that move. After each checkpoint they show where the
     scores are heading, and the next steps start from there (reduced rank extrapolation).
     """
     staying = F.col("id") == F.col("to")
     trail = [f"before_{n}" for n in range(_STEPS_PER_CHECKPOINT)]
     after = [F.col(name) for name in (*trail[1:], "score")]
+    moved = [new - F.col(old) for old, new in zip(trail, after, strict=True)]
     scores = nodes.select("id", F.lit(1.0).alias("score"))
     broadcast = fits_broadcast(scores.withColumns(dict.fromkeys(trail, F.col("score"))))
     step = _stepper(moves, damping, broadcast)
 
     error, extrapolating = math.inf, True
-    while True:
+    for _ in range(0, _MAX_STEPS, _STEPS_PER_CHECKPOINT):
         for name in trail:
             scores = scores.withColumn(name, F.col("score"))
             kept = (F.max(F.when(staying, F.col(old))).alias(old) for old in scores.columns[2:])
             scores = step(scores, *kept)
         scores = checkpoint(scores.fillna(0.0))
-        changes = cross_products(scores, [new - F.col(old) for old, new in zip(trail, after)])
-        # Every step shrinks the error by the damping factor, so the last change bounds the rest.
+        changes = cross_products(scores, moved)
         promised = error * damping**_STEPS_PER_CHECKPOINT
+        # Every step shrinks the error by the damping factor, so the last change bounds the rest.
         error = 2 * math.sqrt(changes[-1, -1] * (size + 1)) / size * damping / (1 - damping)
         if error <= tolerance:
             return scores.select("id", "score")
+        # Plain steps are sure to settle, so they take over if extrapolating does worse.
         extrapolating = extrapolating and error < promised
         start = sum(map(mul, after, _calmest_blend(changes))) if extrapolating else after[-1]
         scores = scores.select("id", start.alias("score"))
+    raise RuntimeError(f"the scores still err by {error:.1e} after {_MAX_STEPS} steps")
 
 
 def _calmest_blend(changes: np.ndarray) -> list[float]:

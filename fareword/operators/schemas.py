@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -21,9 +21,14 @@ class SchemaError(ValueError):
     """A table lacks a column, or holds it with a type that can't be used."""
 
 
+def columns_by_name(table: DataFrame) -> dict[str, Column]:
+    """The columns of a table under their lower-cased names, however it spells them."""
+    return {name.lower(): F.col(f"`{name}`") for name in table.columns}
+
+
 def require_columns(table: DataFrame, names: Iterable[str]) -> None:
     """Refuse a table that lacks any of the columns, whatever their case."""
-    present = {name.lower() for name in table.columns}
+    present = columns_by_name(table)
     missing = [name for name in dict.fromkeys(names) if name.lower() not in present]
     if missing:
         raise SchemaError(f"missing columns: {', '.join(missing)}")
@@ -45,7 +50,7 @@ def common_schema(schemas: Iterable[StructType]) -> StructType:
 
 def conform(table: DataFrame, schema: StructType) -> DataFrame:
     """``table`` with exactly the columns of ``schema``; those that it lacks are null."""
-    own = {name.lower(): F.col(f"`{name}`") for name in table.columns}
+    own = columns_by_name(table)
     return table.select(
         *(
             own.get(field.name.lower(), F.lit(None)).cast(field.dataType).alias(field.name)

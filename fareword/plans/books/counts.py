@@ -10,7 +10,7 @@ from fareword.operators.summaries import count_by
 from fareword.operators.words import StopList, count_words, drop_punctuation
 from fareword.sources.files import read_lines
 from fareword.sources.reports import Report, publish_report
-from fareword.sources.scratch import checkpoint
+from fareword.sources.scratch import stage
 
 
 def top_words(spark: SparkSession, text_path: str, stop_list: StopList, k: int = 10) -> DataFrame:
@@ -35,8 +35,8 @@ def report_stages(
 
     The text is read once; every later stage works on the counts of the stage before.
     """
-    raw = checkpoint(count_words(read_lines(spark, text_path), lower=False))
-    lower = checkpoint(_respelled(raw, F.lower("word")))
+    raw = stage(count_words(read_lines(spark, text_path), lower=False))
+    lower = stage(_respelled(raw, F.lower("word")))
     no_stopwords = stop_list.drop_from(lower)
     stages = {
         "raw": raw,

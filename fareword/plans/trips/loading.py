@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareword.functions.clock import month_start
-from fareword.operators.schemas import common_schema, conform, stack
+from fareword.operators.schemas import columns_by_name, common_schema, conform, stack
 from fareword.plans.trips.features import ORIGIN, PICKUP
 from fareword.plans.trips.periods import read_period
 from fareword.plans.trips.totals import added_totals, avg_distance, avg_fare, trip_totals
@@ -90,7 +90,7 @@ class TripHistory:
 
 def monthly_totals(history: DataFrame) -> DataFrame:
     """Trips, passengers and fees per period and pickup month, which shows up stray dates too."""
-    present = {name.lower() for name in history.columns}
+    columns = columns_by_name(history)
     sums = {
         "passengers": "passenger_count",
         "airport_fees": "airport_fee",
@@ -99,7 +99,7 @@ def monthly_totals(history: DataFrame) -> DataFrame:
     return history.groupBy("period", month_start(PICKUP).alias("pickup_month")).agg(
         F.count("*").alias("trips"),
         *(
-            F.sum(column if column in present else F.lit(None)).cast("double").alias(name)
+            F.sum(columns.get(column, F.lit(None))).cast("double").alias(name)
             for name, column in sums.items()
         ),
     )

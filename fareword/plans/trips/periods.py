@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareword.operators.schemas import stack
+from fareword.operators.schemas import columns_by_name, stack
 from fareword.operators.sketches import approximate_quantiles
 from fareword.operators.summaries import profile_columns
 from fareword.plans.trips.features import MINUTES, with_duration
@@ -83,8 +83,8 @@ def charge_breakdown(trips: DataFrame) -> DataFrame:
     The row ``unitemised`` holds what the totals have beyond their listed charges, so the parts add
     up to the mean total, and comparing them between months shows why that changed.
     """
-    present = {name.lower() for name in trips.columns}
-    amounts = {name: F.coalesce(name, F.lit(0.0)) for name in CHARGES if name in present}
+    columns = columns_by_name(trips)
+    amounts = {name: F.coalesce(columns[name], F.lit(0.0)) for name in CHARGES if name in columns}
     amounts["unitemised"] = F.col("total_amount") - sum(amounts.values())
     parts = (
         F.struct(
