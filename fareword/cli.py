@@ -138,7 +138,7 @@ def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
 def _stop_list(spark: SparkSession, args: Arguments) -> StopList:
     if args.stop_words:
         return StopList(read_lines(spark, args.stop_words).toDF("word"))
-    return StopList.english()
+    return StopList()
 
 
 def _assignment(text: str) -> tuple[str, str]:

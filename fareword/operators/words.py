@@ -5,7 +5,6 @@ Tables of text have a ``line`` column, and tables of tokens or counts a ``word``
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +13,20 @@ from fareword.limits import INLINE_WORDS
 from fareword.operators.joins import lookup_join
 from fareword.operators.summaries import count_by
 
-# Entries of Spark's English stop list that this library counts as ordinary words.
-_COUNTED_AS_WORDS = {"can", "don", "just", "now", "s", "t", "will"}
+# The English stop words that apply where the caller names none.
+ENGLISH_STOP_WORDS = """
+    a about above after again against all am an and any are aren't as at be because been before
+    being below between both but by can't cannot could couldn't did didn't do does doesn't doing
+    don't down during each few for from further had hadn't has hasn't have haven't having he he'd
+    he'll he's her here here's hers herself him himself his how how's i i'd i'll i'm i've if in into
+    is isn't it it's its itself let's me more most mustn't my myself no nor not of off on once only
+    or other ought our ours ourselves out over own same shan't she she'd she'll she's should
+    shouldn't so some such than that that's the their theirs them themselves then there there's
+    these they they'd they'll they're they've this those through to too under until up very was
+    wasn't we we'd we'll we're we've were weren't what what's when when's where where's which while
+    who who's whom why why's with won't would wouldn't you you'd you'll you're you've your yours
+    yourself yourselves
+""".split()
 
 
 class StopList:
@@ -25,7 +36,7 @@ class StopList:
     the query plan; a table beyond ``INLINE_WORDS`` rows stays distributed and is joined.
     """
 
-    def __init__(self, words: Iterable[str] | DataFrame):
+    def __init__(self, words: Iterable[str] | DataFrame = ENGLISH_STOP_WORDS):
         self._table = None
         if isinstance(words, DataFrame):
             table = words.select("word").dropna()
@@ -40,11 +51,6 @@ class StopList:
         """The words that a ``(word, lang)`` table lists for one language."""
         return cls(stop_words.where(F.col("lang") == lang))
 
-    @classmethod
-    def english(cls) -> "StopList":
-        """174 common English words, taken from Spark's own list. Needs a running session."""
-        return cls(set(StopWordsRemover.loadDefaultStopWords("english")) - _COUNTED_AS_WORDS)
-
     def drop_from(self, table: DataFrame, column: str = "word") -> DataFrame:
         """The rows whose ``column`` is neither empty nor on the list."""
         kept = table.where(~F.col(column).isin(self._words))

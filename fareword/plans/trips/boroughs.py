@@ -30,7 +30,7 @@ def report_boroughs(
 ) -> Report:
     """Publish ``summary``, ``top_weekdays`` and ``fare_chart`` from one pass over the trips."""
     zones = read_zone_csv(spark, zones_csv, multiline=True)
-    flows = checkpoint(borough_flows(read_parquet(spark, trips_path), zones))
+    flows = checkpoint(borough_flows(read_parquet(spark, trips_path), zones, by_weekday=True))
     report = {
         "summary": borough_summary(flows),
         "top_weekdays": top_weekdays(flows, boroughs),
@@ -39,15 +39,20 @@ def report_boroughs(
     return publish_report(spark, report, output_dir)
 
 
-def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Totals per pickup borough, dropoff borough and weekday. The next five questions start here.
+def borough_flows(trips: DataFrame, zones: DataFrame, by_weekday: bool = False) -> DataFrame:
+    """Totals per pair of boroughs, and per weekday if asked. The next five questions start here.
 
     A trip counts once for every combination of lookup rows that its two ends match.
     """
-    routes = trips.groupBy(*ROUTE, F.dayofweek(PICKUP).alias("day_of_week")).agg(*trip_totals())
+    days = ["day_of_week"] if by_weekday else []
+    routes = (
+        trips.withColumns(dict.fromkeys(days, F.dayofweek(PICKUP)))
+        .groupBy(*ROUTE, *days)
+        .agg(*trip_totals())
+    )
     return (
         with_boroughs(routes, zones, "pickup", "dropoff")
-        .groupBy("pickup_borough", "dropoff_borough", "day_of_week")
+        .groupBy("pickup_borough", "dropoff_borough", *days)
         .agg(*added_totals())
     )
 
@@ -105,7 +110,7 @@ def mean_fares(flows: DataFrame) -> DataFrame:
 def top_weekdays(
     flows: DataFrame, boroughs: Sequence[str] = MAIN_BOROUGHS, k: int = 3
 ) -> DataFrame:
-    """The ``k`` busiest weekdays in each of the chosen pickup boroughs."""
+    """The ``k`` busiest weekdays in each of the chosen pickup boroughs, from flows by weekday."""
     days = (
         flows.where(F.col("pickup_borough").isin(list(boroughs)))
         .groupBy("pickup_borough", day_name(F.col("day_of_week")).alias("day_name"))

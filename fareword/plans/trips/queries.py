@@ -66,8 +66,8 @@ def _traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.hourly_traffic(_trips(spark, data_dir))
 
 
-def _flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return boroughs.borough_flows(_trips(spark, data_dir), _zones(spark, data_dir))
+def _flows(spark: SparkSession, data_dir: str, by_weekday: bool = False) -> DataFrame:
+    return boroughs.borough_flows(_trips(spark, data_dir), _zones(spark, data_dir), by_weekday)
 
 
 def _figures(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
@@ -376,7 +376,7 @@ def fare_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_weekdays_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three busiest weekdays in each of the four main pickup boroughs."""
-    return boroughs.top_weekdays(_flows(spark, data_dir))
+    return boroughs.top_weekdays(_flows(spark, data_dir, by_weekday=True))
 
 
 def daily_borough_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,26 +14,37 @@ from fareword.sources.tables import SCHEMAS, read_table, table_path
 from fareword.streaming import jobs
 from fareword.streaming.feeds import backfill_feed
 
+# The trip columns that each feed declares. Finding distinct trips takes all that the file has.
+_PICKUP_COLUMNS = "tpep_pickup_datetime timestamp_ntz, PULocationID bigint, total_amount double"
+_ROUTE_COLUMNS = (
+    "PULocationID bigint, DOLocationID bigint, trip_distance double, total_amount double"
+)
+_ALERT_COLUMNS = (
+    f"{_PICKUP_COLUMNS}, tpep_dropoff_datetime timestamp_ntz, VendorID bigint, "
+    "trip_distance double, passenger_count bigint"
+)
 
-def _feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return backfill_feed(spark, table_path(data_dir, table), SCHEMAS.get(table))
+
+def _feed(spark: SparkSession, data_dir: str, table: str, schema: str | None = None) -> DataFrame:
+    return backfill_feed(spark, table_path(data_dir, table), schema or SCHEMAS.get(table))
 
 
 def stream_hourly_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per clock hour and zone, kept up to date as the trips of 2019 arrive."""
-    trips = _feed(spark, data_dir, "trips_2019")
+    trips = _feed(spark, data_dir, "trips_2019", _PICKUP_COLUMNS)
     return jobs.hourly_pickups(trips, scratch_folder(spark, "pickups")).catch_up()
 
 
 def stream_borough_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per pair of boroughs, kept up to date as the trips of 2025 arrive."""
-    trips, zones = _feed(spark, data_dir, "trips_2025"), read_table(spark, data_dir, "taxi_zones")
+    trips = _feed(spark, data_dir, "trips_2025", _ROUTE_COLUMNS)
+    zones = read_table(spark, data_dir, "taxi_zones")
     return jobs.borough_routes(trips, zones, scratch_folder(spark, "routes")).catch_up()
 
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every outlier limit that an arriving trip of 2025 passes."""
-    trips = _feed(spark, data_dir, "trips_2025")
+    trips = _feed(spark, data_dir, "trips_2025", _ALERT_COLUMNS)
     return jobs.outlier_alerts(trips, scratch_folder(spark, "alerts")).catch_up()
 
 

@@ -141,7 +141,7 @@ def test_the_default_stop_list_matches_whole_tokens(spark):
     text = ["The cat  sat", "", "the Cat, the cat .", "() -- ... don't don’t", "a\tb will"]
     counts = count_words(from_rows(spark, [(line,) for line in text], "line string"))
     once = ["sat", "cat,", "--", "...", "don’t", "a\tb", "will"]
-    assert dict(rows(StopList.english().clean(counts))) == {"cat": 2, **dict.fromkeys(once, 1)}
+    assert dict(rows(StopList().clean(counts))) == {"cat": 2, **dict.fromkeys(once, 1)}
 
 
 def test_mean_ages_take_rows_held_in_memory(spark):
