@@ -17,9 +17,12 @@ from fareword.limits import BROADCAST_BYTES
 from fareword.sources.scratch import checkpoint
 
 Joiner = Callable[[DataFrame, str], DataFrame]
+_KeySplitter = Callable[[DataFrame], DataFrame]
 
 _KEY_HASH, _PARTS, _SALT = "_key_hash", "_parts", "_salt"
-_BYTES_PER_FIELD = 16
+
+# About what a hash table spends on each row and on each field, before any text.
+_BYTES_PER_ROW, _BYTES_PER_FIELD = 32, 16
 
 # A stream's keys can't be counted beforehand, so every one of them is split into this many parts.
 _STREAM_PARTS = 16
@@ -27,7 +30,7 @@ _STREAM_PARTS = 16
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure ``table`` against the broadcast limit. Checkpoint it first if it is costly."""
-    row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long")
+    row_bytes = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)).cast("long")
     for field in table.schema:
         if not isinstance(field.dataType, NumericType):
             row_bytes += F.coalesce(F.octet_length(table[field.name].cast("string")), F.lit(0))
@@ -52,11 +55,14 @@ def joiner(facts: DataFrame, on: Sequence[str], broadcast: bool) -> Joiner:
 
     Preparing once pays off for iterative jobs, whose lookup changes in value but not in size.
     """
-    on = list(on)
-    if broadcast:
+    return _joiner(facts, list(on), None if broadcast else _key_splitter(facts, on))
+
+
+def _joiner(facts: DataFrame, on: list[str], with_parts: _KeySplitter | None) -> Joiner:
+    if with_parts is None:
         return lambda lookup, how: facts.join(F.broadcast(lookup), on, how)
 
-    with_parts, parts = _key_splitter(facts, on), F.col(_PARTS)
+    parts = F.col(_PARTS)
     # The input partition also separates exact copies, and is the same when a task is retried.
     salted = with_parts(facts).withColumn(_SALT, F.spark_partition_id() % parts).drop(_PARTS)
 
@@ -67,7 +73,7 @@ def joiner(facts: DataFrame, on: Sequence[str], broadcast: bool) -> Joiner:
     return join
 
 
-def _key_splitter(facts: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def _key_splitter(facts: DataFrame, on: Sequence[str]) -> _KeySplitter:
     """A function that adds to either side of the join the number of ``_parts`` of each key."""
     if facts.isStreaming:
         return lambda side: side.withColumn(_PARTS, F.lit(_STREAM_PARTS))
@@ -89,6 +95,18 @@ def lookup_join(
     return joiner(facts, on, fits_broadcast(lookup))(lookup, how)
 
 
+def prefilter(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``table`` without rows whose key is surely not in ``wanted``, if that takes no shuffle.
+
+    Only a saving for a later shuffle: other rows may stay, and all do if the wanted keys are too
+    many to broadcast. Keys must have the same types on both sides, and nulls match.
+    """
+    hashes = wanted.select(F.xxhash64(*on).alias(_KEY_HASH))
+    if not fits_broadcast(hashes):
+        return table
+    return table.join(F.broadcast(hashes), F.xxhash64(*on) == F.col(_KEY_HASH), "left_semi")
+
+
 def role_lookup(
     lookup: DataFrame, key: str, attributes: Sequence[str], role: str, role_key: str
 ) -> DataFrame:
@@ -109,11 +127,13 @@ def join_roles(
     All columns of ``facts`` stay, in their order. A key that the lookup repeats repeats the fact.
     """
     broadcast = fits_broadcast(lookup.select(key, *attributes))
+    joined = facts
     for role, role_key in roles.items():
         side = role_lookup(lookup, key, attributes, role, role_key)
-        joined = joiner(facts, [role_key], broadcast)(side, "left")
-        facts = joined.select(*facts.columns, *side.columns[1:])
-    return facts
+        # Keys are counted on the bare facts, so that counting doesn't run the earlier joins.
+        join = _joiner(joined, [role_key], None if broadcast else _key_splitter(facts, [role_key]))
+        joined = join(side, "left").select(*joined.columns, *side.columns[1:])
+    return joined
 
 
 def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fareword.operators.joins import lookup_join
 from fareword.operators.ranking import top_k_per_group
+from fareword.operators.summaries import count_by
 from fareword.sources.scratch import checkpoint
 
 
@@ -23,9 +24,10 @@ def sample_per_group(
     """
     shortlist = shortlist or k + 10 * math.sqrt(k) + 50
     # A struct is never null, so joining on it lets the null group find its size too.
-    rows = table.withColumn("_group", F.struct(by))
-    sizes = checkpoint(rows.groupBy("_group").agg(F.count("*").alias("_size")))
-    entrants = lookup_join(rows.withColumn("_ticket", F.rand(seed)), sizes, ["_group"])
+    group = F.struct(by).alias("_group")
+    sizes = checkpoint(count_by(table, [by], "_size").select(group, "_size"))
+    ticketed = table.select("*", group, F.rand(seed).alias("_ticket"))
+    entrants = lookup_join(ticketed, sizes, ["_group"])
     due = F.least("_size", F.lit(k))
     rows_due, largest = sizes.agg(F.sum(due), F.max("_size")).fillna(0).first()
 

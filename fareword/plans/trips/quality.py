@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from fareword.functions.clock import duration_seconds
 from fareword.operators.clipping import sigma_clip
+from fareword.operators.joins import prefilter
 from fareword.operators.quantiles import fence_outliers
 from fareword.operators.rules import Rule, breaks_any, reasons, rule_counts
 from fareword.operators.schemas import require_columns
@@ -107,9 +108,11 @@ def match_refunds(trips: DataFrame) -> DataFrame:
     kinds per group, rather than joining them, keeps a record sent many times from multiplying.
     """
     fare = F.col("fare_amount")
+    keys = ["VendorID", PICKUP, DROPOFF, *ROUTE, "fare"]
+    paid = trips.where(fare != 0).withColumn("fare", F.abs(fare))
     return (
-        trips.where(fare != 0)
-        .groupBy("VendorID", PICKUP, DROPOFF, *ROUTE, F.abs(fare).alias("fare"))
+        prefilter(paid, paid.where(fare < 0), keys)
+        .groupBy(*keys)
         .agg(F.count_if(fare < 0).alias("refunds"), F.count_if(fare > 0).alias("charges"))
         .where(F.col("refunds") > 0)
         .withColumn("unexplained", F.greatest(F.col("refunds") - F.col("charges"), F.lit(0)))

@@ -25,6 +25,7 @@ from fareword.plans.trips.quality import MAX_MINUTES
 def route_matrix(trips: DataFrame) -> DataFrame:
     """Per route: trips, their share of the origin's, and mean positive distance, time and fare."""
     means = {"avg_distance": "trip_distance", "avg_minutes": MINUTES, "avg_fare": "total_amount"}
+    # Even the busiest origin has only one row per destination by the time this window runs.
     share = F.col("trips") / F.sum("trips").over(Window.partitionBy(ORIGIN))
     return (
         with_duration(trips)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from fareword.catalog import named_queries
+from fareword.limits import BROADCAST_BYTES
 from tests.support import plan_of, settings
 
 
@@ -22,12 +23,18 @@ def steps(plan_text: str) -> list[str]:
     "name",
     ["outlier_counts", "shortest_longest_trips", "refund_matching", "word_count_no_stopwords"],
 )
-def test_input_of_many_splits_is_scanned_once_and_shuffled_once(spark, plan, name):
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
+def test_huge_input_is_scanned_once_and_shuffled_once(spark, plan, name):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64", BROADCAST_BYTES.key: "-1"}):
         operators = steps(plan(name))
     assert (operators.count("Scan"), operators.count("Exchange")) == (1, 1)
 
 
+def test_charges_without_a_refund_are_dropped_before_the_only_shuffle(plan):
+    operators = steps(plan("refund_matching"))
+    assert operators.count("Exchange") == 1
+    assert operators.index("BroadcastHashJoin") < operators.index("Exchange")
+
+
 def test_text_of_a_single_split_is_dealt_out_to_all_cores(plan):
     assert "REPARTITION_BY_NUM" in plan("word_count_no_stopwords")
 
