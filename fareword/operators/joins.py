@@ -17,7 +17,6 @@ from fareword.limits import BROADCAST_BYTES
 from fareword.sources.scratch import checkpoint
 
 Joiner = Callable[[DataFrame, str], DataFrame]
-_KeySplitter = Callable[[DataFrame], DataFrame]
 
 _KEY_HASH, _PARTS, _SALT = "_key_hash", "_parts", "_salt"
 
@@ -50,19 +49,19 @@ def hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
     return sizes.select(_KEY_HASH, parts.cast("int").alias(_PARTS)).where(F.col(_PARTS) > 1)
 
 
-def joiner(facts: DataFrame, on: Sequence[str], broadcast: bool) -> Joiner:
+def joiner(
+    facts: DataFrame, on: Sequence[str], broadcast: bool, keys: DataFrame | None = None
+) -> Joiner:
     """Prepare ``facts`` for joins on ``on``; the result takes a lookup and a join type.
 
     Preparing once pays off for iterative jobs, whose lookup changes in value but not in size.
+    ``keys`` may give a cheaper table than ``facts`` in which to look for the same hot keys.
     """
-    return _joiner(facts, list(on), None if broadcast else _key_splitter(facts, on))
-
-
-def _joiner(facts: DataFrame, on: list[str], with_parts: _KeySplitter | None) -> Joiner:
-    if with_parts is None:
+    on = list(on)
+    if broadcast:
         return lambda lookup, how: facts.join(F.broadcast(lookup), on, how)
 
-    parts = F.col(_PARTS)
+    with_parts, parts = _key_splitter(facts if keys is None else keys, on), F.col(_PARTS)
     # The input partition also separates exact copies, and is the same when a task is retried.
     salted = with_parts(facts).withColumn(_SALT, F.spark_partition_id() % parts).drop(_PARTS)
 
@@ -73,7 +72,7 @@ def _joiner(facts: DataFrame, on: list[str], with_parts: _KeySplitter | None) ->
     return join
 
 
-def _key_splitter(facts: DataFrame, on: Sequence[str]) -> _KeySplitter:
+def _key_splitter(facts: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A function that adds to either side of the join the number of ``_parts`` of each key."""
     if facts.isStreaming:
         return lambda side: side.withColumn(_PARTS, F.lit(_STREAM_PARTS))
@@ -130,8 +129,7 @@ def join_roles(
     joined = facts
     for role, role_key in roles.items():
         side = role_lookup(lookup, key, attributes, role, role_key)
-        # Keys are counted on the bare facts, so that counting doesn't run the earlier joins.
-        join = _joiner(joined, [role_key], None if broadcast else _key_splitter(facts, [role_key]))
+        join = joiner(joined, [role_key], broadcast, keys=facts)
         joined = join(side, "left").select(*joined.columns, *side.columns[1:])
     return joined
 
