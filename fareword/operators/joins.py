@@ -17,6 +17,7 @@ from fareword.limits import BROADCAST_BYTES
 from fareword.sources.scratch import checkpoint
 
 Joiner = Callable[[DataFrame, str], DataFrame]
+KeySplitter = Callable[[DataFrame], DataFrame]
 
 _KEY_HASH, _PARTS, _SALT = "_key_hash", "_parts", "_salt"
 
@@ -43,8 +44,11 @@ def hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
     ``_parts`` is the number of such shares that it fills. There are fewer hot keys than
     partitions, which bounds the result whatever the size of ``facts``.
     """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = facts.groupBy(F.xxhash64(*on).alias(_KEY_HASH)).count()
+    return _oversized(facts.groupBy(F.xxhash64(*on).alias(_KEY_HASH)).count())
+
+
+def _oversized(sizes: DataFrame) -> DataFrame:
+    partitions = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = F.ceil(F.col("count") / sizes.agg(F.sum("count")).scalar() * partitions)
     return sizes.select(_KEY_HASH, parts.cast("int").alias(_PARTS)).where(F.col(_PARTS) > 1)
 
@@ -60,8 +64,26 @@ def joiner(
     on = list(on)
     if broadcast:
         return lambda lookup, how: facts.join(F.broadcast(lookup), on, how)
+    if facts.isStreaming:
+        return _salted_joiner(facts, on, lambda side: side.withColumn(_PARTS, F.lit(_STREAM_PARTS)))
+    keys = facts if keys is None else keys
+    return _salted_joiner(facts, on, _key_splitter(checkpoint(hot_keys(keys, on)), keys, on))
+
+
+def summary_join(
+    facts: DataFrame, summary: DataFrame, on: Sequence[str], size: str, how: str = "inner"
+) -> DataFrame:
+    """Bring the stored ``summary`` of each group, one row per key, back to the group's rows.
 
-    with_parts, parts = _key_splitter(facts if keys is None else keys, on), F.col(_PARTS)
+    The column ``size`` tells how many rows the group has, so hot keys are split without another
+    pass over ``facts``.
+    """
+    hot = _oversized(summary.select(F.xxhash64(*on).alias(_KEY_HASH), F.col(size).alias("count")))
+    return _salted_joiner(facts, on, _key_splitter(hot, summary, on))(summary, how)
+
+
+def _salted_joiner(facts: DataFrame, on: Sequence[str], with_parts: KeySplitter) -> Joiner:
+    parts = F.col(_PARTS)
     # The input partition also separates exact copies, and is the same when a task is retried.
     salted = with_parts(facts).withColumn(_SALT, F.spark_partition_id() % parts).drop(_PARTS)
 
@@ -72,16 +94,14 @@ def joiner(
     return join
 
 
-def _key_splitter(facts: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def _key_splitter(hot: DataFrame, counted: DataFrame, on: Sequence[str]) -> KeySplitter:
     """A function that adds to either side of the join the number of ``_parts`` of each key."""
-    if facts.isStreaming:
-        return lambda side: side.withColumn(_PARTS, F.lit(_STREAM_PARTS))
-
-    hot = F.broadcast(checkpoint(hot_keys(facts, on)))
-    # Equal numbers of different types hash differently, so both sides use the facts' types.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in facts.select(*on).dtypes))
+    # Equal numbers of different types hash differently, so both sides use the types as counted.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in counted.select(*on).dtypes))
     return lambda side: (
-        side.join(hot, key_hash == F.col(_KEY_HASH), "left").fillna({_PARTS: 1}).drop(_KEY_HASH)
+        side.join(F.broadcast(hot), key_hash == F.col(_KEY_HASH), "left")
+        .fillna({_PARTS: 1})
+        .drop(_KEY_HASH)
     )
 
 

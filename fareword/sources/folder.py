@@ -15,6 +15,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The full, escaped address, which means the same folder on every machine."""
+        return self._files.makeQualified(self._location).toUri().toString()
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder is absent."""
         if not self._files.exists(self._location):
@@ -33,11 +38,15 @@ class Folder:
             stream.close()
 
     def write_note(self, name: str, text: str) -> None:
+        """Add a small text file."""
+        self.write_file(name, text.encode())
+
+    def write_file(self, name: str, content: bytes) -> None:
         """Add a small file, which appears whole or not at all."""
         draft = self._location.suffix(f"/{name}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if not self._files.rename(draft, self._location.suffix(f"/{name}")):
