@@ -119,11 +119,18 @@ def prefilter(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFra
 
     Only a saving for a later shuffle: other rows may stay, and all do if the wanted keys are too
     many to broadcast. Keys must have the same types on both sides, and nulls match.
+
+    ``wanted`` is read at most once, and only as far as it takes to find that it is too large.
     """
-    hashes = wanted.select(F.xxhash64(*on).alias(_KEY_HASH))
-    if not fits_broadcast(hashes):
-        return table
-    return table.join(F.broadcast(hashes), F.xxhash64(*on) == F.col(_KEY_HASH), "left_semi")
+    most = max(BROADCAST_BYTES.of(table.sparkSession), 0) // (_BYTES_PER_ROW + _BYTES_PER_FIELD)
+    hashes = wanted.select(F.xxhash64(*on).alias(_KEY_HASH)).persist()
+    try:
+        if hashes.offset(most).take(1):
+            return table
+        few = F.broadcast(checkpoint(hashes))
+    finally:
+        hashes.unpersist()
+    return table.join(few, F.xxhash64(*on) == F.col(_KEY_HASH), "left_semi")
 
 
 def role_lookup(
