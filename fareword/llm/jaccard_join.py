@@ -2,37 +2,25 @@
 
 1. Documents with the same shingles become one set, so any number of copies costs as much as one.
 2. An LSH forest puts sets that may be alike into shared nodes.
-3. Sets are packed into blocks of bounded size, and two blocks that share a node form a tile.
-4. A task computes the exact similarities within a tile. It passes on link counts and a spanning
-   forest rather than pairs, so a large group of near copies never becomes its square in rows.
-5. The connected components of those forests are the classes.
+3. Those candidates are verified exactly. That gives link counts and a spanning forest rather than
+   pairs, so a large group of near copies never becomes its square in rows.
+4. The connected components of the forest are the classes.
 
 Words are what stands between ASCII white space, and shingles are compared by 64-bit hashes.
 """
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareword.llm import verification
 from fareword.llm.common.components import component_roots
 from fareword.llm.common.documents import KEY, KEY_SCHEMA, doc_id_of, keep_documents, keyed
-from fareword.llm.common.tasks import (
-    Batches,
-    Columns,
-    in_slices,
-    in_whole_groups,
-    map_partitions,
-    map_texts,
-)
+from fareword.llm.common.tasks import Columns, map_texts
 from fareword.llm.common.workspace import Store, workspace
-from fareword.llm.kernels.overlap import jaccard_matrix, smallest_connected
-from fareword.llm.kernels.ragged import Ragged, run_offsets
+from fareword.llm.kernels.ragged import Ragged
 from fareword.llm.kernels.words import Words, shingle_sets
 from fareword.llm.lsh_forest import Forest
 from fareword.operators.joins import summary_join
@@ -41,12 +29,6 @@ from fareword.sources.scratch import stage
 
 THRESHOLD, SHINGLE_WORDS, TARGET_RECALL = 0.8, 5, 0.999999
 
-# A trie node with more sets than this is divided further by the sets' rarest shingles.
-_CROWD = 64
-
-# A block holds about this many shingles. Each set counts as a few more, which bounds the sets too.
-_BLOCK_SHINGLES, _SHINGLES_PER_SET = 1 << 18, 256
-
 
 def near_duplicate_classes(
     docs: DataFrame,
@@ -99,11 +81,8 @@ def similar_pairs(
     forest = Forest(threshold, target_recall)
     with workspace(docs.sparkSession, "pairs") as store:
         _, sets = _sketch(docs, forest, shingle_words, store)
-        pairs = map_partitions(
-            _tiles(docs, sets, forest, shingle_words, store),
-            partial(_list_links, threshold=threshold),
-            "left long, right long, jaccard double",
-        )
+        candidates = _candidates(docs, sets, forest, shingle_words, store)
+        pairs = verification.list_links(candidates, threshold, store)
         ids = doc_id_of("left").alias("left_id"), doc_id_of("right").alias("right_id")
         return stage(pairs.select(*ids, "jaccard"))
 
@@ -113,13 +92,8 @@ def _classes(docs: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
     vertex = F.struct(*KEY).alias("vertex")
     with workspace(docs.sparkSession, "classes") as store:
         rows, sets = _sketch(docs, forest, shingle_words, store)
-        linked = store(
-            map_partitions(
-                _tiles(docs, sets, forest, shingle_words, store),
-                partial(_count_links, threshold=forest.threshold),
-                f"vertex struct<{KEY_SCHEMA}>, root struct<{KEY_SCHEMA}>, links long",
-            )
-        )
+        candidates = _candidates(docs, sets, forest, shingle_words, store)
+        linked = store(verification.count_links(candidates, forest.threshold, store))
         roots = component_roots(linked.select("vertex", "root"), store)
         links = linked.groupBy("vertex").agg(F.sum("links").alias("links"))
         classes = (
@@ -151,116 +125,17 @@ def _sketch(
     return rows.select(*KEY, "digest"), store(sets.select("digest", "copies", "first.*"))
 
 
-def _tiles(
+def _candidates(
     docs: DataFrame, sets: DataFrame, forest: Forest, shingle_words: int, store: Store
 ) -> DataFrame:
-    """The sets to compare, sorted by ``tile`` and ``side``. Two sets meet in at most one tile."""
+    """The sets that share a node of the forest, with their shingles and their place in it."""
 
     def shingle(batch: pa.RecordBatch) -> Columns:
         found = shingle_sets(Words(batch["text"]).hashes(), shingle_words)
         signed = Ragged(found.values.view(np.int64), found.offsets)
-        return [*batch.select([*KEY, "copies"]).columns, found.lengths, signed.to_lists()]
-
-    in_trie = _shared_nodes(forest.nodes(sets, store), store)
-    wanted = sets.select(*KEY, "copies").join(in_trie.select(KEY).distinct(), KEY)
-    candidates = store(
-        map_texts(
-            keyed(docs).join(wanted, KEY).dropDuplicates(KEY),
-            shingle,
-            f"{KEY_SCHEMA}, copies long, size int, shingles array<long>",
-        )
-    )
-
-    crowded = F.col("members") > _CROWD
-    in_crowds = candidates.join(in_trie.where(crowded).select(KEY).distinct(), KEY)
-    divided = _shared_nodes(_rare_shingles(in_crowds, forest.threshold, store), store)
-    nodes = in_trie.where(~crowded).unionByName(divided)
-
-    blocks = _blocks(nodes, candidates, store)
-    reached = nodes.join(blocks, KEY).select("node", "block").distinct()
-    tiles = store(
-        reached.join(reached.withColumnRenamed("block", "other"), "node")
-        .where(F.col("block") <= F.col("other"))
-        .select("block", "other")
-        .distinct()
-        .withColumn("tile", F.monotonically_increasing_id())
-    )
-    sides = F.posexplode(F.array_distinct(F.array("block", "other"))).alias("side", "block")
-    # Tiles are far more work than their bytes suggest, so Spark must not merge their partitions.
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        candidates.join(blocks.join(tiles.select("tile", sides), "block"), KEY)
-        .select("tile", "side", *KEY, "copies", "shingles")
-        .repartition(partitions, "tile")
-        .sortWithinPartitions("tile", "side", *KEY)
-    )
-
-
-def _shared_nodes(nodes: DataFrame, store: Store) -> DataFrame:
-    """The rows of ``nodes`` whose node has several sets, with their number as ``members``."""
-    sizes = nodes.groupBy("node").agg(F.count("*").alias("members"))
-    return store(summary_join(nodes, store(sizes.where("members > 1")), ["node"], "members"))
-
-
-def _rare_shingles(sets: DataFrame, threshold: float, store: Store) -> DataFrame:
-    """``KEY`` and, as ``node``, each of a set's rarest shingles that another set has too.
-
-    A set shares at least the part ``threshold`` of its shingles with each partner, so the rarest
-    shared one can't be among its commonest few (Bayardo, Ma and Srikant, 2007). Leaving those out
-    loses no link, and parts the documents that have nothing in common but a popular passage.
-    """
-    uses = store(sets.select(*KEY, "size", F.explode("shingles").alias("node")))
-    holders = uses.groupBy("node").agg(F.count("*").alias("holders"))
-    commonest_first = Window.partitionBy(KEY).orderBy(F.desc("holders"), "node")
-    return store(
-        summary_join(uses, store(holders.where("holders > 1")), ["node"], "holders")
-        .withColumn("place", F.row_number().over(commonest_first))
-        .where(F.col("place") >= F.floor(F.col("size") * threshold))
-        .select(*KEY, "node")
-    )
-
-
-def _blocks(nodes: DataFrame, candidates: DataFrame, store: Store) -> DataFrame:
-    """``KEY`` and ``block``. Sets go with their largest node, so that few blocks share nodes."""
-    homes = store(
-        nodes.groupBy(KEY)
-        .agg(F.max(F.struct("members", "node"))["node"].alias("home"))
-        .join(candidates.select(*KEY, "size"), KEY)
-    )
-    parts = F.ceil(F.sum(F.col("size") + _SHINGLES_PER_SET) / _BLOCK_SHINGLES)
-    loads = store(homes.groupBy("home").agg(F.count("*").alias("sets"), parts.alias("parts")))
-    block = F.xxhash64("home", F.pmod(F.xxhash64(*KEY), F.col("parts")))
-    return store(summary_join(homes, loads, ["home"], "sets").select(*KEY, block.alias("block")))
-
-
-def _verified(
-    batches: Batches, threshold: float
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
-    """A few whole tiles at a time, with the two row numbers and the similarity of each link."""
-    for rows in in_whole_groups(in_slices(batches, _BLOCK_SHINGLES // 4, "shingles"), "tile"):
-        sets, side = Ragged.of_lists(rows["shingles"]), rows["side"].to_numpy()
-        links = []
-        for start, stop in pairwise(run_offsets(rows["tile"].to_numpy())):
-            n_left = np.searchsorted(side[start:stop], 1)
-            first_right = n_left if start + n_left < stop else 0
-            similarity = jaccard_matrix(sets.take(np.arange(start, stop)), n_left, first_right)
-            left, right = np.nonzero(np.triu(similarity >= threshold, 1 - first_right))
-            links.append((start + left, start + first_right + right, similarity[left, right]))
-        yield rows, *map(np.concatenate, zip(*links))
-
-
-def _count_links(batches: Batches, threshold: float) -> Iterator[Columns]:
-    for rows, left, right, _ in _verified(batches, threshold):
-        copies = rows["copies"].to_numpy()
-        links = np.zeros(len(rows), np.int64)
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        linked = np.flatnonzero(links)
-        roots = smallest_connected(len(rows), left, right)[linked]
-        keys = rows.select(KEY).to_struct_array()
-        yield [keys.take(linked), keys.take(roots), links[linked]]
-
+        return [*batch.drop_columns("text").columns, found.lengths, signed.to_lists()]
 
-def _list_links(batches: Batches, threshold: float) -> Iterator[Columns]:
-    for rows, left, right, similarity in _verified(batches, threshold):
-        yield [*np.sort(rows["doc"].to_numpy()[[left, right]], axis=0), similarity]
+    places = verification.places(forest.nodes(sets, store), store)
+    wanted = places.join(sets.select(*KEY, "copies"), KEY)
+    schema = f"{verification.PLACE_SCHEMA}, copies long, size int, shingles array<long>"
+    return store(map_texts(keyed(docs).join(wanted, KEY).dropDuplicates(KEY), shingle, schema))

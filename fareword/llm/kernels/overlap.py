@@ -8,8 +8,14 @@ from fareword.llm.kernels.ragged import Ragged
 _COLUMNS = 2048
 
 
-def jaccard_matrix(sets: Ragged, n_left: int, first_right: int) -> np.ndarray:
-    """The similarity of each of the first ``n_left`` sets to each set from ``first_right`` on."""
+def jaccard_matrix(
+    sets: Ragged, n_left: int, first_right: int, sizes: np.ndarray | None = None
+) -> np.ndarray:
+    """The similarity of each of the first ``n_left`` sets to each set from ``first_right`` on.
+
+    Given their full ``sizes``, the sets may leave out elements that no other set has.
+    """
+    sizes = sets.lengths if sizes is None else sizes
     order = np.argsort(sets.values)
     fresh = np.diff(sets.values[order], prepend=sets.values[order[:1]] ^ 1) != 0
     shared = ~(fresh & np.append(fresh[1:], True))
@@ -22,8 +28,8 @@ def jaccard_matrix(sets: Ragged, n_left: int, first_right: int) -> np.ndarray:
         holds = np.zeros((len(sets), min(_COLUMNS, n_columns - first)), np.float32)
         holds[row[part], column[part] - first] = 1
         common += holds[:n_left] @ holds[first_right:].T
-    np.fill_diagonal(common[first_right:], sets.lengths[first_right:])
-    return common / (sets.lengths[:n_left, None] + sets.lengths[first_right:] - common)
+    np.fill_diagonal(common[first_right:], sizes[first_right:])
+    return common / (sizes[:n_left, None] + sizes[first_right:] - common)
 
 
 def smallest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from fareword.llm import verification
 from fareword.llm.common.components import component_roots
 from fareword.llm.common.workspace import workspace
 from fareword.llm.jaccard_join import near_duplicate_classes, similar_pairs
@@ -53,6 +54,40 @@ def test_awkward_rows_a_chain_a_crowd_and_a_popular_passage(spark):
     assert (by_id[10].representative_id, by_id[21].representative_id) == (-11, 21)
 
 
+def test_crowds_of_cut_extended_and_copied_texts_on_both_sides_of_the_threshold(spark):
+    story, draw = prose(150, 30).split(), random.Random(0)
+    rows = []
+    for n in range(900):
+        cut = " ".join(story[draw.choice([0, 0, 3, 25]) : draw.choice([150, 150, 140, 110])])
+        ending = prose(draw.choice([0, 0, 4, 18, 30]), draw.choice([31, 32, n]))
+        rows += [(n, f"{edited(cut, draw.choice([0, 1, 1, 2, 3, 4, 9, 20]), n)} {ending}")]
+    rows += [(1000 + n, text) for n, text in rows[::7]]
+    classes = near_duplicate_classes(documents(spark, rows)).drop("representative_id")
+    assert_same_rows(classes, list(brute_force(rows)))
+
+
+def test_close_and_distant_copies_are_settled_without_comparing_their_pairs(spark, monkeypatch):
+    tiles, tiled = verification._tiles, []
+
+    def counting_tiles(*arguments, **options):
+        rows = tiles(*arguments, **options)
+        tiled.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(verification, "_tiles", counting_tiles)
+    story, form = prose(600, 40), prose(60, 41)
+    close = [(n, edited(story, 1 + n % 4, n)) for n in range(1500)]
+    distant = [(2000 + n, f"{form} {prose(11, 5000 + n)}") for n in range(1500)]
+    classes = near_duplicate_classes(documents(spark, close + distant)).drop("representative_id")
+    assert_same_rows(classes, [(n, 0, 1499) for n, _ in close] + [(n, n, 0) for n, _ in distant])
+    assert tiled == [0]
+
+
+def test_pairs_within_a_crowd_are_all_listed(spark):
+    rows = [(n, edited(prose(150, 50), 1 + n % 4, n)) for n in range(200)]
+    assert_same_rows(similar_pairs(documents(spark, rows)), list(all_links(rows)))
+
+
 def test_pairs_carry_their_exact_similarity_at_any_threshold(spark):
     rows = [(n, edited(prose(40, n // 5), 1 + n % 5, n)) for n in range(100)]
     pairs = similar_pairs(documents(spark, rows), threshold=0.5, shingle_words=3)
