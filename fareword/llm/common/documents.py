@@ -8,6 +8,9 @@ hash of its text. Rows that share an id, or lack one, are thus still judged by t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareword.operators.joins import lookup_join
+from fareword.sources.scratch import stage
+
 KEY = ["doc", "edition"]
 KEY_SCHEMA = "doc long, edition long"
 
@@ -29,16 +32,28 @@ def doc_id_of(doc: str = "doc") -> Column:
     return F.nullif(F.col(doc), F.lit(_NO_ID))
 
 
-def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each ``KEY`` in ``keys``."""
-    rows = docs.select(F.struct("*").alias("row"), *_key_columns())
-    return rows.join(keys.select(KEY), KEY, "left_semi").dropDuplicates(KEY).select("row.*")
+def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One whole row of ``docs`` for each key that is kept.
+
+    ``verdicts`` has ``KEY`` and ``kept`` for every row of ``docs``. Only the keys that lose rows
+    are joined to the documents, so while those are few enough to broadcast, no text moves.
+    """
+    per_key = verdicts.groupBy(KEY).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    losing = stage(per_key.where(~F.col("kept") | (F.col("n") > 1)))
+    untouched, repeated = drop_documents(docs, losing), losing.where("kept").select(KEY)
+    if repeated.isEmpty():
+        return untouched
+    survivors = lookup_join(_whole_rows(docs), repeated, KEY, "left_semi").dropDuplicates(KEY)
+    return untouched.union(survivors.select("row.*"))
 
 
 def drop_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The whole rows of ``docs`` whose ``KEY`` is not in ``keys``."""
-    rows = docs.select(F.struct("*").alias("row"), *_key_columns())
-    return rows.join(keys.select(KEY), KEY, "left_anti").select("row.*")
+    """The whole rows of ``docs`` whose ``KEY`` is not in the stored table ``keys``."""
+    return lookup_join(_whole_rows(docs), keys.select(KEY), KEY, "left_anti").select("row.*")
+
+
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    return docs.select(F.struct("*").alias("row"), *_key_columns())
 
 
 def _key_columns() -> list[Column]:

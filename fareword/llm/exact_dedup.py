@@ -44,7 +44,7 @@ def copy_groups(docs: DataFrame, chunk_words: int = 128, digest_bits: int = 64)
 
 def drop_copies(docs: DataFrame, chunk_words: int = 128) -> DataFrame:
     """The rows that ``copy_groups`` keeps, with all their columns unchanged."""
-    return keep_documents(docs, _grouped(docs, chunk_words, 64).where("kept"))
+    return keep_documents(docs, _grouped(docs, chunk_words, 64))
 
 
 def with_chunks(texts: DataFrame, chunk_words: int) -> DataFrame:

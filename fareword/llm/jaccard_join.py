@@ -23,7 +23,7 @@ from fareword.llm.common.workspace import Store, workspace
 from fareword.llm.kernels.ragged import Ragged
 from fareword.llm.kernels.words import Words, shingle_sets
 from fareword.llm.lsh_forest import Forest
-from fareword.operators.joins import summary_join
+from fareword.operators.joins import prefilter, summary_join
 from fareword.operators.partitioning import spread
 from fareword.sources.scratch import stage
 
@@ -64,7 +64,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each class of ``near_duplicate_classes``, one whole row with the smallest id."""
     classes = _classes(docs, Forest(threshold, target_recall), shingle_words)
-    return keep_documents(docs, classes.where(F.struct(*KEY) == F.col("root")))
+    return keep_documents(docs, classes.withColumn("kept", F.struct(*KEY) == F.col("root")))
 
 
 def similar_pairs(
@@ -136,6 +136,7 @@ def _candidates(
         return [*batch.drop_columns("text").columns, found.lengths, signed.to_lists()]
 
     places = verification.places(forest.nodes(sets, store), store)
-    wanted = places.join(sets.select(*KEY, "copies"), KEY)
+    wanted = store(places.join(sets.select(*KEY, "copies"), KEY))
+    texts = prefilter(keyed(docs), wanted, ["doc"]).join(wanted, KEY).dropDuplicates(KEY)
     schema = f"{verification.PLACE_SCHEMA}, copies long, size int, shingles array<long>"
-    return store(map_texts(keyed(docs).join(wanted, KEY).dropDuplicates(KEY), shingle, schema))
+    return store(map_texts(texts, shingle, schema))
