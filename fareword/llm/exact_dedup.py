@@ -7,6 +7,8 @@ recipes, the ordered lists of identifiers, prove equal texts. That comparison is
 text crosses the network, in small pieces and after each task has dropped its own repeats.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,21 +96,13 @@ def _recipes(chunked: DataFrame, digest_bits: int, store: Store) -> DataFrame:
     def digest(chunk: Column) -> Column:
         return F.shiftright(F.xxhash64(chunk), 64 - digest_bits)
 
-    drafts = store(
-        chunked.select(
-            *KEY,
-            F.sha2("text", 256).alias("text_sha256"),
-            F.transform("chunks", digest).alias("digests"),
-            F.monotonically_increasing_id().alias("row"),
-        )
-    )
-    # For a plain explode Spark would add a filter that cuts every text a second time.
-    uses = chunked.select(*KEY, F.posexplode_outer("chunks").alias("place", "chunk"))
-    variants = _variants(uses.withColumn("digest", digest(F.col("chunk"))), store)
-    if variants is None:
+    drafts, ambiguous = _drafts(chunked, digest, store)
+    if ambiguous.isEmpty():
         drafts = drafts.withColumn("variants", F.lit(None).cast("map<int, int>"))
     else:
-        drafts = drafts.join(variants, KEY, "left")
+        uses = chunked.select(*KEY, F.posexplode_outer("chunks").alias("place", "chunk"))
+        uses = uses.withColumn("digest", digest(F.col("chunk")))
+        drafts = drafts.join(_variants(uses, ambiguous, store), KEY, "left")
 
     def identifier(value: Column, place: Column) -> Column:
         variant = F.coalesce(F.try_element_at("variants", place), F.lit(0))
@@ -119,13 +113,35 @@ def _recipes(chunked: DataFrame, digest_bits: int, store: Store) -> DataFrame:
     )
 
 
-def _variants(uses: DataFrame, store: Store) -> DataFrame | None:
-    """Per document, the variant at each place whose digest is ambiguous; ``None`` if none is."""
-    chunks = uses.select("digest", "chunk").distinct()
-    ambiguous = store(chunks.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
-    if ambiguous.isEmpty():
-        return None
+def _drafts(
+    chunked: DataFrame, digest: Callable[[Column], Column], store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """Each row with the ``digests`` of its chunks, and the digests that different chunks have.
+
+    Cutting a text is the costliest step, so its draft travels in the same shuffle as its chunks.
+    """
+    chunk, digests = F.col("chunk"), F.transform("chunks", digest).alias("digests")
+    draft = F.struct(*KEY, F.sha2("text", 256).alias("text_sha256"), digests)
+    # For a plain explode Spark would add a filter that cuts every text a second time.
+    piece = F.explode_outer(F.array_prepend("chunks", F.lit(None).cast("string")))
+    pieces = chunked.select(draft.alias("draft"), "chunks").select("draft", piece.alias("chunk"))
+    # Repeated rows merge only within their input partition, which bounds their count.
+    own_draft = F.col("draft").withField("source", F.spark_partition_id())
+    rows = F.sequence(F.lit(1), F.when(chunk.isNull(), F.col("count")).otherwise(1))
+    stored = store(
+        pieces.select(chunk, F.when(chunk.isNull(), own_draft).alias("draft"))
+        .groupBy("chunk", "draft")
+        .count()
+        .select("draft", digest(chunk).alias("digest"), F.explode(rows))
+        .select("draft", "digest", F.monotonically_increasing_id().alias("row"))
+    )
+    chunks_per_digest = stored.where(F.col("draft").isNull()).groupBy("digest").count()
+    ambiguous = store(chunks_per_digest.where(F.col("count") > 1).select("digest"))
+    return stored.dropna(subset="draft").select("draft.*", "row"), ambiguous
+
 
+def _variants(uses: DataFrame, ambiguous: DataFrame, store: Store) -> DataFrame:
+    """Per document, the variant at each place whose digest is ``ambiguous``."""
     uses = store(lookup_join(store(uses), ambiguous, ["digest"], "left_semi"))
     variant = F.row_number().over(Window.partitionBy("digest").orderBy("chunk"))
     numbered = store(uses.select("digest", "chunk").distinct().withColumn("variant", variant))
