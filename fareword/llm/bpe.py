@@ -95,7 +95,7 @@ DECODE_LISTS = """
 """
 
 _LONG_WORD_BYTES = 128
-_ENCODE_BYTES, _DECODE_IDS = 1 << 22, 1 << 18
+_ENCODE_BYTES, _DECODE_IDS = 1 << 20, 1 << 17
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

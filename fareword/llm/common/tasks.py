@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import fareword
+from fareword.llm.kernels.ragged import offsets_of
 from fareword.sources.folder import Folder
 from fareword.sources.scratch import scratch_folder
 
@@ -27,8 +28,18 @@ _ARCHIVE = "fareword-tasks.zip"
 # Small enough that the arrays made from a slice stay in the processor's cache.
 _SLICE_BYTES = 1 << 19
 
+# Spark's default batches of long texts are so large that their copies crowd a small executor.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
-def ship_package(spark: SparkSession) -> None:
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send Fareword to the executors, and limit their batches if the session leaves that open."""
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make Fareword importable on the executors, unless it came to the session as an archive."""
     package = Path(fareword.__file__).parent
     if not package.is_dir() or any(f.endswith(_ARCHIVE) for f in spark.sparkContext.listFiles):
@@ -46,13 +57,14 @@ def map_partitions(
     table: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn each partition's batches into new ones, given as columns in the order of ``schema``."""
-    ship_package(table.sparkSession)
+    prepare_workers(table.sparkSession)
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if len(batch)):
             yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
+            pa.default_memory_pool().release_unused()
 
     return table.mapInArrow(run, spark_schema)
 
@@ -70,8 +82,8 @@ def in_slices(
     """Cut batches so that ``column`` holds at most ``size`` bytes or elements, plus one row."""
     for batch in batches:
         length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
-        filled = np.cumsum(length(batch[column]).to_numpy(), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(filled // size)) + 1
+        starts = offsets_of(length(batch[column]).to_numpy())[:-1]
+        cuts = np.flatnonzero(np.diff(starts // size)) + 1
         for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
             yield batch[start:stop]
 

@@ -27,7 +27,7 @@ _BLANK, _VISIBLE = 1, 2
 class Memo:
     """Remembers the tokens of strings, in about ``capacity`` bytes at most."""
 
-    def __init__(self, capacity: int = 48 << 20):
+    def __init__(self, capacity: int = 24 << 20):
         self._capacity = capacity
         self._strings, self._tokens = pa.array([], pa.string()), pa.array([], TOKEN_LISTS)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fareword.llm.common.documents import whole_text
 from fareword.llm.common.examples import draw_examples
-from fareword.llm.common.tasks import ship_package
+from fareword.llm.common.tasks import prepare_workers
 from fareword.llm.common.workspace import workspace
 from fareword.operators.partitioning import spread
 from fareword.operators.ranking import top_k
@@ -60,7 +60,7 @@ def fit(
     empty texts are ignored. With too few examples to tell the kinds apart, texts score about their
     share of good labels, and without any 0.5.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     marked = labels.select("doc_id", F.col("quality").cast("int").alias("label"))
     marked = marked.where(F.col("label").isin(_BAD, _GOOD)).distinct()
     examples = draw_examples(docs, marked.join(docs.select("doc_id"), "doc_id"), examples_per_label)
@@ -85,14 +85,14 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     same. Repeated rows and null ids are passed through. Other columns are ignored, and no rows give
     no rows.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = spread(docs.select("doc_id", "text"), "doc_id")
     return texts.select("doc_id", _probability(model).alias("score"))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The whole rows whose ``score`` is at least ``threshold``."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return spread(docs, "doc_id").where(_probability(model) >= threshold)
 
 
