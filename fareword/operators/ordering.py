@@ -4,7 +4,7 @@ A window without small partitions would pull all rows through a single task. The
 the order into slices, work on each slice by itself, and then mend the cuts.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -33,12 +33,20 @@ def range_slices(table: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return stage(table.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def number_rows(table: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add each row's place in ``order``, from 1 and without gaps, using one shuffle."""
+def number_rows(
+    table: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    store: Callable[[DataFrame], DataFrame] = stage,
+) -> DataFrame:
+    """Add each row's place in ``order``, from 1 and without gaps, using one shuffle.
+
+    With ``checkpoint`` to ``store`` the sorted slices, the result also stays in that order.
+    """
     # Sorting by the input partition last lets a huge run of equal rows span several slices.
     ordered = table.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source")
     place = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) + 1
-    sliced = stage(
+    sliced = store(
         ordered.withColumns({SLICE: F.spark_partition_id(), name: place}).drop("_source")
     )
     starts = _slice_starts(sliced, {name: F.lit(1)})[name]

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from fareword.operators.ordering import number_rows, running_totals
 from fareword.operators.sketches import distinct_sketch, frequent_items, with_merge_group
 from fareword.operators.words import StopList, count_words, tokenize
-from fareword.sources.versions import VersionedOutput
+from fareword.sources.outputs import Output
+from fareword.sources.scratch import checkpoint
 
 
 def dictionary(lines: DataFrame, stop_list: StopList) -> DataFrame:
-    """Every cleaned word with its sorted ``position``, its counts and its first place of use."""
+    """Every cleaned word in order, with its ``position``, its counts and its first place of use."""
     uses = (
         tokenize(lines, ["book_id", "line_no"])
         .groupBy("word", "book_id")
@@ -22,14 +23,13 @@ def dictionary(lines: DataFrame, stop_list: StopList) -> DataFrame:
         F.min("book_id").alias("first_book_id"),
         F.min_by("line_no", "book_id").alias("first_line_no"),
     )
-    numbered = number_rows(stop_list.clean(entries), ["word"], "position")
+    numbered = number_rows(stop_list.clean(entries), ["word"], "position", store=checkpoint)
     return numbered.select("word", "position", *entries.columns[1:])
 
 
 def export_dictionary(lines: DataFrame, stop_list: StopList, output_dir: str) -> DataFrame:
     """Publish the dictionary as Parquet files that, in name order, are sorted by word."""
-    entries = dictionary(lines, stop_list).orderBy("position")
-    return VersionedOutput(lines.sparkSession, output_dir).replace(entries)
+    return Output(lines.sparkSession, output_dir).replace(dictionary(lines, stop_list))
 
 
 def frequency_coverage(lines: DataFrame, stop_list: StopList) -> DataFrame:

@@ -13,12 +13,14 @@ from pyspark.sql.types import StructType
 from fareword.functions.clock import month_start
 from fareword.operators.schemas import columns_by_name, common_schema, conform, stack
 from fareword.plans.trips.features import ORIGIN, PICKUP
+from fareword.plans.trips.layouts import WIDEST_LAYOUT
 from fareword.plans.trips.periods import read_period
 from fareword.plans.trips.totals import added_totals, avg_distance, avg_fare, trip_totals
 from fareword.sources.concurrency import side_by_side
 from fareword.sources.files import read_parquet
 from fareword.sources.folder import Folder
-from fareword.sources.versions import Version, VersionedOutput
+from fareword.sources.outputs import VERSIONS, Output
+from fareword.sources.versions import Version
 
 _PERIOD_PREFIX = "period="
 _PERIOD_LABEL = re.compile(r"[\w.-]+")
@@ -51,10 +53,10 @@ def describe_file(trips: DataFrame) -> DataFrame:
 
 
 class TripHistory:
-    """One stored table of all months, divided by period, whose schema widens as files drift.
+    """One Parquet table of all months, in folders ``period=...`` that any reader understands.
 
-    A load writes only its own period. Earlier periods are widened as they are read, so a new
-    column never means rewriting the history.
+    A load writes only its own period, with all known trip columns in their widest types. A column
+    that no year has had so far is added after them, and earlier periods show it as null.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -63,7 +65,10 @@ class TripHistory:
     def load(self, period: str, path: str) -> None:
         """Store the file at ``path`` as ``period``, in place of what that period held."""
         trips = read_period(self._spark, period, path)
-        schema = common_schema([*map(_stored_schema, self._versions().values()), trips.schema])
+        for output in self._outputs().values():
+            output.settle()
+        stored = map(_stored_schema, self._versions().values())
+        schema = common_schema([StructType.fromDDL(WIDEST_LAYOUT), *stored, trips.schema])
         output = _period_output(self._spark, self._root, period)
         output.replace(conform(trips, schema), {"schema": schema.jsonValue()})
 
@@ -78,14 +83,14 @@ class TripHistory:
         schema = common_schema(trips.schema for trips in months.values())
         return stack({period: conform(trips, schema) for period, trips in months.items()}, "period")
 
+    def _outputs(self) -> dict[str, Output]:
+        names = (Folder(self._spark, self._root) / VERSIONS).names()
+        periods = (name.removeprefix(_PERIOD_PREFIX) for name in names)
+        return {period: _period_output(self._spark, self._root, period) for period in periods}
+
     def _versions(self) -> dict[str, Version]:
-        names = Folder(self._spark, self._root).names()
-        periods = (n.removeprefix(_PERIOD_PREFIX) for n in names if n.startswith(_PERIOD_PREFIX))
-        return {
-            period: version
-            for period in periods
-            if (version := _period_output(self._spark, self._root, period).current())
-        }
+        outputs = self._outputs().items()
+        return {period: version for period, output in outputs if (version := output.current())}
 
 
 def monthly_totals(history: DataFrame) -> DataFrame:
@@ -115,13 +120,14 @@ class DailySummary:
     _KEYS = ("pickup_date", ORIGIN)
 
     def __init__(self, spark: SparkSession, root: str):
-        self._spark, self._output = spark, VersionedOutput(spark, root)
+        self._spark, self._output = spark, Output(spark, root)
 
     def merge(self, delivery: str, trips: DataFrame, late: bool = False) -> bool:
         """Add the named delivery, unless it is in already. Returns whether it was added.
 
         The trips of a ``late`` delivery also count as ``late_trips``.
         """
+        self._output.settle()
         stored = self._output.current()
         merged = stored.notes["deliveries"] if stored else []
         if delivery in merged:
@@ -153,10 +159,10 @@ def split_held_back(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     return trips.where(~held_back), trips.where(held_back)
 
 
-def _period_output(spark: SparkSession, root: str, period: str) -> VersionedOutput:
+def _period_output(spark: SparkSession, root: str, period: str) -> Output:
     if not _PERIOD_LABEL.fullmatch(period):
         raise ValueError(f"period {period!r} can't be used as a folder name")
-    return VersionedOutput(spark, f"{root}/{_PERIOD_PREFIX}{period}")
+    return Output(spark, root, f"{_PERIOD_PREFIX}{period}")
 
 
 def _stored_schema(version: Version) -> StructType:

@@ -16,7 +16,7 @@ from fareword.operators.schemas import require_columns
 from fareword.operators.summaries import count_by
 from fareword.plans.trips.features import DROPOFF, MINUTES, ORIGIN, PICKUP, ROUTE, with_duration
 from fareword.sources.files import read_parquet
-from fareword.sources.versions import VersionedOutput
+from fareword.sources.outputs import Output
 
 # The largest values that a real taxi ride is taken to have.
 MAX_MILES = 100
@@ -84,7 +84,7 @@ def quarantine(trips: DataFrame, output_dir: str, rules: Sequence[Rule] = RULES)
         .select(*trips.columns, reasons(rules).alias("reasons"))
         .withColumn("destination", destination)
     )
-    output = VersionedOutput(trips.sparkSession, output_dir)
+    output = Output(trips.sparkSession, output_dir)
     with output.publishing({"schema": routed.schema.jsonValue()}) as path:
         routed.write.partitionBy("destination").parquet(path)
     return read_quarantine(trips.sparkSession, output_dir)
@@ -92,7 +92,7 @@ def quarantine(trips: DataFrame, output_dir: str, rules: Sequence[Rule] = RULES)
 
 def read_quarantine(spark: SparkSession, output_dir: str) -> Quarantine:
     """What ``quarantine`` last stored in ``output_dir``."""
-    version = VersionedOutput(spark, output_dir).require_current()
+    version = Output(spark, output_dir).require_current()
     stored = read_parquet(spark, version.path, StructType.fromJson(version.notes["schema"]))
     return Quarantine(
         clean=stored.where(F.col("destination") == "clean").drop("destination", "reasons"),

@@ -1,5 +1,8 @@
 """A folder on any file system that Spark can reach: local disk, HDFS or an object store."""
 
+import uuid
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +29,17 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
+    def move(self, names: Iterable[str], target: "Folder") -> None:
+        """Move those of the named entries that are here into ``target``, replacing nothing."""
+        for name in sorted(set(names).intersection(self.names())):
+            source, goal = (folder._location.suffix(f"/{name}") for folder in (self, target))
+            if self._files.exists(goal) or not self._files.rename(source, goal):
+                raise OSError(f"could not move {self.path}/{name} to {target.path}")
+
     def read_note(self, name: str) -> str | None:
         """The text of a small file, or ``None`` if it is absent."""
         note = self._location.suffix(f"/{name}")
@@ -43,7 +57,7 @@ class Folder:
 
     def write_file(self, name: str, content: bytes) -> None:
         """Add a small file, which appears whole or not at all."""
-        draft = self._location.suffix(f"/{name}.draft")
+        draft = self._location.suffix(f"/{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(bytearray(content))

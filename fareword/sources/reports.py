@@ -6,23 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareword.sources.concurrency import side_by_side
 from fareword.sources.files import read_parquet
-from fareword.sources.versions import VersionedOutput
+from fareword.sources.outputs import Output
 
 Report = Mapping[str, DataFrame]
 
 
 def publish_report(spark: SparkSession, report: Report, output_dir: str) -> Report:
-    """Store every table of ``report`` in one new version of ``output_dir``; return the copies."""
-    with VersionedOutput(spark, output_dir).publishing({"tables": list(report)}) as path:
-
-        def store(name: str) -> DataFrame:
-            report[name].write.parquet(f"{path}/{name}")
-            return read_parquet(spark, f"{path}/{name}", report[name].schema)
-
-        return side_by_side(spark, store, report)
+    """Store each table of ``report`` under its name in ``output_dir``; return the copies."""
+    with Output(spark, output_dir).publishing({"tables": list(report)}) as path:
+        side_by_side(spark, lambda name: report[name].write.parquet(f"{path}/{name}"), report)
+    return {
+        name: read_parquet(spark, f"{output_dir}/{name}", table.schema)
+        for name, table in report.items()
+    }
 
 
 def read_report(spark: SparkSession, output_dir: str) -> Report:
     """The tables last published in ``output_dir``."""
-    version = VersionedOutput(spark, output_dir).require_current()
+    version = Output(spark, output_dir).require_current()
     return {name: read_parquet(spark, f"{version.path}/{name}") for name in version.notes["tables"]}

@@ -1,8 +1,9 @@
-"""Outputs that a rerun replaces in one step.
+"""Numbered versions of a result, each of which becomes current in one step.
 
 Spark's overwrite mode first empties the target, so a job that stops halfway loses the old result
 too, and a job can't read the table it replaces. Here each result goes into a numbered subfolder
-(``v000001``, ``v000002``, ...) and becomes current once a marker file is added to it.
+(``v000001``, ``v000002``, ...) and becomes current once a marker file is added to it. A folder
+that other programs read should be an ``outputs.Output``, which shows only the current version.
 """
 
 import json
@@ -42,13 +43,16 @@ class VersionedOutput:
         self._root = Folder(spark, root)
         self._published: list[OwnFolder] = []
 
-    def current(self) -> Version | None:
-        """The newest complete version, if there is one."""
+    def complete(self) -> Iterator[Version]:
+        """The complete versions, newest first."""
         for name in self._version_names():
             folder = self._root / name
             if (notes := folder.read_note(_MARKER)) is not None:
-                return Version(_data_path(folder), json.loads(notes))
-        return None
+                yield Version(_data_path(folder), json.loads(notes))
+
+    def current(self) -> Version | None:
+        """The newest complete version, if there is one."""
+        return next(self.complete(), None)
 
     def require_current(self) -> Version:
         """The newest complete version; fails if nothing was published yet."""

@@ -3,6 +3,7 @@
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ from fareword.sources.files import (
     write_csv_lines,
     write_lines,
 )
+from fareword.sources.folder import Folder
+from fareword.sources.outputs import Output
 from fareword.sources.reports import publish_report, read_report
 from fareword.sources.scratch import scratch_folder, shared_folder
 from fareword.sources.versions import VersionedOutput
@@ -79,6 +82,44 @@ def test_a_writer_removes_only_its_own_old_versions(spark, tmp_path):
     assert left == ["notes.txt", "v000001", "v000004", "v000005", "v000006"]
 
 
+def test_every_reader_sees_one_copy_and_earlier_runs_keep_their_files(spark, tmp_path):
+    for run in range(5):
+        Output(spark, tmp_path).replace(spark.range(run, run + 1, numPartitions=1))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        Output(spark, tmp_path).replace(failing(spark))
+    assert rows(pq.read_table(tmp_path)) == [(4,)]
+    assert rows(spark.read.parquet(str(tmp_path), recursiveFileLookup=True)) == [(4,)]
+    earlier = [rows(pq.read_table(path)) for path in Output(spark, tmp_path).superseded()]
+    assert earlier == [[(3,)], [(2,)], [(1,)], [(0,)]]
+
+
+@pytest.mark.parametrize("moves", [0, 2, 3, 5])
+def test_an_exchange_that_was_cut_short_is_finished_later(spark, tmp_path, monkeypatch, moves):
+    Output(spark, tmp_path).replace(spark.range(2, numPartitions=2))
+    move, allowed = Folder.move, iter(range(moves))
+
+    def move_until_stopped(folder, names, target):
+        for name in names:
+            if next(allowed, None) is None:
+                raise InterruptedError("stopped on purpose")
+            move(folder, [name], target)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Folder, "move", move_until_stopped)
+        Output(spark, tmp_path).replace(spark.range(10, 12, numPartitions=2))
+    with pytest.raises(OSError, match="run again"):
+        Output(spark, tmp_path).read()
+    Output(spark, tmp_path).replace(spark.range(10, 12))
+    assert sorted(rows(spark.read.parquet(str(tmp_path)))) == [(10,), (11,)]
+
+
+def test_another_writers_table_is_refused_as_an_output(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/theirs")
+    with pytest.raises(FileExistsError, match="another writer"):
+        Output(spark, tmp_path / "theirs").replace(spark.range(5, 6))
+    assert rows(spark.read.parquet(f"{tmp_path}/theirs")) == [(0,)]
+
+
 def test_the_tables_of_a_report_are_replaced_together(spark, tmp_path):
     publish_report(spark, {"a": spark.range(1), "b": spark.range(1)}, tmp_path)
     with pytest.raises(Exception, match="stopped on purpose"):
