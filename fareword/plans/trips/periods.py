@@ -1,6 +1,7 @@
 """Describing monthly files and comparing them. Each is read by itself, as their schemas differ."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,7 +12,9 @@ from fareword.operators.schemas import columns_by_name, stack
 from fareword.operators.sketches import approximate_quantiles
 from fareword.operators.summaries import profile_columns
 from fareword.plans.trips.features import MINUTES, with_duration
+from fareword.sources.concurrency import side_by_side
 from fareword.sources.files import read_parquet
+from fareword.sources.scratch import checkpoint
 
 MEASURES = (
     "passenger_count",
@@ -48,18 +51,23 @@ class UnreadablePeriod(OSError):
 
 def read_period(spark: SparkSession, period: str, path: str) -> DataFrame:
     """Open one period's trips with their own schema, or say which period failed and why."""
-    try:
+    with _reading(period, path):
         return read_parquet(spark, path)
-    except (PySparkException, Py4JJavaError) as error:
-        raise UnreadablePeriod(period, path, _reason(error)) from error
 
 
 def per_period(
     spark: SparkSession, paths: Mapping[str, str], job: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Run ``job`` on the file of each period and stack the results, led by ``period``."""
-    results = {period: job(read_period(spark, period, path)) for period, path in paths.items()}
-    return stack(results, "period")
+    """Summarise the file of each period with ``job`` and stack the results, led by ``period``.
+
+    Each summary is computed here, so damage deep inside a file is reported with its period too.
+    """
+
+    def summarise(period: str) -> DataFrame:
+        with _reading(period, paths[period]):
+            return checkpoint(job(read_parquet(spark, paths[period])))
+
+    return stack(side_by_side(spark, summarise, paths), "period")
 
 
 def compare_periods(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -113,6 +121,14 @@ def estimate_quantiles(trips: DataFrame) -> DataFrame:
     return approximate_quantiles(with_duration(trips), measures, (1, 25, 50, 75, 99), 0.001)
 
 
+@contextmanager
+def _reading(period: str, path: str) -> Iterator[None]:
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        raise UnreadablePeriod(period, path, _reason(error)) from error
+
+
 def _reason(error: Exception) -> str:
     """The first line of the innermost cause, without Spark's stack traces."""
     message = str(error)

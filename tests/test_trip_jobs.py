@@ -1,18 +1,27 @@
 """What the trip jobs store, refuse and leave behind, beyond the table that they return."""
 
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fareword.catalog import duckdb_sql
+from fareword.cli import main
 from fareword.operators.schemas import SchemaError
-from fareword.plans.trips import queries, records, views
+from fareword.plans.trips import queries, records, routes, traffic, views
 from fareword.plans.trips.boroughs import report_boroughs
 from fareword.plans.trips.exploration import explore_month
+from fareword.plans.trips.layouts import WIDEST_LAYOUT
 from fareword.plans.trips.loading import DailySummary, TripHistory, land_months, monthly_totals
-from fareword.plans.trips.periods import UnreadablePeriod, compare_periods
+from fareword.plans.trips.periods import (
+    UnreadablePeriod,
+    charge_breakdown,
+    compare_periods,
+    headline_figures,
+)
 from fareword.plans.trips.quality import quarantine, read_quarantine
 from fareword.sources.files import write_csv
 from fareword.sources.reports import read_report
@@ -24,6 +33,7 @@ def test_landing_again_replaces_the_copy(spark, odd_dir, tmp_path):
     paths = {"2019": table_path(odd_dir, "trips_2019")}
     first = rows(land_months(spark, paths, tmp_path / "absent" / "landing"))
     assert rows(land_months(spark, paths, tmp_path / "absent" / "landing")) == first
+    assert spark.read.parquet(f"{tmp_path}/absent/landing").count() == first[0][-1]
 
 
 def test_a_period_label_cannot_leave_its_folder(spark, odd_dir, tmp_path):
@@ -41,15 +51,25 @@ def test_history_widens_its_schema_and_replaces_one_period(spark, odd_dir, tmp_p
 
     stored, later = history.read(), read_table(spark, odd_dir, "trips_2025")
     assert sorted(tmp_path.glob("history/period=2025/**/*")) == untouched
-    assert stored.columns == ["period", *later.columns]
-    assert_same_rows(stored.where("period = '2025'").drop("period"), later)
+    assert stored.columns == ["period", *StructType.fromDDL(WIDEST_LAYOUT).names]
+    assert_same_rows(stored.where("period = '2025'").select(later.columns), later)
     corrected = monthly_totals(stored).where("period = '2019'")
     assert rows(corrected) == [("2019", date(2019, 1, 1), 1, 2.5, None, None)]
 
 
+@pytest.mark.parametrize("loads", [("2019", "2025", "2019"), ("2025", "2019", "2025")])
+def test_any_reader_sees_the_history_once_and_with_one_schema(spark, tiny_dir, tmp_path, loads):
+    for period in loads:
+        TripHistory(spark, tmp_path).load(period, table_path(tiny_dir, f"trips_{period}"))
+    stored = spark.read.parquet(str(tmp_path), mergeSchema=True)
+    assert stored.drop("period").schema == StructType.fromDDL(WIDEST_LAYOUT)
+    totals = monthly_totals(stored.withColumn("period", F.col("period").cast("string")))
+    assert_same_rows(totals, ask_duckdb(tiny_dir, duckdb_sql(queries.trip_history_load)))
+
+
 def test_a_load_that_stopped_halfway_can_be_run_again(spark, tmp_path):
     pq.write_table(trip_table([trip(), trip()]), tmp_path / "month.parquet")
-    unfinished = tmp_path / "history" / "period=2019" / "v000001" / "data"
+    unfinished = tmp_path / "history/_versions/period=2019/v000001/data/period=2019"
     unfinished.mkdir(parents=True)
     pq.write_table(trip_table([trip()]), unfinished / "part-0.parquet")
     history = TripHistory(spark, tmp_path / "history")
@@ -86,6 +106,7 @@ def test_quarantine_keeps_every_row_and_column(spark, odd_dir, tmp_path):
     on_the_limits = trip(minutes=180, trip_distance=100, total_amount=500, passenger_count=6)
     quarantine(spark.createDataFrame(trip_table([on_the_limits])), tmp_path)
     assert rows(read_quarantine(spark, tmp_path).account) == [("", "clean", 1)]
+    assert rows(spark.read.parquet(str(tmp_path)).select("destination")) == [("clean",)]
 
 
 def test_quarantine_refuses_a_file_without_the_checked_columns(spark, odd_dir, tmp_path):
@@ -96,16 +117,58 @@ def test_quarantine_refuses_a_file_without_the_checked_columns(spark, odd_dir, t
 
 
 @pytest.mark.parametrize(
-    ("name", "reason"), [("absent", "does not exist"), ("junk", "not a Parquet")]
+    ("name", "reason"),
+    [
+        ("absent", "does not exist"),
+        ("junk", "not a Parquet"),
+        ("truncated", "not a Parquet"),
+        ("damaged", "required field"),
+        ("foreign", "trip_distance"),
+    ],
 )
-def test_an_unreadable_period_is_named_with_the_reason(spark, odd_dir, tmp_path, name, reason):
-    # Deliberately not Parquet; made up for the test.
+def test_an_unreadable_period_is_named_with_the_reason(
+    spark, odd_dir, tmp_path, capsys, name, reason
+):
+    # Deliberately broken files, made up for the test.
+    good = Path(table_path(odd_dir, "trips_2025")).read_bytes()
+    pages = len(good) - 12 - int.from_bytes(good[-8:-4], "little")
     (tmp_path / "junk").write_text("a download that went wrong")
+    (tmp_path / "truncated").mkdir()
+    (tmp_path / "truncated" / "a.parquet").write_bytes(good)
+    (tmp_path / "truncated" / "b.parquet").write_bytes(good[:-100])
+    (tmp_path / "damaged").write_bytes(good[:4] + bytes(pages) + good[4 + pages :])
+    pq.write_table(trip_table([trip()]).select(["VendorID"]), tmp_path / "foreign")
+
     paths = {"2019": table_path(odd_dir, "trips_2019"), "2025": tmp_path / name}
     with pytest.raises(UnreadablePeriod) as raised:
         compare_periods(spark, paths)
     assert raised.value.period == "2025"
-    assert reason in raised.value.reason
+    assert reason.lower() in raised.value.reason.lower()
+    assert main(["compare", *(f"{period}={path}" for period, path in paths.items())]) == 1
+    assert "cannot read period 2025" in capsys.readouterr().err
+
+
+def test_charges_add_up_to_the_mean_total(spark):
+    bills = [trip(), trip(fare_amount=20, tip_amount=None, total_amount=23.5)]
+    trips = spark.createDataFrame(trip_table([*bills, trip(fare_amount=99, total_amount=None)]))
+    parts = rows(charge_breakdown(trips))
+    expected = [("fare_amount", 2, 15), ("extra", 2, 0.5), ("tip_amount", 1, 1)]
+    assert_same_rows(parts, [*expected, ("airport_fee", 0, 0), ("unitemised", 1, 1.5)])
+    assert sum(part for *_, part in parts) == headline_figures(trips).first().avg_fare == 18
+
+
+def test_speed_is_all_miles_over_all_time_of_plausible_trips(spark):
+    mondays = [trip(minutes=10, trip_distance=5), trip("2019-01-14 08:59", 50, trip_distance=7)]
+    implausible = [trip(minutes=0), trip(trip_distance=101), trip(minutes=181)]
+    trips = spark.createDataFrame(trip_table([*mondays, *implausible, trip("2019-01-06", 6)]))
+    assert_same_rows(traffic.speed_by_hour(trips), [(2, 8, 2, 12), (1, 0, 1, 20)])
+
+
+def test_each_end_of_a_trip_counts_in_its_own_zone_and_hour(spark):
+    back = trip(PULocationID=2, DOLocationID=1)
+    flow = [trip(), trip("2019-01-08 08:55"), back, trip(DOLocationID=None), trip(None)]
+    expected = [(1, 8, 3, 1, -2), (2, 8, 1, 1, 0), (2, 9, 0, 1, 1)]
+    assert_same_rows(routes.net_flow(spark.createDataFrame(trip_table(flow))), expected)
 
 
 def assert_report_holds(spark, output_dir, data_dir, twins: dict) -> None:
