@@ -28,11 +28,12 @@ _CONTEXT = {
     "tip": ["fare"],
 }
 
-# Each bin is about 28% wider than the one before, and the outermost begin beyond 100,000.
+# Each bin is about 28% wider than the one before, so even the largest float stays below bin 3,000.
 _BINS_PER_E_FOLD = 4
-_OUTERMOST_BIN = 48
-_MISSING_BIN = _OUTERMOST_BIN + 1
-_BIN_COUNT = 2 * _OUTERMOST_BIN + 2
+_MISSING_BIN = 10_000
+
+# A bin that no other trip has counts as if this part of a trip had it.
+_UNSEEN_TRIPS = 0.01
 
 
 def score_trips(trips: DataFrame) -> DataFrame:
@@ -52,8 +53,8 @@ def score_trips(trips: DataFrame) -> DataFrame:
 
 def _bin(value: Column) -> Column:
     """Zero is bin 0; positive and negative values get bins of their own sign on a log scale."""
-    size = F.least(F.ceil(F.log1p(F.abs(value)) * _BINS_PER_E_FOLD), F.lit(_OUTERMOST_BIN))
-    return F.coalesce((F.signum(value) * size).cast("int"), F.lit(_MISSING_BIN))
+    size = F.ceil(F.log1p(F.abs(value)) * _BINS_PER_E_FOLD)
+    return F.coalesce(F.when(value < 0, -size).otherwise(size), F.lit(_MISSING_BIN))
 
 
 def _score_cells(cells: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def _score_cells(cells: DataFrame) -> DataFrame:
         return F.sum("trips").over(Window.partitionBy(*(f"{name}_bin" for name in measures))) - 1
 
     surprises = {
-        name: F.log2((other_trips(context) + 1) / (other_trips([*context, name]) + 1 / _BIN_COUNT))
+        name: F.log2((other_trips(context) + 1) / (other_trips([*context, name]) + _UNSEEN_TRIPS))
         for name, context in _CONTEXT.items()
     }
     ranked = (F.struct(F.col(name).alias("bits"), F.lit(name).alias("name")) for name in surprises)

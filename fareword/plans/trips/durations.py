@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fareword.functions.clock import midnight, traffic_slot
 from fareword.operators.joins import lookup_join
 from fareword.plans.trips.features import MINUTES, PICKUP, ROUTE
-from fareword.plans.trips.quality import MAX_MINUTES, plausible_trips
+from fareword.plans.trips.quality import plausible_trips
 from fareword.sources.scratch import checkpoint
 
 _FACTORS = ("slot", *ROUTE)
@@ -66,9 +66,7 @@ class DurationModel:
         scored = trips.withColumns({"slot": traffic_slot(PICKUP), "log_minutes": line})
         for effects in self.effects.values():
             scored = _add_effect(scored, effects, "log_minutes", F.lit(1))
-        minutes = F.exp("log_minutes")
-        capped = F.when(minutes > MAX_MINUTES, MAX_MINUTES).otherwise(minutes)
-        return scored.select(*trips.columns, capped.alias("predicted_minutes"))
+        return scored.select(*trips.columns, F.exp("log_minutes").alias("predicted_minutes"))
 
 
 def backtest(trips: DataFrame, last_training_day: date) -> DataFrame:
