@@ -5,13 +5,14 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from fareword.catalog import named_queries
 from fareword.operators.words import StopList
 from fareword.plans.books import counts
 from fareword.plans.trips import boroughs, exploration, loading, periods, quality, views
+from fareword.plans.trips.layouts import LAYOUT_2025
 from fareword.plans.trips.zones import read_zone_csv
 from fareword.session import build_session
 from fareword.sources.files import read_lines, read_parquet
@@ -44,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             result.write.parquet(args.save)
         else:
             result.show(args.rows, truncate=False)
-    except (AnalysisException, OSError, ValueError) as error:
+    except (AnalysisException, StreamingQueryException, OSError, ValueError) as error:
         print(f"fareword {args.command}: {error}", file=sys.stderr)
         return 1
     return 0
@@ -117,7 +118,7 @@ def _stages(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Bring a stored table up to date with the Parquet files that have arrived in a folder."""
-    schema = _OTHER_STREAM_SCHEMAS.get(args.job) or read_parquet(spark, args.inbox).schema
+    schema = args.schema or _OTHER_STREAM_SCHEMAS.get(args.job) or _trip_layout(spark, args.inbox)
     feed = read_feed(spark, args.inbox, schema, args.files_per_batch)
     if args.job == "borough-routes":
         if not args.zones:
@@ -135,6 +136,13 @@ def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     return sink.read()
 
 
+def _trip_layout(spark: SparkSession, inbox: str) -> str:
+    """The layout of the files that have arrived, or the latest one while there are none."""
+    if read_parquet(spark, inbox, LAYOUT_2025).inputFiles():
+        return read_parquet(spark, inbox).schema.toDDL()
+    return LAYOUT_2025
+
+
 def _stop_list(spark: SparkSession, args: Arguments) -> StopList:
     if args.stop_words:
         return StopList(read_lines(spark, args.stop_words).toDF("word"))
@@ -193,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=[*_TRIP_STREAMS, "borough-routes", *_OTHER_STREAM_SCHEMAS])
     stream.add_argument("inbox")
     stream.add_argument("output_dir")
+    stream.add_argument("--schema", help="the files' columns, as in 'name string, age bigint'")
     stream.add_argument("--files-per-batch", type=int, help="most files in one batch")
     stream.add_argument("--every", help="keep running, with a batch every '5 minutes' for example")
 

@@ -28,3 +28,6 @@ GROUP_ROWS = Limit("spark.fareword.groupRows", 1 << 20)
 
 # Longest stop list that travels inside the query plan; a longer one is joined as a table.
 INLINE_WORDS = Limit("spark.fareword.inlineWords", 5_000)
+
+# Most bytes of files in one batch of a stream, which is also the most that a failure repeats.
+BATCH_BYTES = Limit("spark.fareword.batchBytes", 64 << 30)

@@ -1,33 +1,69 @@
-"""Dropping repeated rows from a stream, even if one row is repeated endlessly."""
+"""Storing each row of a stream once, however often and however late it is repeated."""
 
-from collections.abc import Iterator
+from functools import reduce
+from operator import and_
+from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from fareword.operators.joins import prefilter
+from fareword.operators.schemas import SchemaError, columns_by_name
+from fareword.sources.files import read_parquet
+from fareword.sources.folder import Folder
+from fareword.streaming.sinks import Sink
 
-def distinct_rows(stream: DataFrame) -> DataFrame:
-    """The first copy of each row of a stream with flat columns. Nulls equal each other."""
-    # State compares bytes, in which -0.0 differs from 0.0. Adding 0 turns one into the other.
-    numbers = {
-        name: (F.col(name) + 0).cast(kind)
-        for name, kind in stream.dtypes
-        if kind in ("float", "double")
-    }
-    return thin_copies(stream.withColumns(numbers)).dropDuplicates()
+_SECTION = "section"
 
 
-def thin_copies(rows: DataFrame) -> DataFrame:
-    """Keep one copy of a row per batch of some thousand neighbouring rows, without a shuffle.
+class DistinctSink(Sink):
+    """Appends the rows of a Parquet feed that the table doesn't hold yet. Nulls equal each other.
 
-    On a stream, ``dropDuplicates`` shuffles first, and so sends every copy of a row to one task.
+    The table is its own memory, so the stream has no state, and a repeated batch adds only what its
+    first attempt left out. It is divided by ``section``, a whole number computed from the row that
+    should follow the order of arrival, such as its day. A batch reads only the sections it touches.
     """
 
-    # Nested, so that it is shipped by value and executors needn't have this package installed.
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from copies.aggregate([]).to_batches()
+    def __init__(self, stream: DataFrame, folder: str, section: Column):
+        super().__init__(stream, folder)
+        self._section = F.coalesce(section.cast("long").cast("string"), F.lit("none"))
 
-    return rows.mapInArrow(thin, rows.schema)
+    def read(self) -> DataFrame:
+        if not Folder(self._spark, self._table_dir).names():
+            return self._spark.createDataFrame([], self._stream.schema)
+        return read_parquet(self._spark, self._table_dir, self._stream.schema).drop(_SECTION)
+
+    def _writer(self) -> DataStreamWriter:
+        with_source = self._stream.withColumn("_file", F.input_file_name())
+        return with_source.writeStream.foreachBatch(self._append_new)
+
+    def _append_new(self, batch: DataFrame, batch_id: int) -> None:
+        spark, table = batch.sparkSession, Folder(self._spark, self._table_dir)
+        files, sections = batch.agg(F.collect_set("_file"), F.collect_set(self._section)).first()
+        rows = batch.drop("_file")
+        _refuse_undeclared_columns(rows, [unquote(file) for file in files if file])
+
+        touched = {f"{_SECTION}={section}" for section in sections}.intersection(table.names())
+        paths = [f"{table.path}/{name}" for name in sorted(touched)]
+        fresh = new_rows(rows, spark.read.schema(rows.schema).parquet(*paths) if paths else None)
+        sectioned = fresh.withColumn(_SECTION, self._section).hint("rebalance", _SECTION)
+        sectioned.write.mode("append").partitionBy(_SECTION).parquet(table.path)
+
+
+def new_rows(rows: DataFrame, known: DataFrame | None) -> DataFrame:
+    """One copy of each row that ``known`` lacks. Every task drops its own repeats first."""
+    if known is None:
+        return rows.distinct()
+    twins = {name: f"_known_{place}" for place, name in enumerate(rows.columns)}
+    same = reduce(and_, (F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()))
+    suspects = prefilter(known, rows, rows.columns).withColumnsRenamed(twins)
+    return rows.distinct().join(suspects, same, "left_anti")
+
+
+def _refuse_undeclared_columns(rows: DataFrame, files: list[str]) -> None:
+    """Rows that differ only in a column which isn't read would pass for copies."""
+    if files:
+        delivered = rows.sparkSession.read.parquet(*files, mergeSchema=True)
+        if further := columns_by_name(delivered).keys() - columns_by_name(rows).keys():
+            raise SchemaError(f"undeclared columns: {', '.join(sorted(further))}")

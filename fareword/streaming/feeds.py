@@ -5,30 +5,45 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fareword.limits import BATCH_BYTES
 from fareword.sources.files import read_parquet
+from fareword.sources.folder import Folder
 from fareword.sources.scratch import scratch_folder
 
 
 def read_feed(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
-    """The rows of the files in ``folder``, and of those that arrive later, as a stream."""
+    """The rows of the files in ``folder``, and of those that arrive later, as a stream.
+
+    A batch is limited by files if asked, and else by bytes; ``BATCH_BYTES`` unless given.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch or BATCH_BYTES.of(spark))
     return reader.parquet(str(folder))
 
 
 def backfill_feed(
     spark: SparkSession, path: str, schema: StructType | str | None = None, batches: int = 3
 ) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to run a job over past data.
+    """A stored table as a stream, to run a job over past data.
 
-    A folder with enough files is read in place. Fewer are first split up in scratch space.
+    A small table takes about ``batches`` batches, and a large one as many as ``BATCH_BYTES`` calls
+    for. A folder with enough files is read in place. Fewer are first split up in scratch space.
     """
     table = read_parquet(spark, path, schema)
     if len(table.inputFiles()) < batches:
         path = f"{scratch_folder(spark, 'feed')}/files"
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
         table = read_parquet(spark, path, table.schema)
-    return read_feed(spark, path, table.schema, max(round(len(table.inputFiles()) / batches), 1))
+    # Batches hold whole files, so each may pass its share by half a file.
+    share = Folder(spark, path).size() * (1 / batches + 0.5 / max(len(table.inputFiles()), 1))
+    limit = min(math.ceil(share), BATCH_BYTES.of(spark))
+    return read_feed(spark, path, table.schema, bytes_per_batch=limit)

@@ -17,7 +17,7 @@ from fareword.plans.trips.features import ORIGIN, PICKUP, with_duration
 from fareword.plans.trips.quality import OUTLIER_RULES
 from fareword.plans.trips.totals import avg_distance, avg_fare, trip_totals
 from fareword.plans.trips.zones import with_zones
-from fareword.streaming.distinct import distinct_rows
+from fareword.streaming.distinct import DistinctSink
 from fareword.streaming.sinks import AppendSink, Sink, UpsertSink
 
 
@@ -53,7 +53,7 @@ def outlier_alerts(trips: DataFrame, output_dir: str) -> Sink:
 
 def distinct_trips(trips: DataFrame, output_dir: str) -> Sink:
     """Store each trip record once, however much later a vendor sends it again."""
-    return AppendSink(distinct_rows(trips), output_dir)
+    return DistinctSink(trips, output_dir, section=F.unix_date(F.to_date(PICKUP)))
 
 
 def word_counts(files: DataFrame, stop_list: StopList, output_dir: str) -> Sink:

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from fareword.operators.summaries import count_by
 from fareword.operators.words import StopList
 from fareword.plans.trips.features import PICKUP
+from fareword.plans.trips.layouts import LAYOUT_2025
 from fareword.sources.scratch import scratch_folder
 from fareword.sources.tables import SCHEMAS, read_table, table_path
 from fareword.streaming import jobs
 from fareword.streaming.feeds import backfill_feed
 
-# The trip columns that each feed declares. Finding distinct trips takes all that the file has.
+# The trip columns that each feed declares. Finding distinct trips takes the whole layout.
 _PICKUP_COLUMNS = "tpep_pickup_datetime timestamp_ntz, PULocationID bigint, total_amount double"
 _ROUTE_COLUMNS = (
     "PULocationID bigint, DOLocationID bigint, trip_distance double, total_amount double"
@@ -50,7 +51,7 @@ def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each arriving trip of 2025 once, and count the stored trips per date and vendor."""
-    trips = _feed(spark, data_dir, "trips_2025")
+    trips = _feed(spark, data_dir, "trips_2025", LAYOUT_2025)
     stored = jobs.distinct_trips(trips, scratch_folder(spark, "distinct")).catch_up()
     return count_by(stored, [F.to_date(PICKUP).alias("pickup_date"), "VendorID"], "trips")
 

@@ -1,5 +1,6 @@
 """Helpers for comparing results and for changing session settings."""
 
+import json
 import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
@@ -46,6 +47,29 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def logged_events(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """Write Spark's event log for the length of a block; afterwards the list holds its events."""
+    jvm, context = spark._jvm, spark._jsc.sc()
+    options = context.getConf().set("spark.eventLog.compress", "false")
+    options.set("spark.eventLog.rolling.enabled", "false")
+    place = jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", *place, options, context.hadoopConfiguration()
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    events = []
+    try:
+        yield events
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events += map(json.loads, (folder / "events").read_text().splitlines())
+
+
 def ask_duckdb(data_dir: str, sql: str) -> pa.Table:
     """Answer SQL over the tables of a data folder."""
     with duckdb.connect() as database:

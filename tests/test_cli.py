@@ -47,6 +47,13 @@ def test_commands_print_their_table(run, command, printed):
     assert printed in output
 
 
+def test_a_stream_can_start_on_an_empty_inbox(run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    assert "|Airport_fee|" in run("stream", "distinct-trips", "@inbox", "@out")[1]
+    declared = ["--schema", "tpep_pickup_datetime timestamp_ntz, cab string"]
+    assert "|cab|" in run("stream", "distinct-trips", "@inbox", "@other", *declared)[1]
+
+
 def test_sql_sees_both_views(run):
     question = "SELECT Zone, count(*) FROM trips JOIN zones ON LocationID = PULocationID GROUP BY 1"
     assert "|Quay|2|" in run("sql", question, "@trips", "--zones", "@zones.csv")[1]

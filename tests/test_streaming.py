@@ -4,16 +4,19 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from fareword.catalog import duckdb_sql
+from fareword.limits import BATCH_BYTES
 from fareword.operators.words import StopList
+from fareword.plans.trips.layouts import LAYOUT_2025
 from fareword.sources.tables import read_table, table_path
 from fareword.sources.versions import VersionedOutput
 from fareword.streaming import jobs, queries
-from fareword.streaming.distinct import thin_copies
+from fareword.streaming.distinct import new_rows
 from fareword.streaming.feeds import backfill_feed, read_feed
 from fareword.streaming.sinks import AppendSink, UpsertSink
-from tests.support import ask_duckdb, assert_same_rows, rows
+from tests.support import ask_duckdb, assert_same_rows, logged_events, rows, settings
 
 # Per job: the table that feeds it, and SQL for what it should have stored in the end.
 JOBS = {
@@ -66,11 +69,31 @@ def test_a_restart_repeats_the_last_batch_without_harm(spark, odd_dir, tmp_path,
     assert len(committed_batches(output)) == 3
 
 
-def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark):
+def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark, tmp_path):
     flood = spark.range(60_000, numPartitions=2).selectExpr("if(id < 3, id, NULL) AS n", "'x' AS t")
-    thinned = rows(thin_copies(flood))
-    assert set(thinned) == {(0, "x"), (1, "x"), (2, "x"), (None, "x")}
-    assert len(thinned) < 20
+    with logged_events(spark, tmp_path) as events:
+        thinned = rows(new_rows(flood, flood.where("n = 1")))
+    assert_same_rows(thinned, [(0, "x"), (2, "x"), (None, "x")])
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    assert 0 < sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 20
+
+
+def test_distinct_trips_keep_no_state_and_refuse_undeclared_columns(spark, odd_dir, tmp_path):
+    table, inbox = pq.read_table(table_path(odd_dir, "trips_2025")), tmp_path / "in box"
+    inbox.mkdir()
+
+    def run():
+        return jobs.distinct_trips(read_feed(spark, inbox, LAYOUT_2025), tmp_path).catch_up()
+
+    assert rows(run()) == []
+    pq.write_table(table, inbox / "first.parquet")
+    stored = rows(run())
+    pq.write_table(table, inbox / "again.parquet")
+    assert_same_rows(run(), stored)
+    assert not (tmp_path / "checkpoint" / "state").exists()
+    pq.write_table(table.append_column("surge", table["extra"]), inbox / "wider.parquet")
+    with pytest.raises(StreamingQueryException, match="undeclared columns: surge"):
+        run()
 
 
 def test_compaction_leaves_one_stored_row_per_key(spark, tmp_path):
@@ -90,6 +113,14 @@ def test_a_backfill_takes_several_batches(spark, tmp_path, files):
     assert len(committed_batches(tmp_path / "output")) == 3
 
 
+def test_a_large_backfill_takes_batches_of_limited_size(spark, tmp_path):
+    spark.range(60, numPartitions=6).write.parquet(f"{tmp_path}/table")
+    largest = max(file.stat().st_size for file in tmp_path.glob("table/*.parquet"))
+    with settings(spark, {BATCH_BYTES.key: str(largest)}):
+        AppendSink(backfill_feed(spark, tmp_path / "table"), tmp_path / "output").catch_up()
+    assert len(committed_batches(tmp_path / "output")) == 6
+
+
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, odd_dir):
     before = dict(spark.conf.getAll)
     queries.stream_mean_age(spark, odd_dir)
