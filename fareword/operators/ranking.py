@@ -36,11 +36,17 @@ def top_k_per_group(
     return first_rows(table, by)
 
 
+def lowest_row(key: Column, ties: Sequence[str], columns: Sequence[str]) -> Column:
+    """An aggregate: the ``columns`` of the first row by ``key`` and then ``ties``, nulls last."""
+    order = (part for value in (key, *map(F.col, ties)) for part in (value.isNull(), value))
+    return F.min_by(F.struct(*columns), F.struct(*order))
+
+
 def at_extremes(table: DataFrame, measures: Iterable[Column]) -> DataFrame:
     """The rows that hold the smallest or the largest value of any measure.
 
-    Plain minima and maxima are so much cheaper than comparing whole rows that this extra pass pays
-    before ``extremes`` on a large table. Its filter also lets the scan skip most of the files.
+    This takes an extra pass over the measures. It pays where they are stored columns, because the
+    filter then lets the second scan skip most of the files.
     """
     measures = list(measures)
     ends = table.agg(*(F.array(F.min(value), F.max(value)) for value in measures)).first()

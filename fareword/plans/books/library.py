@@ -7,7 +7,7 @@ the library is spread over the whole cluster.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareword.operators.joins import lookup_join
+from fareword.operators.joins import fits_broadcast, joiner, lookup_join
 from fareword.operators.ranking import top_k_per_group
 from fareword.operators.summaries import count_by
 from fareword.operators.words import StopList, count_words, drop_punctuation
@@ -19,10 +19,11 @@ def book_word_counts(lines: DataFrame, books: DataFrame, stop_words: DataFrame)
 
     A book of unknown language has no stop words.
     """
-    # Listing the stop words per book lets them be removed on the key that the count already uses.
-    stopped = lookup_join(books.select("book_id", "lang"), stop_words, ["lang"])
     counts = drop_punctuation(count_words(lines, ["book_id"]))
-    return counts.join(stopped, ["book_id", "word"], "left_anti")
+    languages = books.select("book_id", "lang")
+    counts = joiner(counts, ["book_id"], fits_broadcast(languages), keys=lines)(languages, "left")
+    kept = lookup_join(counts, stop_words, ["lang", "word"], "left_anti")
+    return kept.select("book_id", "word", "n")
 
 
 def top_words_by_book(counts: DataFrame, k: int = 10) -> DataFrame:

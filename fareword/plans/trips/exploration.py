@@ -1,12 +1,12 @@
 """A first look at one monthly trip file."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareword.functions.stats import positive
 from fareword.operators.rules import rule_counts
 from fareword.plans.trips import records, tips, traffic
-from fareword.plans.trips.features import MINUTES, with_duration
+from fareword.plans.trips.features import MINUTES, with_duration, with_trip_id
 from fareword.plans.trips.quality import RULES
 from fareword.sources.files import read_parquet
 from fareword.sources.reports import Report, publish_report
@@ -14,18 +14,23 @@ from fareword.sources.scratch import checkpoint
 
 
 def explore_month(spark: SparkSession, path: str, output_dir: str) -> Report:
-    """Publish the ``summary`` of a trip file, with tables on its top trips, traffic and tips."""
+    """Publish the ``summary`` of a trip file, with tables on its top trips, traffic and tips.
+
+    One pass gives the summary and the top trips, and one more the totals behind the other tables.
+    """
     trips = read_parquet(spark, path)
-    hourly = checkpoint(traffic.hourly_traffic(trips))
+    whole = checkpoint(
+        with_duration(with_trip_id(trips)).agg(*_figures(), *records.record_holders())
+    )
+    hourly = checkpoint(traffic.hourly_traffic(trips, "passenger_count", totals=tips.tip_totals()))
     report = {
-        "summary": summarize(trips),
-        "most_passengers": records.most_passengers(trips),
-        "highest_extra": records.highest_extra(trips),
+        "summary": whole.drop(*records.RECORDS),
+        **{name: whole.dropna(subset=name).select(f"{name}.*") for name in records.RECORDS},
         "slowest_busiest_day": traffic.slowest_and_busiest_day(hourly),
         "trips_by_hour": traffic.by_hour(hourly),
         "trips_by_time_period": traffic.by_time_period(hourly),
         "trips_by_weekday": traffic.by_weekday(hourly),
-        "tip_by_passenger_count": tips.by_passenger_count(trips),
+        "tip_by_passenger_count": tips.by_passenger_count_of_totals(hourly),
     }
     return publish_report(spark, report, output_dir)
 
@@ -36,8 +41,12 @@ def summarize(trips: DataFrame) -> DataFrame:
     Each figure has its own filter, so a suspicious trip is counted but still enters the others.
     Spark computes only the figures that are selected from the result.
     """
+    return with_duration(trips).agg(*_figures())
+
+
+def _figures() -> list[Column]:
     distance, minutes = positive("trip_distance"), positive(MINUTES)
-    return with_duration(trips).agg(
+    return [
         F.count("*").alias("trips"),
         F.avg("passenger_count").alias("avg_passengers"),
         F.min(distance).alias("min_distance"),
@@ -46,4 +55,4 @@ def summarize(trips: DataFrame) -> DataFrame:
         F.max(minutes).alias("max_minutes"),
         *tips.tip_correlations(),
         *rule_counts(RULES),
-    )
+    ]

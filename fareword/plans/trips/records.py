@@ -1,11 +1,11 @@
 """Single trips: the ones that stand out, lasting numbers to cite them by, and samples."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareword.functions.stats import positive
 from fareword.operators.ordering import number_rows
-from fareword.operators.ranking import at_extremes, extremes, top_k
+from fareword.operators.ranking import at_extremes, extremes, lowest_row, top_k
 from fareword.operators.sampling import sample_per_group
 from fareword.plans.trips.features import (
     DROPOFF,
@@ -20,25 +20,35 @@ from fareword.plans.trips.zones import with_zones
 
 NUMBERING_ORDER = (PICKUP, DROPOFF, *ROUTE, "total_amount")
 
+# Per record: the measure that is highest, and the columns whose smallest values decide a tie.
+RECORDS = {
+    "most_passengers": ("passenger_count", [PICKUP]),
+    "highest_extra": ("extra", [PICKUP, "total_amount"]),
+}
+
 
 def most_passengers(trips: DataFrame) -> DataFrame:
     """The trip with the highest passenger count; the earliest on ties."""
-    candidates = with_trip_id(trips).select("trip_id", "passenger_count", PICKUP)
-    return top_k(candidates, 1, [F.desc("passenger_count"), F.asc_nulls_last(PICKUP)])
+    return _record_trip(trips, *RECORDS["most_passengers"])
 
 
 def highest_extra(trips: DataFrame) -> DataFrame:
     """The trip with the highest extra charge; the earliest, then the cheapest, on ties."""
-    candidates = with_trip_id(trips).select("trip_id", "extra", "total_amount", PICKUP)
-    order = [F.desc("extra"), F.asc_nulls_last(PICKUP), F.asc_nulls_last("total_amount")]
-    return top_k(candidates, 1, order)
+    return _record_trip(trips, *RECORDS["highest_extra"])
+
+
+def record_holders() -> list[Column]:
+    """The trips of ``RECORDS`` as aggregates over trips with a ``trip_id``, to share a pass."""
+    return [
+        lowest_row(-F.col(measure), ties, ["trip_id", measure, *reversed(ties)]).alias(name)
+        for name, (measure, ties) in RECORDS.items()
+    ]
 
 
 def shortest_and_longest(trips: DataFrame) -> DataFrame:
     """The shortest and the longest trip by distance and by minutes, among positive values."""
     measures = {"distance": positive("trip_distance"), "duration": positive(MINUTES)}
-    candidates = at_extremes(with_duration(trips), measures.values())
-    return extremes(candidates, measures, [PICKUP, DROPOFF], ("shortest", "longest"))
+    return extremes(with_duration(trips), measures, [PICKUP, DROPOFF], ("shortest", "longest"))
 
 
 def fare_extremes(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -67,3 +77,8 @@ def sample_by_zone(trips: DataFrame, per_zone: int = 100, seed: int = 0) -> Data
     charted = [PICKUP, "trip_distance", "tip_amount"]
     drawn = sample_per_group(trips.select(ORIGIN, *charted), ORIGIN, per_zone, seed)
     return drawn.select(ORIGIN, "weight", *charted)
+
+
+def _record_trip(trips: DataFrame, measure: str, ties: list[str]) -> DataFrame:
+    candidates = with_trip_id(trips).select("trip_id", measure, *reversed(ties))
+    return top_k(candidates, 1, [F.desc(measure), *map(F.asc_nulls_last, ties)])

@@ -39,6 +39,23 @@ def by_passenger_count(trips: DataFrame) -> DataFrame:
     )
 
 
+def tip_totals() -> list[Column]:
+    """Aggregates that keep what ``by_passenger_count_of_totals`` needs of the tips."""
+    tip = F.when(F.col("tip_amount") >= 0, F.col("tip_amount"))
+    return [F.sum(tip).alias("tip_sum"), F.count(tip).alias("tip_count")]
+
+
+def by_passenger_count_of_totals(totals: DataFrame) -> DataFrame:
+    """``by_passenger_count`` from ``tip_totals`` per ``passenger_count`` and any further keys."""
+    trips = F.sum("tip_count")
+    return (
+        totals.where((F.col("tip_count") > 0) & _has_plausible_party())
+        .groupBy("passenger_count")
+        .agg((F.sum("tip_sum") / trips).alias("avg_tip"), trips.alias("trips"))
+        .orderBy("passenger_count")
+    )
+
+
 def by_distance_band(trips: DataFrame, bands: Iterable[tuple]) -> DataFrame:
     """Trips, mean tip and the share of tipped trips in each ``(label, lower, upper)`` band.
 

@@ -1,8 +1,9 @@
 """When trips happen: by date, hour, time of day and weekday."""
 
 from collections import Counter
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareword.functions.clock import (
@@ -15,7 +16,6 @@ from fareword.functions.clock import (
 )
 from fareword.operators.intervals import coverage
 from fareword.operators.ranking import extremes, top_k_per_group
-from fareword.operators.summaries import count_by
 from fareword.plans.trips.features import (
     DROPOFF,
     MINUTES,
@@ -28,13 +28,15 @@ from fareword.plans.trips.quality import MAX_MINUTES, plausible_trips
 from fareword.sources.files import from_rows
 
 
-def hourly_traffic(trips: DataFrame, *keys: str) -> DataFrame:
-    """Trips per clock hour and ``keys``, with ``hour_start`` and the hour's calendar columns.
+def hourly_traffic(trips: DataFrame, *keys: str, totals: Sequence[Column] = ()) -> DataFrame:
+    """Trips and other ``totals`` per clock hour and ``keys``, with ``hour_start`` and its calendar.
 
     Questions about time start here, so the calendar is worked out per hour and not per trip.
     """
-    hours = count_by(trips, [hour_number(F.col(PICKUP)).alias("hour"), *keys], "trips")
-    hours = hours.select(numbered_time("HOUR", "hour").alias("hour_start"), *keys, "trips")
+    hours = trips.groupBy(hour_number(F.col(PICKUP)).alias("hour_start"), *keys).agg(
+        F.count("*").alias("trips"), *totals
+    )
+    hours = hours.withColumn("hour_start", numbered_time("HOUR", "hour_start"))
     return with_calendar(hours, "hour_start")
 
 

@@ -6,7 +6,8 @@ import pytest
 
 from fareword.catalog import named_queries
 from fareword.limits import BROADCAST_BYTES
-from tests.support import plan_of, settings
+from fareword.sources.tables import read_table
+from tests.support import logged_events, plan_of, settings
 
 
 @pytest.fixture
@@ -19,16 +20,71 @@ def steps(plan_text: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan_text, re.MULTILINE)
 
 
+def rows_scanned(events: list[dict], table: str) -> int:
+    """The rows that all logged jobs together have read from a table's files."""
+
+    def counters(node: dict):
+        if f"{table}.parquet" in node.get("metadata", {}).get("Location", ""):
+            metrics = {metric["name"]: metric["accumulatorId"] for metric in node["metrics"]}
+            yield metrics["number of output rows"]
+        for child in node.get("children", []):
+            yield from counters(child)
+
+    scans = {counter for event in events for counter in counters(event.get("sparkPlanInfo", {}))}
+    tasks = (event["Task Info"] for event in events if "Task Metrics" in event)
+    updates = (update for task in tasks for update in task["Accumulables"])
+    return sum(int(update["Update"]) for update in updates if update["ID"] in scans)
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "passes"),
+    [
+        ("outlier_counts", "trips_2019", 1),
+        ("shortest_longest_trips", "trips_2019", 1),
+        ("trip_exploration_report", "trips_2019", 2),
+        ("refund_matching", "trips_2025", 2),
+        ("word_count_no_stopwords", "book_lines", 1),
+        ("word_dictionary_export", "book_lines", 1),
+    ],
+)
+def test_passes_of_all_jobs_over_the_input(spark, tiny_dir, tmp_path, name, table, passes):
+    with logged_events(spark, tmp_path) as events:
+        named_queries()[name](spark, tiny_dir).toArrow()
+    assert rows_scanned(events, table) == passes * read_table(spark, tiny_dir, table).count()
+
+
+def test_too_many_refunds_to_broadcast_are_noticed_in_the_first_file(spark, small_dir, tmp_path):
+    trips = read_table(spark, small_dir, "trips_2025")
+    trips.repartition(20).write.parquet(f"{tmp_path}/trips_2025.parquet")
+    limits = {BROADCAST_BYTES.key: "100", "spark.sql.files.maxPartitionBytes": "1m"}
+    limits["spark.sql.maxMetadataStringLength"] = "1000"
+    with settings(spark, limits), logged_events(spark, tmp_path) as events:
+        named_queries()["refund_matching"](spark, tmp_path).toArrow()
+    assert 1 < rows_scanned(events, "trips_2025") / trips.count() < 1.1
+
+
+def test_the_dictionary_is_sorted_once(spark, tiny_dir, tmp_path):
+    with logged_events(spark, tmp_path) as events:
+        named_queries()["word_dictionary_export"](spark, tiny_dir)
+    started = (event for event in events if event["Event"].endswith("SQLExecutionStart"))
+    assert sum("rangepartitioning" in event["physicalPlanDescription"] for event in started) == 1
+
+
 @pytest.mark.parametrize(
     "name",
     ["outlier_counts", "shortest_longest_trips", "refund_matching", "word_count_no_stopwords"],
 )
-def test_huge_input_is_scanned_once_and_shuffled_once(spark, plan, name):
+def test_huge_input_is_shuffled_once(spark, plan, name):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "64", BROADCAST_BYTES.key: "-1"}):
         operators = steps(plan(name))
     assert (operators.count("Scan"), operators.count("Exchange")) == (1, 1)
 
 
+def test_stop_words_are_matched_by_language_and_not_listed_per_book(plan):
+    anti_join = r"Right keys \[2\]: \[lang#\d+, word#\d+\]\nJoin type: LeftAnti"
+    assert re.search(anti_join, plan("top_words_by_book"))
+
+
 def test_charges_without_a_refund_are_dropped_before_the_only_shuffle(plan):
     operators = steps(plan("refund_matching"))
     assert operators.count("Exchange") == 1
