@@ -1,5 +1,7 @@
 """Word counts over a whole text, from raw tokens to cleaned words."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,19 +55,19 @@ def report_stages(
     return publish_report(spark, report, output_dir)
 
 
-def stripped_counts(lines: DataFrame, stop_list: StopList) -> DataFrame:
-    """Word counts in which ``end.`` and ``"End`` both count as ``end``.
+def stripped_counts(lines: DataFrame, stop_list: StopList, by: Sequence[str] = ()) -> DataFrame:
+    """Word counts per ``by`` group in which ``end.`` and ``"End`` both count as ``end``.
 
     Tabs and no-break spaces separate words here too. Tokens are counted before they are stripped,
     so the costly pattern runs once per spelling rather than once per occurrence.
     """
-    tokens = lines.select(F.explode(split_at_blanks(F.lower("line"))).alias("word"))
-    spellings = count_by(tokens, ["word"], "n")
-    return stop_list.drop_from(_respelled(spellings, strip_punctuation("word")))
+    tokens = lines.select(*by, F.explode(split_at_blanks(F.lower("line"))).alias("word"))
+    spellings = count_by(tokens, [*by, "word"], "n")
+    return stop_list.drop_from(_respelled(spellings, strip_punctuation("word"), by))
 
 
-def _respelled(counts: DataFrame, spelling: Column) -> DataFrame:
-    return counts.groupBy(spelling.alias("word")).agg(F.sum("n").alias("n"))
+def _respelled(counts: DataFrame, spelling: Column, by: Sequence[str] = ()) -> DataFrame:
+    return counts.groupBy(*by, spelling.alias("word")).agg(F.sum("n").alias("n"))
 
 
 def _summary(counts: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareword.functions.text import neighbour_pairs, split_tokens
+from fareword.functions.text import neighbour_pairs, split_tokens, strip_punctuation
 from fareword.operators.joins import lookup_join
 from fareword.operators.ordering import seams
 from fareword.operators.pagerank import undirected_page_rank
@@ -38,13 +38,17 @@ def pair_counts(lines: DataFrame, stop_list: StopList) -> DataFrame:
     return stop_list.clean(stop_list.clean(counts, "first_word"), "second_word")
 
 
-def collocations(pairs: DataFrame) -> DataFrame:
+def collocations(lines: DataFrame, stop_list: StopList) -> DataFrame:
     """The recurring ``pair_counts`` that are more frequent than their two words' counts explain.
 
     ``expected`` is the count by chance, and ``score`` the log-likelihood ratio against it. Ranking
     by the score brings up set phrases, where ranking by count brings up pairs of common words.
+    Tokens without a letter or digit take no part, and neither do stop words behind punctuation.
     """
-    pairs = stage(pairs)
+    pairs = pair_counts(lines, stop_list)
+    for word in PAIR:
+        pairs = stop_list.drop_from(pairs.withColumn("bare", strip_punctuation(word)), "bare")
+    pairs = stage(pairs.drop("bare"))
     total = pairs.agg(F.sum("n")).scalar()
     recurring = pairs.where(F.col("n") > 1)
     for word in PAIR:

@@ -151,7 +151,9 @@ def edition_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's share of ten learned topics, with the leading words of each topic."""
     lines, books, stop_words = _library(spark, data_dir)
-    return topics.learn_topics(library.book_word_counts(lines, books, stop_words)).by_book(books)
+    # A book's language may be unknown, or not that of its notices, so all stop lists apply.
+    words = counts.stripped_counts(lines, StopList(stop_words), ["book_id"])
+    return topics.learn_topics(words).by_book(books)
 
 
 # Neighbouring words
@@ -163,8 +165,9 @@ def word_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recurring pairs of words, scored by how far they exceed chance."""
-    return phrases.collocations(word_pair_counts(spark, data_dir))
+    """Recurring pairs of words, without any language's stop words, scored against chance."""
+    stop_list = StopList(read_table(spark, data_dir, "stop_words"))
+    return phrases.collocations(_lines(spark, data_dir), stop_list)
 
 
 def word_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:

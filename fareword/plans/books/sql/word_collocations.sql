@@ -7,8 +7,9 @@ tokens AS (
 ),
 marked AS (
     SELECT *,
-        word NOT IN (SELECT word FROM stop_words WHERE lang = 'en')
-            AND NOT contains('!"#$%&''()*+,-./:;<=>?@[\]^_`{|}~', word) AS clean
+        replace(regexp_extract(word, '(?s)[\pL\pM\pN](?:.*[\pL\pM\pN])?'), '’', chr(39)) AS bare,
+        bare <> '' AND bare NOT IN (SELECT word FROM stop_words)
+            AND word NOT IN (SELECT word FROM stop_words) AS clean
     FROM tokens
     WHERE word <> ''
 ),

@@ -1,17 +1,14 @@
 """What the text jobs store, and the changes to their input that must not matter."""
 
-from pathlib import Path
-
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from fareword.catalog import duckdb_sql
 from fareword.operators.words import StopList
 from fareword.plans.books import counts, phrases, queries, reading, vocabulary
-from fareword.sources.files import write_lines
+from fareword.sources.files import from_rows, write_lines
 from fareword.sources.reports import read_report
 from fareword.sources.tables import read_table
-from fareword.sources.versions import VersionedOutput
 from tests.support import AS_IF_HUGE, ask_duckdb, assert_same_rows, rows, settings
 
 
@@ -41,10 +38,24 @@ def test_dictionary_files_are_sorted_in_name_order(spark, tiny_dir, odd_dir, tmp
     vocabulary.export_dictionary(*text_of(spark, odd_dir), tmp_path)
     with settings(spark, AS_IF_HUGE):
         vocabulary.export_dictionary(*text_of(spark, tiny_dir), tmp_path)
-    files = sorted(Path(VersionedOutput(spark, tmp_path).current().path).glob("*.parquet"))
+    files = sorted(tmp_path.glob("*.parquet"))
     expected = ask_duckdb(tiny_dir, duckdb_sql(queries.word_dictionary_export))
     assert len(files) > 1
     assert [row for file in files for row in rows(pq.read_table(file))] == sorted(rows(expected))
+    assert_same_rows(spark.read.parquet(str(tmp_path)), expected)
+
+
+def test_a_set_phrase_outranks_a_more_frequent_pair_of_common_words(spark):
+    # A made-up book in which four common words pair up freely.
+    common = ["old", "man", "good", "day"]
+    text = [f"{a} {b} ," for a in common for b in common] * 10 + ["old man ,"] * 10
+    text += ["hansom cab ,"] * 6 + ["*** *** end , de, de , of the ,"] * 30
+    placed = ((1, number, line) for number, line in enumerate(text))
+    lines = from_rows(spark, placed, "book_id long, line_no long, line string")
+    found = phrases.collocations(lines, StopList(["de", "of", "the"])).orderBy(F.desc("score"))
+    found = [row[:3] for row in rows(found)]
+    assert found[:2] == [("hansom", "cab", 6), ("old", "man", 20)]
+    assert {word for row in found for word in row[:2]} == {*common, "hansom", "cab"}
 
 
 def test_wrapping_lines_elsewhere_changes_no_pair(spark, odd_dir):
