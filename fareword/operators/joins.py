@@ -9,7 +9,8 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -17,7 +18,6 @@ from fareword.limits import BROADCAST_BYTES
 from fareword.sources.scratch import checkpoint
 
 Joiner = Callable[[DataFrame, str], DataFrame]
-KeySplitter = Callable[[DataFrame], DataFrame]
 
 _KEY_HASH, _PARTS, _SALT = "_key_hash", "_parts", "_salt"
 
@@ -65,9 +65,9 @@ def joiner(
     if broadcast:
         return lambda lookup, how: facts.join(F.broadcast(lookup), on, how)
     if facts.isStreaming:
-        return _salted_joiner(facts, on, lambda side: side.withColumn(_PARTS, F.lit(_STREAM_PARTS)))
+        return _salted_joiner(facts, on, F.lit(_STREAM_PARTS))
     keys = facts if keys is None else keys
-    return _salted_joiner(facts, on, _key_splitter(checkpoint(hot_keys(keys, on)), keys, on))
+    return _salted_joiner(facts, on, _key_parts(hot_keys(keys, on), keys, on))
 
 
 def summary_join(
@@ -79,30 +79,30 @@ def summary_join(
     pass over ``facts``.
     """
     hot = _oversized(summary.select(F.xxhash64(*on).alias(_KEY_HASH), F.col(size).alias("count")))
-    return _salted_joiner(facts, on, _key_splitter(hot, summary, on))(summary, how)
+    return _salted_joiner(facts, on, _key_parts(hot, summary, on))(summary, how)
 
 
-def _salted_joiner(facts: DataFrame, on: Sequence[str], with_parts: KeySplitter) -> Joiner:
-    parts = F.col(_PARTS)
+def _salted_joiner(facts: DataFrame, on: Sequence[str], parts: Column) -> Joiner:
     # The input partition also separates exact copies, and is the same when a task is retried.
-    salted = with_parts(facts).withColumn(_SALT, F.spark_partition_id() % parts).drop(_PARTS)
+    salted = facts.withColumn(_SALT, F.spark_partition_id() % parts)
 
     def join(lookup: DataFrame, how: str) -> DataFrame:
-        copies = with_parts(lookup).withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
-        return salted.join(copies.drop(_PARTS), [*on, _SALT], how).drop(_SALT)
+        copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
+        return salted.join(copies, [*on, _SALT], how).drop(_SALT)
 
     return join
 
 
-def _key_splitter(hot: DataFrame, counted: DataFrame, on: Sequence[str]) -> KeySplitter:
-    """A function that adds to either side of the join the number of ``_parts`` of each key."""
+def _key_parts(hot: DataFrame, counted: DataFrame, on: Sequence[str]) -> Column:
+    """The number of parts of a row's key, on either side of the join."""
+    parts = dict(hot.collect())
+    if not parts:
+        return F.lit(1)
     # Equal numbers of different types hash differently, so both sides use the types as counted.
     key_hash = F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in counted.select(*on).dtypes))
-    return lambda side: (
-        side.join(F.broadcast(hot), key_hash == F.col(_KEY_HASH), "left")
-        .fillna({_PARTS: 1})
-        .drop(_KEY_HASH)
-    )
+    hashes, counts = np.array(list(parts), np.int64), np.array(list(parts.values()), np.int32)
+    by_hash = F.map_from_arrays(F.lit(hashes), F.lit(counts))
+    return F.when(key_hash.isin(list(parts)), by_hash[key_hash]).otherwise(1)
 
 
 def lookup_join(
