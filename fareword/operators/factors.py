@@ -1,39 +1,46 @@
 """Factor analysis of a sparse matrix that is huge in both directions.
 
-The leading singular vectors are found by randomised power iteration (Halko, Martinsson and Tropp,
-2011) and then rotated until each row loads on few of them (Rohe and Zeng, 2023). Every product with
-the matrix is a join and an aggregation; only sums whose size depends on the number of factors are
-fetched. Unlike methods that refine a random start, this doesn't get stuck in poor solutions.
+The leading singular vectors are found by subspace iteration with momentum (Xu et al., 2018) and
+then rotated until each row loads on few of them (Rohe and Zeng, 2023). Every product with the
+matrix is a join and an aggregation; only sums whose size depends on the number of factors are
+fetched. Both steps run until they settle, so the result doesn't depend on the random start.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from fareword.operators.joins import fits_broadcast, joiner
+from fareword.operators.joins import cached_joiner, fits_broadcast
 from fareword.operators.summaries import cross_products
 from fareword.sources.scratch import checkpoint
 
 # Directions followed beyond those asked for, which makes the leading ones settle sooner.
-_SPARE_DIRECTIONS = 4
+_SPARE_DIRECTIONS = 6
 
 # A direction with less than this share of the strongest one's variance is taken to be absent.
-_NEGLIGIBLE = 1e-12
+_NEGLIGIBLE = 1e-9
 
-_ROTATION_STEPS = 100
+_ROTATION_TOLERANCE, _MAX_ROTATION_STEPS = 1e-12, 100_000
 
 
-def rotated_factors(entries: DataFrame, k: int, passes: int = 2, seed: int = 0) -> DataFrame:
+def rotated_factors(
+    entries: DataFrame, k: int, tolerance: float = 1e-4, max_passes: int = 300, seed: int = 0
+) -> DataFrame:
     """Per ``row`` of a ``(row, column, value)`` matrix, its array of ``loadings`` on ``k`` factors.
 
     Rows count alike whatever their length, and each row's loadings have length 1. There are fewer
-    factors if the matrix has a lower rank. ``entries`` is read several times, so stage it first.
+    factors if the matrix has a lower rank. Passes over the matrix end when no factor's residual
+    exceeds ``tolerance`` times the strongest one's variance; failing that, an error is raised.
     """
-    vectors = _leading_directions(entries, k + _SPARE_DIRECTIONS, passes, seed)
-    vectors = _orthonormal(vectors, k)
+    with ExitStack() as lifetime:
+        lifetime.callback(entries.persist().unpersist)
+        vectors = _leading_directions(_Matrix(entries, lifetime), k, tolerance, max_passes, seed)
     factors = _factors(vectors)
     if not factors:
         return vectors.select("row", F.array().cast("array<double>").alias("loadings"))
@@ -45,35 +52,75 @@ def rotated_factors(entries: DataFrame, k: int, passes: int = 2, seed: int = 0)
     return rotated.select("row", F.array(*_factors(rotated)).alias("loadings"))
 
 
-def _leading_directions(entries: DataFrame, width: int, passes: int, seed: int) -> DataFrame:
-    """Multiply random vectors by the matrix, and then ``passes`` times by its transpose and it."""
-    value = F.col("value")
+class _Matrix:
+    """A matrix with rows of length 1, laid out once for all the products that are asked of it."""
 
-    def per_row(terms: DataFrame, factors: Sequence[Column]) -> DataFrame:
+    def __init__(self, entries: DataFrame, lifetime: ExitStack):
+        self._entries, self._lifetime, self._joiners = entries, lifetime, {}
+
+    def times_noise(self, width: int, seed: int) -> DataFrame:
+        """Each row's original ``length``, and as factors its products with random vectors."""
+        value = F.col("value")
         length = F.sqrt(F.sum(value * value))
-        sums = (F.try_divide(F.sum(value * factor), length) for factor in factors)
-        return checkpoint(terms.groupBy("row").agg(length.alias("length"), *_named(sums)))
-
-    noise = [F.hash("column", F.lit(seed), F.lit(n)) / 2**31 for n in range(width)]
-    rows = per_row(entries, noise)
-    join_rows, join_columns = joiner(entries, ["row"], fits_broadcast(rows)), None
-    for _ in range(passes):
-        rows = _orthonormal(rows, width)
-        if not _factors(rows):
-            break
-        sums = (F.sum(F.try_divide(value, "length") * factor) for factor in _factors(rows))
-        columns = checkpoint(join_rows(rows, "inner").groupBy("column").agg(*_named(sums)))
-        join_columns = join_columns or joiner(entries, ["column"], fits_broadcast(columns))
-        rows = per_row(join_columns(columns, "inner"), _factors(columns))
-    return rows
-
-
-def _orthonormal(vectors: DataFrame, k: int) -> DataFrame:
-    """The ``k`` strongest directions of the factors, at right angles and of equal size."""
-    strengths, directions = np.linalg.eigh(cross_products(vectors, _factors(vectors)))
-    floor = _NEGLIGIBLE * strengths.max(initial=0)
-    kept = [n for n in np.argsort(-strengths)[:k] if strengths[n] > floor]
-    return _times(vectors, directions[:, kept] / np.sqrt(strengths[kept]))
+        noise = (F.hash("column", F.lit(seed), F.lit(n)) / 2**31 for n in range(width))
+        sums = (F.try_divide(F.sum(value * factor), length) for factor in noise)
+        return checkpoint(self._entries.groupBy("row").agg(length.alias("length"), *_named(sums)))
+
+    def with_images(self, rows: DataFrame) -> DataFrame:
+        """Add as ``image`` of each factor its product with the transpose and then the matrix."""
+        names = _names(rows)
+        scaled = rows.selectExpr("row", *(f"try_divide({n}, length) AS {n}" for n in names))
+        sums = [F.expr(f"sum(value * {name})") for name in names]
+        columns = self._join(scaled, "row").groupBy("column").agg(*_named(sums))
+        products = self._join(columns, "column").groupBy("row").agg(*_named(sums, "image"))
+        images = {name: F.try_divide(name, "length") for name in _names(products, "image")}
+        return checkpoint(rows.join(products, "row").withColumns(images))
+
+    def _join(self, vectors: DataFrame, key: str) -> DataFrame:
+        if key not in self._joiners:
+            small = fits_broadcast(vectors)
+            self._joiners[key] = cached_joiner(self._entries, [key], small, self._lifetime)
+        return self._joiners[key](vectors, "inner")
+
+
+def _leading_directions(
+    matrix: _Matrix, k: int, tolerance: float, max_passes: int, seed: int
+) -> DataFrame:
+    """The ``k`` leading left singular vectors as factors, each with a positive skew."""
+    rows = matrix.times_noise(k + _SPARE_DIRECTIONS, seed)
+    for _ in range(max_passes):
+        rows = matrix.with_images(rows)
+        variances, mixes, residuals = _best_directions(rows)
+        if (residuals[:k] <= tolerance * variances.max(initial=0)).all():
+            vectors = _times(rows.select("row", *_names(rows)), mixes[:, :k])
+            skews = vectors.agg(F.array(*(F.sum(f**3) for f in _factors(vectors)))).first()[0]
+            return _times(vectors, np.diag(np.where(np.less(skews, 0), -1.0, 1.0)))
+
+        # This recurrence damps all that is weaker than the last direction, as Chebyshev's does.
+        weakest = variances[-1]
+        recurrence = [[1, 0], [-weakest / 2, 1], [-((weakest / 4) ** 2), 0]]
+        terms = [name for kind in ("image", "factor", "earlier") for name in _names(rows, kind)]
+        rows = _mixed(rows, terms, np.kron(recurrence, mixes)[: len(terms)], ["factor", "earlier"])
+    raise ArithmeticError(f"the factors did not settle in {max_passes} passes")
+
+
+def _best_directions(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The mixes of the factors that come closest to singular vectors, strongest first.
+
+    Gives their variances, the mixes as columns, and the lengths of their residuals.
+    """
+    products = cross_products(rows, [*map(F.col, _names(rows) + _names(rows, "image"))])
+    (overlaps, mixed), (_, images) = (np.hsplit(half, 2) for half in np.vsplit(products, 2))
+    scale = 1 / np.sqrt(np.where(np.diag(overlaps) > 0, np.diag(overlaps), 1))
+    sizes, axes = np.linalg.eigh(overlaps * np.outer(scale, scale))
+    present = sizes > _NEGLIGIBLE * sizes.max(initial=0)
+    orthonormal = scale[:, None] * axes[:, present] / np.sqrt(sizes[present])
+
+    variances, turns = np.linalg.eigh(orthonormal.T @ mixed @ orthonormal)
+    kept = np.flatnonzero(variances > _NEGLIGIBLE * variances.max(initial=0))[::-1]
+    variances, mixes = variances[kept], orthonormal @ turns[:, kept]
+    squares = np.diag(mixes.T @ images @ mixes) - variances**2
+    return variances, mixes, np.sqrt(np.maximum(squares, 0))
 
 
 def _simplest_rotation(vectors: DataFrame) -> np.ndarray:
@@ -90,32 +137,53 @@ def _simplest_rotation(vectors: DataFrame) -> np.ndarray:
 
     def cubes(rotation: np.ndarray) -> np.ndarray:
         """Per term and rotated factor, the sum of the term times the cubed loading."""
-        tensor = moments[:, :-1, :-1, :-1]
-        return np.einsum("abcd,bj,cj,dj->aj", tensor, *[rotation] * 3, optimize=True)
+        return ((moments[:, :-1, :-1, :-1] @ rotation * rotation).sum(2) * rotation).sum(1)
 
     # A slanted start, since the unrotated axes can be the very worst choice and then don't move.
     rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(len(terms) - 1,) * 2))[0]
-    for _ in range(_ROTATION_STEPS):
-        left, _, right = np.linalg.svd(cubes(rotation)[:-1])
+    reached = 0.0
+    for _ in range(_MAX_ROTATION_STEPS):
+        left, gains, right = np.linalg.svd(cubes(rotation)[:-1])
         rotation = left @ right
-    return rotation * np.where(cubes(rotation)[-1] < 0, -1, 1)
+        if gains.sum() <= reached * (1 + _ROTATION_TOLERANCE):
+            return rotation * np.where(cubes(rotation)[-1] < 0, -1, 1)
+        reached = gains.sum()
+    raise ArithmeticError(f"the rotation did not settle in {_MAX_ROTATION_STEPS} steps")
 
 
 def _times(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
     """Each row's factors multiplied by a small matrix."""
-    products = (
-        " + ".join(f"factor_{n} * {weight:.17e}" for n, weight in enumerate(weights))
-        for weights in matrix.T
-    )
-    return _with_factors(vectors, [F.expr(product) for product in products])
+    return _mixed(vectors, _names(vectors), matrix, ["factor"])
+
+
+def _mixed(rows: DataFrame, terms: list[str], matrix: np.ndarray, kinds: list[str]) -> DataFrame:
+    """Replace the ``terms`` of each row by their product with a matrix, named after ``kinds``."""
+    names = [f"{kind}_{n}" for kind in kinds for n in range(matrix.shape[1] // len(kinds))]
+    others = rows.drop(*terms)
+    if not names:
+        return others
+
+    # Nested, so that it is shipped by value and executors needn't have this package installed.
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.stack([batch[term].fill_null(0).to_numpy() for term in terms])
+            kept = batch.drop_columns(terms)
+            yield pa.record_batch([*kept.columns, *(matrix.T @ values)], kept.schema.names + names)
+
+    fields = [*others.schema, *(StructField(name, DoubleType()) for name in names)]
+    return rows.mapInArrow(multiply, StructType(fields))
+
+
+def _names(vectors: DataFrame, kind: str = "factor") -> list[str]:
+    return [name for name in vectors.columns if name.startswith(f"{kind}_")]
 
 
 def _factors(vectors: DataFrame) -> list[Column]:
-    return [F.col(name) for name in vectors.columns if name.startswith("factor_")]
+    return [F.col(name) for name in _names(vectors)]
 
 
-def _named(factors: Iterable[Column]) -> list[Column]:
-    return [factor.alias(f"factor_{n}") for n, factor in enumerate(factors)]
+def _named(factors: Iterable[Column], kind: str = "factor") -> list[Column]:
+    return [factor.alias(f"{kind}_{n}") for n, factor in enumerate(factors)]
 
 
 def _with_factors(vectors: DataFrame, factors: Sequence[Column]) -> DataFrame:

@@ -6,6 +6,7 @@ those keys takes one more pass over the large table's key columns.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from functools import reduce
 from operator import and_
 
@@ -70,6 +71,21 @@ def joiner(
     return _salted_joiner(facts, on, _key_parts(hot_keys(keys, on), keys, on))
 
 
+def cached_joiner(
+    facts: DataFrame, on: Sequence[str], broadcast: bool, lifetime: ExitStack
+) -> Joiner:
+    """A ``joiner`` that shuffles ``facts`` at most once, caching them until ``lifetime`` ends."""
+    if broadcast:
+        return joiner(facts, on, broadcast)
+
+    def lay_out(table: DataFrame, keys: list[str]) -> DataFrame:
+        table = table.repartition(*keys).sortWithinPartitions(*keys).persist()
+        lifetime.callback(table.unpersist)
+        return table
+
+    return _salted_joiner(facts, on, _key_parts(hot_keys(facts, on), facts, on), lay_out)
+
+
 def summary_join(
     facts: DataFrame, summary: DataFrame, on: Sequence[str], size: str, how: str = "inner"
 ) -> DataFrame:
@@ -82,9 +98,14 @@ def summary_join(
     return _salted_joiner(facts, on, _key_parts(hot, summary, on))(summary, how)
 
 
-def _salted_joiner(facts: DataFrame, on: Sequence[str], parts: Column) -> Joiner:
+def _salted_joiner(
+    facts: DataFrame,
+    on: Sequence[str],
+    parts: Column,
+    lay_out: Callable[[DataFrame, list[str]], DataFrame] = lambda table, keys: table,
+) -> Joiner:
     # The input partition also separates exact copies, and is the same when a task is retried.
-    salted = facts.withColumn(_SALT, F.spark_partition_id() % parts)
+    salted = lay_out(facts.withColumn(_SALT, F.spark_partition_id() % parts), [*on, _SALT])
 
     def join(lookup: DataFrame, how: str) -> DataFrame:
         copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))

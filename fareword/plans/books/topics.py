@@ -9,7 +9,7 @@ from fareword.operators.factors import rotated_factors
 from fareword.operators.joins import lookup_join
 from fareword.operators.ranking import top_k_per_group
 from fareword.plans.books.library import with_book_counts
-from fareword.sources.scratch import checkpoint, stage
+from fareword.sources.scratch import checkpoint
 
 # Every topic starts with this much of every book, so a book that fits none gets an even mix.
 _BASE_WEIGHT = 1e-6
@@ -30,21 +30,23 @@ class Topics(NamedTuple):
         return labelled.select("book_id", "title", "topic", "share", "leading_words")
 
 
-def learn_topics(counts: DataFrame, topics: int = 10, leading_words: int = 10) -> Topics:
+def learn_topics(
+    counts: DataFrame, topics: int = 10, leading_words: int = 10, seed: int = 0
+) -> Topics:
     """Learn topics from ``(book_id, word, n)`` counts; fewer than asked if books are too few.
 
     Topics are the rotated factors of the books' TF-IDF weights. A book's mix follows its squared
     positive loadings. The whole vocabulary takes part, and long books count no more than short.
+    The factors are refined until they settle, so the ``seed`` of their start hardly matters.
     """
     counts, books = with_book_counts(counts)
     weight = (1 + F.log("n")) * F.log((books + 1) / F.col("book_count"))
-    counts = stage(counts.select("book_id", "word", "n", weight.alias("weight")))
-    matrix = counts.select("book_id", "word", "weight").toDF("row", "column", "value")
+    matrix = counts.select("book_id", F.xxhash64("word"), weight).toDF("row", "column", "value")
 
     strengths = F.transform("loadings", lambda x: F.greatest(x, F.lit(0.0)) ** 2 + _BASE_WEIGHT)
     total = F.aggregate("strengths", F.lit(0.0), lambda so_far, strength: so_far + strength)
     mixes = checkpoint(
-        rotated_factors(matrix, topics)
+        rotated_factors(matrix, topics, seed=seed)
         .select(F.col("row").alias("book_id"), strengths.alias("strengths"))
         .select("book_id", F.transform("strengths", lambda part: part / total).alias("mix"))
     )

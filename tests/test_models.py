@@ -10,10 +10,14 @@ import pytest
 
 from fareword.functions.clock import DateRange
 from fareword.operators.clustering import k_means
-from fareword.plans.books.queries import book_topics, top_words_by_book
+from fareword.operators.factors import rotated_factors
+from fareword.operators.words import StopList
+from fareword.plans.books.counts import stripped_counts
+from fareword.plans.books.queries import book_topics
 from fareword.plans.books.topics import learn_topics
 from fareword.plans.trips import anomalies, demand, durations, queries
 from fareword.sources.files import from_rows
+from fareword.sources.tables import read_table
 from tests.support import SECONDS_SQL, ask_duckdb, assert_same_rows, rows, trip, trip_table
 
 PLAUSIBLE = f"""(SELECT *, {SECONDS_SQL} / 60 AS minutes FROM trips_2019
@@ -28,7 +32,7 @@ def test_duration_model_scores_every_held_out_trip(spark, any_dir):
             FROM {PLAUSIBLE} WHERE tpep_pickup_datetime >= '2019-01-25'""",
     )
     assert_same_rows([row[:5] for row in scored], held_out)
-    assert all(0 <= row[5] <= 180 for row in scored)
+    assert all(0 < row[5] < math.inf for row in scored)
     assert len({row[:4] for row in scored}) == len({(*row[:4], row[5]) for row in scored})
 
 
@@ -54,6 +58,12 @@ def test_held_out_durations_do_not_reach_the_model(spark):
     assert predictions(170) == pytest.approx([15])
 
 
+def test_a_prediction_may_exceed_every_training_duration(spark):
+    slow = [trip(minutes=10 * miles, trip_distance=miles) for miles in (1, 2, 4, 8)]
+    trips = spark.createDataFrame(trip_table([*slow, trip("2019-01-25", trip_distance=90)]))
+    assert rows(durations.backtest(trips, date(2019, 1, 24)))[0][-1] == pytest.approx(900)
+
+
 def test_without_training_trips_predictions_are_null(spark):
     trips = spark.createDataFrame(trip_table([trip("2019-01-30")]))
     assert [row[-1] for row in rows(durations.backtest(trips, date(2019, 1, 24)))] == [None]
@@ -154,12 +164,24 @@ def test_planted_anomalies_score_highest_and_name_their_cause(spark, small_dir):
     assert sorted(found) == [(cause, cause, True) for cause in planted]
 
 
+def test_a_lone_huge_fare_is_stranger_than_common_large_and_missing_ones(spark):
+    fares = [130_000] * 20 + [None] * 20 + [13_000_000]
+    trips = spark.createDataFrame(trip_table([trip(fare_amount=fare) for fare in fares]))
+    scores = dict(rows(anomalies.score_trips(trips).select("fare_amount", "anomaly_score")))
+    assert scores[13_000_000] > scores[130_000] + 5
+    assert scores[None] == pytest.approx(scores[130_000])
+
+
 def test_every_book_with_words_gets_a_mix_of_topics(spark, any_dir):
     shares, labels = defaultdict(list), defaultdict(set)
     for book, _, topic, share, leading_words in rows(book_topics(spark, any_dir)):
         shares[book].append(share)
         labels[topic].add(leading_words)
-    assert set(shares) == {row[0] for row in rows(top_words_by_book(spark, any_dir))}
+    stop_words = {word for (word,) in rows(ask_duckdb(any_dir, "SELECT word FROM stop_words"))}
+    lines = read_table(spark, any_dir, "book_lines")
+    with_words = stripped_counts(lines, StopList(stop_words), ["book_id"])
+    assert set(shares) == {row[0] for row in rows(with_words)}
+    assert not any(stop_words.intersection(min(words).split()) for words in labels.values())
     assert len(labels) == min(10, len(shares))
     assert all(len(mix) == len(labels) and sum(mix) == pytest.approx(1) for mix in shares.values())
     assert all(len(words) == 1 and words != {None} for words in labels.values())
@@ -181,3 +203,32 @@ def test_planted_topics_are_recovered(spark):
     for topic, _, word, _ in rows(learned.words):
         stems[topic].add(word.rstrip("0123456789"))
     assert all(stems[main_topic[book]] == {subjects[book % 3]} for book in range(60))
+
+
+def overlapping_library() -> np.ndarray:
+    """Made-up counts per book and word. Books mix six subjects that share one vocabulary."""
+    rng = np.random.default_rng(5)
+    rates = rng.dirichlet([0.5] * 6, 150) @ rng.dirichlet([1.0] * 300, 6)
+    return rng.poisson(200 * rates)
+
+
+def cells(spark, matrix: np.ndarray, schema: str):
+    return from_rows(spark, zip(*np.nonzero(matrix), matrix[matrix != 0].tolist()), schema)
+
+
+def test_two_seeds_give_the_same_mixes_of_overlapping_subjects(spark):
+    counts = cells(spark, overlapping_library(), "book_id long, word long, n long")
+    first, second = (sorted(rows(learn_topics(counts, 6, seed=seed).mixes)) for seed in (0, 1))
+    assert len(first) == 150 * 6
+    assert np.array(first) == pytest.approx(np.array(second), abs=0.01)
+
+
+def test_factors_span_the_exact_singular_vectors_or_fail(spark):
+    matrix = overlapping_library().astype(float)
+    entries = cells(spark, matrix, "row long, column long, value double")
+    found = np.array([loadings for _, loadings in sorted(rows(rotated_factors(entries, 6)))])
+    exact = np.linalg.svd(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))[0][:, :6]
+    exact /= np.linalg.norm(exact, axis=1, keepdims=True)
+    assert found @ found.T == pytest.approx(exact @ exact.T, abs=0.01)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        rotated_factors(entries, 6, max_passes=2)
