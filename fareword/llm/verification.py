@@ -20,6 +20,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +41,9 @@ _CORE, _OPEN, _LOOSE = "core", "open", "loose"
 # A block holds about this many shingles. Each set counts as a few more, which bounds the sets too.
 _BLOCK_SHINGLES, _SHINGLES_PER_SET = 1 << 18, 256
 
+# Shingles are counted in lots of about this many, so a popular one is shuffled once per lot.
+_LOT_SHINGLES = 1 << 16
+
 
 def places(leaves: DataFrame, store: Store) -> DataFrame:
     """A row of ``PLACE_SCHEMA`` for each set that shares one of its ``(KEY, node)`` leaves.
@@ -95,8 +99,9 @@ def _grouped(candidates: DataFrame, threshold: float, store: Store) -> tuple[Dat
     such sets ignore each other there.
     """
     sets = candidates.dropna(subset="home").withColumn("kind", F.lit(_OPEN))
-    if not (crowds := candidates.where("crowded")).isEmpty():
-        trimmed = _without_own_shingles(crowds, threshold, store)
+    crowds = candidates.where("crowded")
+    if n_lots := crowds.agg(F.ceil(F.sum("size") / _LOT_SHINGLES)).first()[0]:
+        trimmed = _without_own_shingles(crowds, n_lots, threshold, store)
         sets = sets.unionByName(_around_centres(trimmed, threshold, store))
     sets = sets.withColumn("group", F.xxhash64("home", "kind"))
 
@@ -114,28 +119,52 @@ def _grouped(candidates: DataFrame, threshold: float, store: Store) -> tuple[Dat
     return summary_join(sets, groups.drop("kind"), ["group"], "sets"), groups
 
 
-def _without_own_shingles(sets: DataFrame, threshold: float, store: Store) -> DataFrame:
+def _without_own_shingles(
+    sets: DataFrame, n_lots: int, threshold: float, store: Store
+) -> DataFrame:
     """Keep of each set the ``shingles`` that another has too, and drop it if they are too few.
 
     A set shares at least the part ``threshold`` of its ``size`` with each partner, so the rarest
     one that they share is among its ``rarest``.
     """
-    uses = sets.select(*KEY, "copies", "size", F.explode("shingles").alias("node"))
-    holders = uses.groupBy("node").agg(F.count("*").alias("holders"))
+    lot = F.pmod(F.xxhash64(*KEY), F.lit(n_lots)).alias("lot")
+    lots = sets.select(lot, *KEY, "copies", "size", "shingles").groupBy("lot")
+    uses = store(lots.applyInArrow(_count_shingles, "lot long, node long, sets long"))
+    holders = uses.groupBy("node").agg(F.sum("sets").alias("holders"), F.count("*").alias("lots"))
+    counted = summary_join(uses, store(holders.where("holders > 1")), ["node"], "lots")
+    schema = f"""{KEY_SCHEMA}, copies long, size int,
+        shared array<struct<holders: long, node: long>>, typicality double"""
     n_rarest = F.size("shared") - F.floor(F.col("size") * threshold).cast("int") + 1
     return store(
-        summary_join(uses, store(holders.where("holders > 1")), ["node"], "holders")
-        .groupBy(*KEY, "copies", "size")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("holders", "node"))).alias("shared"),
-            (F.sum("holders") / F.sqrt("size")).alias("typicality"),
-        )
+        lots.cogroup(counted.select("lot", "node", "holders").groupBy("lot"))
+        .applyInArrow(_rank_shingles, schema)
         .where(n_rarest > 0)
         .withColumns({"shingles": F.col("shared.node"), "rarest": F.slice("shared", 1, n_rarest)})
         .drop("shared")
     )
 
 
+def _count_shingles(lot: pa.Table) -> pa.Table:
+    node, sets = np.unique(lot["shingles"].combine_chunks().flatten(), return_counts=True)
+    return pa.table({"lot": pa.repeat(lot["lot"][0], len(node)), "node": node, "sets": sets})
+
+
+def _rank_shingles(lot: pa.Table, counted: pa.Table) -> pa.Table:
+    """Each set's ``shared`` shingles, rarest first, and how much it resembles the mean set."""
+    sets = Ragged.of_lists(lot["shingles"].combine_chunks())
+    found = pc.index_in(sets.values, counted["node"].combine_chunks())
+    holders = counted["holders"].take(found).fill_null(0).to_numpy()
+    shared, holders = sets.where(holders > 0), holders[holders > 0]
+    order = np.lexsort((shared.values, holders, shared.row_numbers()))
+    ranked = pa.StructArray.from_arrays([holders[order], shared.values[order]], ["holders", "node"])
+    typicality = np.bincount(shared.row_numbers(), holders, len(sets)) / np.sqrt(sets.lengths)
+    return (
+        lot.drop_columns(["lot", "shingles"])
+        .append_column("shared", pa.ListArray.from_arrays(shared.offsets.astype(np.int32), ranked))
+        .append_column("typicality", pa.array(typicality))
+    )
+
+
 def _around_centres(trimmed: DataFrame, threshold: float, store: Store) -> DataFrame:
     """Give each set its rarest shingles as ``nodes``, its ``kind``, and its group's ``home``."""
 
