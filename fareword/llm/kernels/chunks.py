@@ -1,11 +1,12 @@
 """Tokenising each distinct stretch of text once, for byte-level BPE with the usual split pattern.
 
-That pattern never joins the last white space before a visible character to anything on its left. So
-a text may be cut there, and its tokens are those of its chunks. Chunks are mostly single words, and
-few of them are new.
+That pattern never joins the last white space before a visible character to anything on its left, or
+a punctuation mark to the letter before it. So a text may be cut there, and its tokens are those of
+its chunks. Chunks are mostly single words, and few of them are new.
 """
 
-from collections.abc import Callable
+import string
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,10 @@ Encode = Callable[[pa.StringArray], pa.ListArray]
 # First bytes of the UTF-8 sequences among which there is white space.
 _MAY_START_BLANK = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
 
-_BLANK, _VISIBLE = 1, 2
+_MARKS = b".,;:!?"
+
+# What a byte can be on the left of a cut; the kind that must follow it is two bits higher.
+_BLANK, _LETTER, _VISIBLE, _MARK = 1, 2, 4, 8
 
 
 class Memo:
@@ -50,16 +54,23 @@ class Memo:
         return tokens
 
 
-def encode_by_chunks(texts: pa.Array, memo: Memo, encode: Encode, uncut: bytes = b"") -> Ragged:
-    """The tokens of each text. There is no cut before white space that one of ``uncut`` follows."""
-    kinds = bytes(
-        _BLANK if byte in WHITESPACE else _VISIBLE * (byte not in _MAY_START_BLANK + uncut)
-        for byte in range(256)
-    )
+def encode_by_chunks(
+    texts: pa.Array, memo: Memo, encode: Encode, special: Sequence[bytes] = ()
+) -> Ragged:
+    """The tokens of each text. No cut parts a ``special`` token, or the white space before one."""
+    members = {
+        _BLANK: set(WHITESPACE),
+        _LETTER: set(string.ascii_letters.encode()),
+        _VISIBLE: set(range(256)).difference(_MAY_START_BLANK, (token[0] for token in special)),
+        _MARK: set(_MARKS).difference(*special),
+    }
+    kinds = bytes(sum(kind for kind in members if byte in members[kind]) for byte in range(256))
     data = Ragged.of_bytes(texts)
     kind = np.frombuffer(data.values.tobytes().translate(kinds), np.uint8)
     is_cut = np.zeros(len(kind) + 1, bool)
-    is_cut[:-2] = (kind[:-1] == _BLANK) & (kind[1:] == _VISIBLE)
+    meeting = kind[:-1] & kind[1:] >> 2
+    is_cut[:-2] = meeting == _BLANK
+    is_cut[1:-1] |= meeting == _LETTER
     is_cut[data.offsets] = True
     cuts = np.flatnonzero(is_cut)
     tokens = Ragged.of_lists(memo.tokens(Ragged(data.values, cuts).to_strings(), encode))

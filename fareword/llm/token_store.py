@@ -154,7 +154,7 @@ class _Encoder:
         self._definition, self._memo = definition, Memo()
         settings = json.loads(definition)
         splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-        self._added_starts = bytes(token["content"].encode()[0] for token in added)
+        self._special = [token["content"].encode() for token in added]
         self._works_by_chunks = (
             settings["normalizer"] is None
             and splitter.get("type") == "ByteLevel"
@@ -174,7 +174,7 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         if self._works_by_chunks:
-            return encode_by_chunks(texts, self._memo, self._encode_each, self._added_starts)
+            return encode_by_chunks(texts, self._memo, self._encode_each, self._special)
         return Ragged.of_lists(self._encode_each(texts))
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
