@@ -68,9 +68,12 @@ def encode_by_chunks(
     data = Ragged.of_bytes(texts)
     kind = np.frombuffer(data.values.tobytes().translate(kinds), np.uint8)
     is_cut = np.zeros(len(kind) + 1, bool)
-    meeting = kind[:-1] & kind[1:] >> 2
-    is_cut[:-2] = meeting == _BLANK
-    is_cut[1:-1] |= meeting == _LETTER
+    # Nothing follows the last byte of a text, whatever the next text starts with.
+    following = np.append(kind >> 2, np.uint8(0))
+    following[data.offsets] = 0
+    meeting = kind & following[1:]
+    is_cut[:-1] = meeting == _BLANK
+    is_cut[1:] |= meeting == _LETTER
     is_cut[data.offsets] = True
     cuts = np.flatnonzero(is_cut)
     tokens = Ragged.of_lists(memo.tokens(Ragged(data.values, cuts).to_strings(), encode))
