@@ -6,6 +6,9 @@ start. The difference of the two sizes per byte of text is its *gain*, which a l
 into the probability of good quality. The curve is fitted on examples that the dictionaries have not
 seen.
 
+A dictionary learns each line once, and no line that both kinds of text have. Otherwise a common
+notice could end up in only one of them, and would decide the score of every short text that has it.
+
 A text that only repeats itself shrinks to almost nothing with either dictionary and so has no gain,
 just like a very short good one. To tell these apart, the curve also sees the smaller of the sizes.
 """
@@ -31,8 +34,9 @@ THRESHOLD = 0.3
 _BAD, _GOOD = 0, 1
 _PIECE_BYTES, _FRAME_BYTES, _LEVEL = 512, 9, 3
 
-# A dictionary is trained on up to this many times its size, and on no less than four times.
-_TRAINING_FACTOR = 16
+# A dictionary is trained on at most one line for each few bytes of its size, and on no less than
+# four times that size. A long line counts as several.
+_BYTES_PER_LINE, _LINE_CHARACTERS = 8, 256
 _SMALLEST_TRAINED_BYTES = 1 << 11
 
 _RIDGE, _NEWTON_STEPS, _TOLERANCE = 0.03, 200, 1e-8
@@ -56,9 +60,10 @@ def fit(
     """Learn from the documents that ``labels`` (``doc_id``, ``quality``) marks 1 (good) or 0 (bad).
 
     At most ``examples_per_label`` documents of each kind are used: half for its dictionary, half
-    for the curve, which is weighted back to the true shares of the labels. Other labels, nulls and
-    empty texts are ignored. With too few examples to tell the kinds apart, texts score about their
-    share of good labels, and without any 0.5.
+    for the curve, which is weighted back to the true shares of the labels. A dictionary learns at
+    most ``dictionary_bytes / 8`` of its half's lines. Other labels, nulls and empty texts are
+    ignored. With too few examples to tell the kinds apart, texts score about their share of good
+    labels, and without any 0.5.
     """
     prepare_workers(docs.sparkSession)
     marked = labels.select("doc_id", F.col("quality").cast("int").alias("label"))
@@ -68,8 +73,9 @@ def fit(
         texts = store(examples.texts)
         # Halving by text keeps copies of a dictionary's examples away from the curve.
         for_curve = F.pmod(F.xxhash64("text"), F.lit(2)) == 1
+        lines = store(_telling_lines(texts.where(~for_curve)))
         bad, good = (
-            _dictionary(texts.where(~for_curve & (F.col("label") == label)), dictionary_bytes)
+            _dictionary(lines.where(F.col("label") == label), dictionary_bytes)
             for label in (_BAD, _GOOD)
         )
         measured = texts.where(for_curve).select("label", _measures(bad, good).alias("measures"))
@@ -127,18 +133,26 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(_LEVEL, known, write_content_size=False, write_dict_id=False)
 
 
-def _dictionary(texts: DataFrame, size: int) -> bytes:
-    """Train on pieces drawn from all parts of ``texts``. Too few to train on serve as they are."""
-    data = F.col("text").cast("binary")
-    starts = F.explode(F.sequence(F.lit(1), F.length(data), F.lit(_PIECE_BYTES))).alias("start")
-    piece = F.substring(data, F.col("start"), _PIECE_BYTES).alias("piece")
-    wanted = _TRAINING_FACTOR * size // _PIECE_BYTES
-    drawn = top_k(texts.select("text", starts).select(piece), wanted, [F.xxhash64("piece")])
-    pieces = drawn.toArrow()["piece"].to_pylist()
-    size = min(size, sum(map(len, pieces)) // 4)
+def _telling_lines(texts: DataFrame) -> DataFrame:
+    """Each different ``line`` that occurs under only one ``label``."""
+    pattern = F.lit(rf"[^\n]{{1,{_LINE_CHARACTERS}}}")
+    line = F.explode(F.regexp_extract_all(F.make_valid_utf8("text"), pattern, 0))
+    return (
+        texts.select("label", line.alias("line"))
+        .groupBy("line")
+        .agg(F.when(F.min("label") == F.max("label"), F.min("label")).alias("label"))
+        .dropna()
+    )
+
+
+def _dictionary(lines: DataFrame, size: int) -> bytes:
+    """Train on ``lines`` drawn by their hash. Too few to train on serve as they are."""
+    drawn = top_k(lines.select("line"), size // _BYTES_PER_LINE, [F.xxhash64("line")])
+    samples = [f"{line}\n".encode() for line in drawn.toArrow()["line"].to_pylist()]
+    size = min(size, sum(map(len, samples)) // 4)
     if size < _SMALLEST_TRAINED_BYTES:
-        return b"".join(pieces)
-    return zstandard.train_dictionary(size, pieces, k=200, d=8, level=_LEVEL).as_bytes()
+        return b"".join(samples)
+    return zstandard.train_dictionary(size, samples, k=200, d=8, level=_LEVEL).as_bytes()
 
 
 def _ascending(table: pa.Table) -> list[tuple[str, str]]:

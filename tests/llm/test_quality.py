@@ -41,6 +41,28 @@ def test_awkward_rows_get_scores_from_their_whole_texts(spark, model):
     assert scores[50] < quality.THRESHOLD < scores[51] == scores[52]
 
 
+def test_a_notice_that_both_kinds_carry_does_not_condemn_a_short_good_text(spark):
+    notices = [prose(25, 5000 + n, vocabulary=300) for n in range(5)]
+
+    def page(n: int) -> str:
+        """All junk carries a notice, but only some of the good text."""
+        return f"{example(n)}\n{notices[n % 5] if n % 4 == 0 or n % 7 == 0 else ''}"
+
+    labels = documents(spark, [(n, int(n % 4 != 0)) for n in range(400)], LABEL_SCHEMA)
+    fitted = quality.fit(documents(spark, [(n, page(n)) for n in range(400)]), labels)
+    assert not [notice for notice in notices if notice[:40].encode() in fitted.bad + fitted.good]
+    rows = [(n, f"{example(n, 40)}\n{notices[n % 5]}") for n in range(1001, 1041, 4)]
+    short = documents(spark, rows)
+    assert_same_rows(quality.keep_good(short, fitted), short)
+
+
+def test_examples_may_be_one_very_long_line_or_the_same_for_both_labels(spark):
+    rows = [(n, example(n, 100_000)) for n in range(16)] + [(20, "either"), (21, "either")]
+    labels = documents(spark, [(n, int(n % 4 != 0)) for n, _ in rows], LABEL_SCHEMA)
+    fitted = quality.fit(documents(spark, rows), labels, dictionary_bytes=1 << 14)
+    assert 0 < len(fitted.good) <= 1 << 14 and len(fitted.bad) <= 1 << 14
+
+
 @pytest.mark.parametrize("labels, expected", [([], 0.5), ([(1, 1), (2, 1)], 0.75)])
 def test_without_both_kinds_of_examples_texts_score_alike(spark, labels, expected):
     docs = documents(spark, [(1, "some text"), (2, "other text")])

@@ -75,7 +75,7 @@ def test_held_out_quality_scores_are_accurate_and_calibrated(spark, medium_dir):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in result)
     tested = [row for row in result if row.held_out and row.doc_id in labels]
     label, score, predicted = np.array([(labels[row.doc_id], *row[2:]) for row in tested]).T
-    assert predicted[label == 1].mean() > 0.99 and predicted[label == 0].mean() < 0.1
+    assert predicted[label == 1].mean() > 0.995 and predicted[label == 0].mean() < 0.05
     assert np.mean((score - label) ** 2) < 0.02 and abs(score.mean() - label.mean()) < 0.02
 
 
