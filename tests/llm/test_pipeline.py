@@ -4,10 +4,17 @@ from hashlib import sha256
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import CLASHING, edited, id_order
+from fareword.llm import quality, queries
+from tests.llm import test_decontamination, test_exact_dedup, test_jaccard_join
+from tests.llm.corpus import CLASHING, awkward_rows, documents, edited, id_order, prose
 from tests.llm.test_quality import example
+from tests.support import assert_same_rows
+
+ITEMS = [(0, prose(20, 3)), (0, prose(20, 3)), (None, None), (1, "")]
 
 
 def write_tables(folder, docs, labels, items) -> str:
@@ -51,5 +58,62 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     assert digests == {n: sha256(text.encode()).hexdigest() for n, text in clean}
 
 
+@pytest.fixture(scope="module")
+def data_dir(tmp_path_factory):
+    docs = [(n, example(n)) for n in range(200)]
+    labels = [(n, int(n % 4 != 0)) for n, _ in docs]
+    return write_tables(tmp_path_factory.mktemp("tables"), docs, labels, ITEMS)
+
+
+@pytest.fixture(scope="module")
+def awkward(spark):
+    """Rows that earlier stages would drop, with columns that are hard to name or compare."""
+    extra = {"meta.data": F.create_map(F.lit("a"), F.lit(1)), "N": F.lit(None).cast("string")}
+    return documents(spark, awkward_rows()).withColumns(extra)
+
+
+def kept_ids(kept, docs):
+    """The ids of ``kept``, which must be unchanged rows of ``docs``."""
+    given, found = docs.collect(), kept.collect()
+    assert kept.dtypes == docs.dtypes and all(row in given for row in found)
+    return sorted((row.doc_id for row in found), key=id_order)
+
+
+def test_the_quality_stage_alone_on_awkward_rows(spark, awkward, data_dir):
+    good = awkward.where("doc_id = 12 OR doc_id IS NULL").withColumn("text", F.lit(example(301)))
+    docs = awkward.union(good)
+    scores = quality.score(docs, queries.quality_model(spark, data_dir)).collect()
+    expected = [doc_id for doc_id, score in scores if score >= quality.THRESHOLD]
+    assert expected.count(12) >= 3 and expected.count(None) >= 4 and not {0, 1} & set(expected)
+    kept = corpus_pipeline.keep_good_quality(spark, docs, data_dir)
+    assert kept_ids(kept, docs) == sorted(expected, key=id_order)
+
+
+def test_the_exact_copies_stage_alone_on_awkward_rows(spark, awkward, data_dir):
+    expected = [row[0] for row in test_exact_dedup.brute_force(awkward_rows()) if row[3]]
+    kept = corpus_pipeline.drop_exact_copies(spark, awkward, data_dir)
+    assert kept_ids(kept, awkward) == sorted(expected, key=id_order)
+
+
+def test_the_near_copies_stage_alone_on_awkward_rows(spark, awkward, data_dir):
+    expected = {class_id for _, class_id, _ in test_jaccard_join.brute_force(awkward_rows())}
+    kept = corpus_pipeline.drop_near_copies(spark, awkward, data_dir)
+    assert kept_ids(kept, awkward) == sorted(expected, key=id_order)
+
+
+def test_the_decontamination_stage_alone_on_awkward_rows(spark, awkward, data_dir):
+    rows = awkward_rows()
+    expected = [row[0] for row in rows if not any(test_decontamination.brute_force([row], ITEMS))]
+    assert len(expected) == len(rows) - 1
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, awkward, data_dir)
+    assert kept_ids(kept, awkward) == sorted(expected, key=id_order)
+
+
+def test_the_encoding_stage_alone_on_awkward_rows(spark, awkward, data_dir):
+    tokens = corpus_pipeline.encode_tokens(spark, awkward, data_dir)
+    expected = [(n, not t, sha256((t or "").encode()).hexdigest()) for n, t in awkward_rows()]
+    assert_same_rows(tokens.select("doc_id", F.col("n_tokens") == 0, "decoded_sha256"), expected)
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [], [], [])).count() == 0
