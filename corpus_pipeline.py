@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return whole rows of the documents. Run it as::
+but the last return whole rows of the documents, with any further columns unchanged, whatever their
+names and nulls. All read texts of any length in full, and give no rows for no rows. Run it as::
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -18,27 +19,46 @@ from fareword.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the compression classifier rejects, null and empty texts included."""
+    """Drop what the compression classifier rejects, null and empty texts included.
+
+    A score exactly on the threshold stays. Only the text decides, so repeated rows stay or go
+    together and a null id doesn't matter.
+    """
     return quality.keep_good(docs, queries.quality_model(spark, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of rows that are equal but for white space, keep one with the smallest id; null is last."""
+    """Of rows that are equal but for white space, keep one with the smallest id; null is last.
+
+    Null and empty texts are equal. Of repeated rows, and of equal texts with one id, one stays.
+    """
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near copies, keep one row with the smallest id; null is last."""
+    """Of each class of near copies, keep one row with the smallest id; null is last.
+
+    Null, empty and blank texts form one class. A pair exactly on the threshold is linked, and of
+    repeated rows one stays.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the benchmark. Null and empty texts stay."""
+    """Drop the documents that contain an item of the benchmark. Null and empty texts stay.
+
+    A containment exactly on the threshold goes. Only the text decides, so repeated rows stay or go
+    together and a null id doesn't matter.
+    """
     return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids``, none for a null text, with digests of them and their decoding."""
+    """Each row's ``token_ids``, with digests of them and of their decoding.
+
+    A null or empty text has no tokens, and of pairs with equal rank the leftmost merges first.
+    Repeated rows and null ids are passed through; other columns are left out.
+    """
     ranks = bpe.read_ranks(queries.tokenizer_path(queries.MULTILINGUAL_RANKS))
     encoded = bpe.encode(docs, ranks, decoded=True)
     return encoded.select("doc_id", *queries.token_digests(), "token_ids")
