@@ -3,7 +3,8 @@
 A word starts as one row per byte. A recursive query joins neighbouring tokens to the merge table
 and contracts the word's leftmost pair of the lowest rank, until no pair is in the table. Decoding
 joins ids to the vocabulary and aggregates their bytes in order. Nothing is shuffled, and a word
-that a worker has met before is not encoded again.
+that a worker has met before is not encoded again. A very long word goes through the query in pieces
+whose seams are verified, so that a step needn't rewrite all of its rows.
 """
 
 import base64
@@ -15,13 +16,14 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareword.llm.common.documents import whole_text
 from fareword.llm.common.tasks import Batches, Columns, in_slices, map_partitions
-from fareword.llm.kernels.chunks import Memo, encode_by_chunks
+from fareword.llm.kernels.chunks import Memo, encode_by_chunks, encode_by_pieces
 from fareword.llm.kernels.ragged import Ragged, offsets_of, ranges
 from fareword.operators.partitioning import spread
 
@@ -48,7 +50,7 @@ LEFTMOST_PAIR = """
     WHERE NOT done AND place IS DISTINCT FROM pair
 """
 
-# For very long words: the leftmost pair and, in the same step, its repeats that would come next.
+# For long pieces: the leftmost pair and, in the same step, its repeats that would come next.
 # Of overlapping repeats every second one is contracted. So there is at most one step per rank.
 LEFTMOST_PAIR_AND_REPEATS = """
     WITH ranked AS (
@@ -72,7 +74,7 @@ LEFTMOST_PAIR_AND_REPEATS = """
     WINDOW along AS (PARTITION BY word ORDER BY place)
 """
 
-# A word that is a token of the vocabulary is that token, whatever the merges would make of it.
+# Any of ``words`` that is in the vocabulary is that token, whatever the merges would make of it.
 ENCODE_WORDS = """
     WITH RECURSIVE whole AS (
         SELECT word, token FROM words JOIN vocabulary USING (bytes)
@@ -155,6 +157,8 @@ class _Codec:
         self._vocabulary = pa.table(
             {"token": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)}
         )
+        self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
         merges = [
             (ranks[token[:cut]], ranks[token[cut:]], rank)
             for token, rank in ranks.items()
@@ -197,13 +201,26 @@ class _Codec:
         return Ragged(tokens.values, tokens.offsets[offsets_of(list(map(len, split)))]).to_lists()
 
     def _encode_words(self, database: duckdb.DuckDBPyConnection, words: pa.Array) -> pa.ListArray:
+        is_cut = pc.binary_length(words).to_numpy() > max(_LONG_WORD_BYTES, self._token_bytes.max())
+        if not is_cut.any():
+            return self._contract(database, words, whole_words=True)
+        merge = partial(self._contract, database, whole_words=False)
+        tokens = [encode_by_pieces(words.filter(is_cut), merge, self._token_bytes).to_lists()]
+        if not is_cut.all():
+            tokens.append(self._contract(database, words.filter(~is_cut), whole_words=True))
+        return pa.concat_arrays(tokens).take(np.argsort(np.argsort(~is_cut, stable=True)))
+
+    def _contract(
+        self, database: duckdb.DuckDBPyConnection, words: pa.Array, whole_words: bool
+    ) -> pa.ListArray:
+        """Run the recursive query. Only ``whole_words`` are first looked up in the vocabulary."""
         spelled = Ragged.of_bytes(words)
         is_long = spelled.lengths > _LONG_WORD_BYTES
         results = []
         for wanted, step in ((~is_long, LEFTMOST_PAIR), (is_long, LEFTMOST_PAIR_AND_REPEATS)):
             if len(numbers := np.flatnonzero(wanted).astype(np.int32)):
-                whole = {"word": numbers, "bytes": words.take(numbers).cast("binary")}
-                database.register("words", pa.table(whole))
+                whole = pa.table({"word": numbers, "bytes": words.take(numbers).cast("binary")})
+                database.register("words", whole if whole_words else whole[:0])
                 database.register("symbols", self._symbols(numbers, spelled.take(numbers)))
                 results.append(pa.table(database.sql(ENCODE_WORDS.format(step=step))))
         rows = pa.concat_tables(results).sort_by("word")

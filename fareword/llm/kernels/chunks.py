@@ -7,12 +7,13 @@ its chunks. Chunks are mostly single words, and few of them are new.
 
 import string
 from collections.abc import Callable, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fareword.llm.kernels.ragged import Ragged
+from fareword.llm.kernels.ragged import Ragged, offsets_of, ranges
 from fareword.llm.kernels.words import WHITESPACE
 
 TOKEN_LISTS = pa.list_(pa.int32())
@@ -27,6 +28,8 @@ _MARKS = b".,;:!?"
 # What a byte can be on the left of a cut; the kind that must follow it is two bits higher.
 _BLANK, _LETTER, _VISIBLE, _MARK = 1, 2, 4, 8
 
+_PIECE_BYTES = 32
+
 
 class Memo:
     """Remembers the tokens of strings, in about ``capacity`` bytes at most."""
@@ -78,3 +81,32 @@ def encode_by_chunks(
     cuts = np.flatnonzero(is_cut)
     tokens = Ragged.of_lists(memo.tokens(Ragged(data.values, cuts).to_strings(), encode))
     return Ragged(tokens.values, tokens.offsets[np.searchsorted(cuts, data.offsets)])
+
+
+def encode_by_pieces(words: pa.Array, merge: Encode, token_bytes: np.ndarray) -> Ragged:
+    """``merge(words)`` for very long words, from pieces that are merged on their own.
+
+    BPE merges across the seam of two pieces only if it also does so when given just the two tokens
+    that meet there. Such seams are given up until none is left. ``token_bytes`` is the length of
+    each token.
+    """
+    data, memo = Ragged.of_bytes(words), Memo()
+    n_seams = np.maximum(data.lengths - 1, 0) // _PIECE_BYTES
+    seams = np.repeat(data.offsets[:-1], n_seams) + _PIECE_BYTES * ranges(1, n_seams)
+    for attempt in count():
+        cuts = np.union1d(data.offsets, seams)
+        tokens = Ragged.of_lists(memo.tokens(Ragged(data.values, cuts).to_strings(), merge))
+        after = tokens.offsets[np.searchsorted(cuts, seams)]
+        left, right = tokens.values[after - 1], tokens.values[after]
+
+        lengths = token_bytes[left] + token_bytes[right]
+        pairs = Ragged(data.values[ranges(seams - token_bytes[left], lengths)], offsets_of(lengths))
+        joined = Ragged.of_lists(memo.tokens(pairs.to_strings(), merge))
+        crossed = joined.values[joined.offsets[:-1]] != left
+        if not crossed.any():
+            return Ragged(tokens.values, tokens.offsets[np.searchsorted(cuts, data.offsets)])
+
+        # In a periodic word one lost seam spoils the next, so ever more of those go with it.
+        numbers = np.arange(len(seams))
+        last_crossed = np.maximum.accumulate(np.where(crossed, numbers, -np.inf))
+        seams = seams[numbers - last_crossed >= 2**attempt]

@@ -40,6 +40,30 @@ def test_the_lowest_rank_goes_first_and_among_equals_the_leftmost(spark):
     assert_same_rows(bpe.encode(docs, ranks), expected)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_very_long_words_whose_merges_cross_most_seams(spark, seed):
+    # A made-up vocabulary of two letters, with tokens that are longer than a piece.
+    draw, tokens = random.Random(seed), [b"a", b"b"]
+    while len(tokens) < 80:
+        token = draw.choice(tokens) + draw.choice(tokens)
+        tokens += [token] if token not in tokens and len(token) < 200 else []
+    ranks = BYTES | {token: rank for rank, token in enumerate(tokens[2:], 256)}
+    words = [b"".join(draw.choices(tokens[:kinds], k=300)) for kinds in (2, 5, 20, 80)]
+    words += [b"b" + b"a" * 5000, b"ab" * 999, b"aab" * 999, *tokens[-20:]]
+    library = tiktoken.Encoding(
+        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
+    rows = [(n, f"{word.decode()} ab") for n, word in enumerate(words)]
+    expected = [(n, library.encode_ordinary(text)) for n, text in rows]
+    assert_same_rows(bpe.encode(documents(spark, rows), ranks), expected)
+
+
+def test_only_a_whole_word_may_be_a_token_that_no_merge_makes(spark):
+    ranks = BYTES | {b"x" * 32: 256, b"x" * 200: 257}
+    docs = documents(spark, [(0, "x" * 32), (1, "x" * 160), (2, "x" * 200)])
+    assert_same_rows(bpe.encode(docs, ranks), [(0, [256]), (1, [120] * 160), (2, [257])])
+
+
 def test_decoding_keeps_partial_characters_and_flags_unknown_ids(spark):
     lists = [(0, [104, 195]), (1, []), (2, None), (3, [104, 999]), (None, [104, None])]
     decoded = bpe.decode(from_rows(spark, lists, "doc_id long, token_ids array<int>"), BYTES)
