@@ -88,12 +88,11 @@ ENCODE_WORDS = """
 """
 
 # Bytes are joined as hexadecimal text, since a token may be part of a character. An unknown id
-# leaves its list without a row.
+# makes its list null.
 DECODE_LISTS = """
-    SELECT list, unhex(string_agg(hex, '' ORDER BY place)) AS bytes
+    SELECT list, CASE WHEN count(hex) = count(*) THEN unhex(string_agg(hex, '' ORDER BY place)) END
     FROM ids LEFT JOIN vocabulary USING (token)
     GROUP BY list
-    HAVING count(hex) = count(*)
 """
 
 _LONG_WORD_BYTES = 128
@@ -183,16 +182,16 @@ class _Codec:
         return encode_by_chunks(texts, self._chunks, encode_chunks).to_lists()
 
     def decode(self, database: duckdb.DuckDBPyConnection, lists: pa.ListArray) -> pa.Array:
-        """The bytes of each list of tokens."""
-        decoded = []
-        for part in in_slices([pa.record_batch({"ids": lists})], _DECODE_IDS, "ids"):
-            lengths, tokens = part["ids"].value_lengths().to_numpy(), part["ids"].flatten()
-            number = np.repeat(np.arange(len(part), dtype=np.int32), lengths)
-            place = np.arange(len(tokens), dtype=np.int32)
-            database.register("ids", pa.table({"list": number, "place": place, "token": tokens}))
-            found = dict(database.execute(DECODE_LISTS).fetchall())
-            decoded += [found.get(row) if length else b"" for row, length in enumerate(lengths)]
-        return pa.array(decoded, pa.binary())
+        """The bytes of each list of tokens. A long list takes several queries."""
+        number = np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy())
+        place = np.arange(len(number), dtype=np.int32)
+        ids = pa.table({"list": number, "place": place, "token": lists.flatten()})
+        parts = [[] for _ in range(len(lists))]
+        for start in range(0, len(ids), _DECODE_IDS):
+            database.register("ids", ids[start : start + _DECODE_IDS])
+            for row, part in database.execute(DECODE_LISTS).fetchall():
+                parts[row].append(part)
+        return pa.array([None if None in row else b"".join(row) for row in parts], pa.binary())
 
     def _encode_chunks(self, database: duckdb.DuckDBPyConnection, chunks: pa.Array) -> pa.ListArray:
         split = list(map(regex.compile(SPLIT_PATTERN).findall, chunks.to_numpy(False)))

@@ -70,6 +70,13 @@ def test_decoding_keeps_partial_characters_and_flags_unknown_ids(spark):
     assert_same_rows(decoded, [(0, b"h\xc3"), (1, b""), (2, b""), (3, None), (None, None)])
 
 
+def test_very_long_lists_decode_in_order_and_one_unknown_id_spoils_only_its_own(spark):
+    data = random.Random(0).randbytes(300_000)
+    lists = [(0, list(data)), (1, [*data, 999]), (2, [104])]
+    encoded = from_rows(spark, lists, "doc_id long, token_ids array<int>").coalesce(1)
+    assert_same_rows(bpe.decode(encoded, BYTES), [(0, data), (1, None), (2, b"h")])
+
+
 def test_no_rows(spark):
     assert bpe.encode(documents(spark, []), BYTES, decoded=True).count() == 0
 
