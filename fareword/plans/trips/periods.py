@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareword.operators.drift import largest_gaps
 from fareword.operators.schemas import columns_by_name, stack
 from fareword.operators.sketches import approximate_quantiles
 from fareword.operators.summaries import profile_columns
@@ -121,6 +122,16 @@ def estimate_quantiles(trips: DataFrame) -> DataFrame:
     return approximate_quantiles(with_duration(trips), measures, (1, 25, 50, 75, 99), 0.001)
 
 
+def drift(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How far the distributions of distance, total, passengers and minutes moved, and where most.
+
+    Every non-null value counts, whatever its date or size. Means can stay while these move.
+    """
+    measures = {name: F.col(name) for name in ("trip_distance", "total_amount", "passenger_count")}
+    measures["minutes"] = F.col(MINUTES)
+    return largest_gaps(with_duration(before), with_duration(after), measures)
+
+
 @contextmanager
 def _reading(period: str, path: str) -> Iterator[None]:
     try:
