@@ -16,17 +16,16 @@ from fareword.sources.files import read_csv
 
 ZONE_KEY = "LocationID"
 ENDS = {"pickup": ORIGIN, "dropoff": DESTINATION}
-
-_NAME_COLUMNS = ("Borough", "Zone", "service_zone")
+NAME_COLUMNS = ("Borough", "Zone", "service_zone")
 
 
 def read_zone_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Load the lookup from CSV. Names stay as written; an id that isn't a whole number is null."""
-    zones = read_csv(spark, path, _NAME_COLUMNS, multiline)
+    zones = read_csv(spark, path, NAME_COLUMNS, multiline)
     require_columns(zones, [ZONE_KEY, "Borough", "Zone"])
     key = F.col(ZONE_KEY)
     if not isinstance(zones.select(key).schema[0].dataType, IntegralType):
-        zones = read_csv(spark, path, (ZONE_KEY, *_NAME_COLUMNS), multiline)
+        zones = read_csv(spark, path, (ZONE_KEY, *NAME_COLUMNS), multiline)
         key = F.when(key.rlike(r"\A[+-]?[0-9]+\z"), key)
     return zones.withColumn(ZONE_KEY, key.try_cast("bigint"))
 
