@@ -34,10 +34,14 @@ def is_punctuation(token: Column) -> Column:
     return F.contains(F.lit(string.punctuation), token)
 
 
+def word_core(token: Column | str) -> Column:
+    """A token from its first to its last letter, mark or digit; empty if it has none."""
+    return F.regexp_extract(token, _WORD_CORE, 0)
+
+
 def strip_punctuation(token: Column | str) -> Column:
-    """A token from its first to its last letter, mark or digit, with apostrophes made straight."""
-    core = F.regexp_extract(token, _WORD_CORE, 0)
-    return F.replace(core, F.lit("\N{RIGHT SINGLE QUOTATION MARK}"), F.lit("'"))
+    """A token's ``word_core`` with its apostrophes made straight."""
+    return F.replace(word_core(token), F.lit("\N{RIGHT SINGLE QUOTATION MARK}"), F.lit("'"))
 
 
 def neighbour_pairs(tokens: Column) -> Column:
