@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fareword.operators.partitioning import spread
 from fareword.operators.words import StopList, count_words
-from fareword.plans.books import counts, library, phrases, reading, topics, vocabulary
+from fareword.plans.books import counts, library, phrases, reading, search, topics, vocabulary
 from fareword.sources.files import read_lines, write_lines
 from fareword.sources.scratch import scratch_folder
 from fareword.sources.tables import read_table
@@ -143,6 +143,13 @@ def book_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return library.keywords(_lines(spark, data_dir), _stop_list(spark, data_dir))
 
 
+def book_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a word index without any language's stop words; find each title's ten best books."""
+    lines, books, stop_words = _library(spark, data_dir)
+    index = search.write_index(lines, StopList(stop_words), scratch_folder(spark, "index"))
+    return search.best_books(index, books.select("book_id", "title").toDF("search_id", "text"))
+
+
 def edition_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each translation against its original, each cleaned with the stop list of its language."""
     return library.compare_editions(*_library(spark, data_dir))

@@ -23,10 +23,12 @@ from fareword.plans.trips import (
     periods,
     quality,
     records,
+    repair,
     routes,
     tips,
     traffic,
     views,
+    zone_history,
     zones,
 )
 from fareword.plans.trips.features import DROPOFF, MINUTES, PICKUP, ROUTE, with_trip_id
@@ -107,6 +109,19 @@ def zone_lookup_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.read_zone_csv(spark, landed)
 
 
+def zone_lookup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the lookup's CSV edition to the stored one, and count each version's pickups.
+
+    The trips of 2019 use the stored edition and those of 2025 the new one, which is offered twice.
+    """
+    history = zone_history.ZoneHistory(spark, scratch_folder(spark, "zone-history"))
+    newer = zone_lookup_csv(spark, data_dir)
+    for edition, lookup in ((1, _zones(spark, data_dir)), (2, newer), (2, newer)):
+        history.apply(edition, lookup)
+    trips = {1: _trips(spark, data_dir, "2019"), 2: _trips(spark, data_dir, "2025")}
+    return zone_history.with_pickups(zone_history.changes(history.read(), 1, 2), trips)
+
+
 def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's row key, duration and calendar columns, also offered as the view ``trips``."""
     calendar = ("pickup_date", "pickup_hour", "time_period", "day_of_week", "day_name")
@@ -155,6 +170,11 @@ def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.compare_periods(spark, _paths(data_dir))
 
 
+def period_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the distributions of four measures moved between the months, and where most."""
+    return periods.drift(_trips(spark, data_dir, "2019"), _trips(spark, data_dir, "2025"))
+
+
 def period_charge_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The part of the mean total that each charge makes up, per month."""
     return periods.per_period(spark, _paths(data_dir), periods.charge_breakdown)
@@ -302,6 +322,13 @@ def trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quarantine(_trips(spark, data_dir), scratch_folder(spark, "quarantine")).account
 
 
+def trip_value_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the trips of 2025 with typical distances and passengers in place of unusable ones."""
+    trips, output_dir = _trips(spark, data_dir, "2025"), scratch_folder(spark, "repaired")
+    repaired = ("trip_distance", "distance_source", "passenger_count", "passenger_source")
+    return repair.store_repaired(trips, output_dir).select(PICKUP, *ROUTE, *repaired)
+
+
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The negative fares of 2025, set against the charges that they reverse."""
     return quality.match_refunds(_trips(spark, data_dir, "2025"))
