@@ -17,8 +17,8 @@ VOCABULARY = [f"w{number}" for number in range(60)]
 def made_up_texts(count, longest, seed):
     """Texts in which a few words are very common, as they are in prose."""
     chance, weights = random.Random(seed), [1 / place for place in range(1, len(VOCABULARY) + 1)]
-    texts = (chance.choices(VOCABULARY, weights, k=chance.randint(1, longest)) for _ in range(count))
-    return list(map(" ".join, texts))
+    lengths = (chance.randint(1, longest) for _ in range(count))
+    return [" ".join(chance.choices(VOCABULARY, weights, k=length)) for length in lengths]
 
 
 def index_of(spark, books, folder):
@@ -68,6 +68,6 @@ def test_a_rerun_replaces_the_index_and_wordless_searches_find_nothing(spark, tm
     stored = spark.read.parquet(str(tmp_path)).select("word", "book_id", "n")
     assert_same_rows(stored, [("whale’s", 0, 1), ("tale", 0, 2), ("whale's", 2, 1)])
 
-    searches = searches_of(spark, [None, "", " the ... ", "library", "(WHALE'S)", "whale's whale's"])
-    found = best_books(read_index(spark, str(tmp_path)), searches)
+    texts = [None, "", " the ... ", "library", "(WHALE'S)", "whale's whale's"]
+    found = best_books(read_index(spark, str(tmp_path)), searches_of(spark, texts))
     assert_same_rows(found.drop("score"), [(4, 1, 2), (5, 1, 2)])
