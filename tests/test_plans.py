@@ -45,6 +45,10 @@ def rows_scanned(events: list[dict], table: str) -> int:
         ("refund_matching", "trips_2025", 2),
         ("word_count_no_stopwords", "book_lines", 1),
         ("word_dictionary_export", "book_lines", 1),
+        ("book_search", "book_lines", 1),
+        ("period_drift", "trips_2019", 1),
+        ("trip_value_repair", "trips_2025", 2),
+        ("zone_lookup_refresh", "trips_2025", 1),
     ],
 )
 def test_passes_of_all_jobs_over_the_input(spark, tiny_dir, tmp_path, name, table, passes):
