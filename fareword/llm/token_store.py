@@ -41,6 +41,7 @@ from fareword.llm.common.workspace import workspace
 from fareword.llm.kernels import dac
 from fareword.llm.kernels.chunks import TOKEN_LISTS, Memo, encode_by_chunks
 from fareword.llm.kernels.ragged import Ragged, offsets_of, run_offsets
+from fareword.operators.joins import lookup_join
 from fareword.sources.folder import Folder
 
 _INDEX_SCHEMA = "doc_id long, start long, n_tokens long, file string, segment long, first long"
@@ -118,7 +119,7 @@ def tokens_at(requests: DataFrame, path: str) -> DataFrame:
     """``doc_id``, ``position`` and the ``token_id`` there, for each row of ``requests``.
 
     Positions count from 0 within a document. Only a few bytes are read for each, and one that the
-    store doesn't have gives null.
+    store doesn't have gives null. The requests for one much-read document are split between tasks.
     """
     spark = requests.sparkSession
     folder = Folder(spark, f"{path}/tokens").uri
@@ -134,7 +135,7 @@ def tokens_at(requests: DataFrame, path: str) -> DataFrame:
             yield [batch["doc_id"], batch["position"], found]
 
     asked = requests.select(F.col("doc_id").cast("long"), F.col("position").cast("long"))
-    located = asked.join(read_index(spark, path), "doc_id", "left")
+    located = lookup_join(asked, read_index(spark, path), ["doc_id"], "left")
     stored = F.coalesce(F.col("position").between(0, F.col("n_tokens") - 1), F.lit(False))
     in_file_order = located.where(stored).sortWithinPartitions("start", "position")
     found = map_partitions(in_file_order, fetch, "doc_id long, position long, token_id int")

@@ -30,13 +30,15 @@ def test_awkward_rows_come_back_in_id_order(spark, tmp_path, name):
     assert [row.start for row in stored] == [0, *ends[:-1]]
 
 
-def test_single_tokens_are_fetched_by_document_and_position(spark, tmp_path):
+@pytest.mark.parametrize("limits", [{}, AS_IF_HUGE], ids=["broadcast index", "salted index"])
+def test_single_tokens_are_fetched_by_document_and_position(spark, tmp_path, limits):
     docs = documents(spark, [(1, "Hello world"), (2, None)])
     token_store.write_tokens(docs, tmp_path, tokenizer_path(TOKENIZER))
     expected = [(1, 0, 15496), (1, 1, 995), (1, 1, 995), (1, 2, 0), (2, 0, 0)]
     expected += [(1, 3, None), (1, -1, None), (1, None, None), (3, 0, None), (None, 0, None)]
     requests = from_rows(spark, [row[:2] for row in expected], "doc_id long, position int")
-    assert_same_rows(token_store.tokens_at(requests, tmp_path), expected)
+    with settings(spark, limits):
+        assert_same_rows(token_store.tokens_at(requests, tmp_path), expected)
 
 
 def test_no_rows_give_an_empty_store_that_is_not_overwritten(spark, tmp_path):
