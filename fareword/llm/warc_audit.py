@@ -193,7 +193,8 @@ def _findings(extents: DataFrame, replicas: list[str], store: Store) -> DataFram
         key = ["replica", "file", "digest"]
         others = departures.select("replica", "file", f"{other}.digest").dropna().distinct()
         marked = rows.withColumn("digest", F.col(f"{side}.digest"))
-        joined = marked.join(others.withColumn(flag, F.lit(True)), key, "left")
+        # All extents of a lost file have one key, with a null digest, which the join must split.
+        joined = lookup_join(marked, store(others.withColumn(flag, F.lit(True))), key, "left")
         return joined.fillna({flag: False}).drop("digest")
 
     flagged = elsewhere(departures, "expected", "found", "moved")

@@ -9,7 +9,7 @@ import pytest
 from fareword.llm import warc_audit
 from fareword.llm.common.workspace import workspace
 from fareword.llm.kernels.warc import WarcFile
-from tests.support import assert_same_rows
+from tests.support import AS_IF_HUGE, assert_same_rows, settings
 
 
 def record(number: int, payload: bytes | None = None) -> bytes:
@@ -86,6 +86,16 @@ def test_every_kind_of_damage_is_located_and_outvoted(spark, tmp_path, split_byt
             assert source[row.offset : row.offset + row.length] in good[row.file]
 
 
+def test_a_lost_file_with_most_records_is_reported_without_any_broadcast(spark, tmp_path):
+    large, small = [record(n, b"payload") for n in range(600)], [record(700), record(701)]
+    files = {"large.warc": large, "small.warc": small}
+    replicas = write(tmp_path, whole=files, harmed={"small.warc": small[1:]})
+    with settings(spark, AS_IF_HUGE):
+        findings = warc_audit.audit(spark, replicas).select("replica", "problem", "record_id")
+    missing = [("harmed", "missing", f"r{n}") for n in (*range(600), 700)]
+    assert_same_rows(findings, [*missing, ("harmed", "moved", "r701")])
+
+
 def test_the_descent_visits_only_the_damaged_range(spark, tmp_path):
     records = [record(n) for n in range(2000)]
     damaged = [*records[:1500], flipped(records[1500]), *records[1501:]]
