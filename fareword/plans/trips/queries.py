@@ -110,10 +110,7 @@ def zone_lookup_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_lookup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the lookup's CSV edition to the stored one, and count each version's pickups.
-
-    The trips of 2019 use the stored edition and those of 2025 the new one, which is offered twice.
-    """
+    """Apply the lookup's CSV edition to the stored one, and count each version's pickups."""
     history = zone_history.ZoneHistory(spark, scratch_folder(spark, "zone-history"))
     newer = zone_lookup_csv(spark, data_dir)
     for edition, lookup in ((1, _zones(spark, data_dir)), (2, newer), (2, newer)):
