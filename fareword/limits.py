@@ -26,6 +26,9 @@ BROADCAST_BYTES = Limit("spark.fareword.broadcastBytes", 64 << 20)
 # Most rows of one group that a single task may hold; a larger group is split.
 GROUP_ROWS = Limit("spark.fareword.groupRows", 1 << 20)
 
+# About the most entries of a sparse matrix that one task multiplies; more are cut into more tiles.
+TILE_ENTRIES = Limit("spark.fareword.tileEntries", 4 << 20)
+
 # Longest stop list that travels inside the query plan; a longer one is joined as a table.
 INLINE_WORDS = Limit("spark.fareword.inlineWords", 5_000)
 

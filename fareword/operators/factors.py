@@ -2,7 +2,7 @@
 
 The leading singular vectors are found by subspace iteration with momentum (Xu et al., 2018) and
 then rotated until each row loads on few of them (Rohe and Zeng, 2023). Every product with the
-matrix is a join and an aggregation; only sums whose size depends on the number of factors are
+matrix is taken tile by tile; only sums whose size doesn't depend on that of the matrix are
 fetched. Both steps run until they settle, so the result doesn't depend on the random start.
 """
 
@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from fareword.operators.joins import cached_joiner, fits_broadcast
 from fareword.operators.summaries import cross_products
+from fareword.operators.tiles import TiledMatrix
 from fareword.sources.scratch import checkpoint
 
 # Directions followed beyond those asked for, which makes the leading ones settle sooner.
@@ -39,7 +39,6 @@ def rotated_factors(
     exceeds ``tolerance`` times the strongest one's variance; failing that, an error is raised.
     """
     with ExitStack() as lifetime:
-        lifetime.callback(entries.persist().unpersist)
         vectors = _leading_directions(_Matrix(entries, lifetime), k, tolerance, max_passes, seed)
     factors = _factors(vectors)
     if not factors:
@@ -56,7 +55,7 @@ class _Matrix:
     """A matrix with rows of length 1, laid out once for all the products that are asked of it."""
 
     def __init__(self, entries: DataFrame, lifetime: ExitStack):
-        self._entries, self._lifetime, self._joiners = entries, lifetime, {}
+        self._tiles = TiledMatrix(entries, lifetime)
 
     def times_noise(self, width: int, seed: int) -> DataFrame:
         """Each row's original ``length``, and as factors its products with random vectors."""
@@ -64,24 +63,17 @@ class _Matrix:
         length = F.sqrt(F.sum(value * value))
         noise = (F.hash("column", F.lit(seed), F.lit(n)) / 2**31 for n in range(width))
         sums = (F.try_divide(F.sum(value * factor), length) for factor in noise)
-        return checkpoint(self._entries.groupBy("row").agg(length.alias("length"), *_named(sums)))
+        by_row = self._tiles.entries.groupBy("row")
+        return checkpoint(by_row.agg(length.alias("length"), *_named(sums)))
 
     def with_images(self, rows: DataFrame) -> DataFrame:
         """Add as ``image`` of each factor its product with the transpose and then the matrix."""
-        names = _names(rows)
-        scaled = rows.selectExpr("row", *(f"try_divide({n}, length) AS {n}" for n in names))
-        sums = [F.expr(f"sum(value * {name})") for name in names]
-        columns = self._join(scaled, "row").groupBy("column").agg(*_named(sums))
-        products = self._join(columns, "column").groupBy("row").agg(*_named(sums, "image"))
+        factors = (F.expr(f"try_divide({name}, length)") for name in _names(rows))
+        scaled = rows.select("row", *_named(factors, "image"))
+        products = self._tiles.gram_times(scaled, _names(scaled, "image"))
         images = {name: F.try_divide(name, "length") for name in _names(products, "image")}
         return checkpoint(rows.join(products, "row").withColumns(images))
 
-    def _join(self, vectors: DataFrame, key: str) -> DataFrame:
-        if key not in self._joiners:
-            small = fits_broadcast(vectors)
-            self._joiners[key] = cached_joiner(self._entries, [key], small, self._lifetime)
-        return self._joiners[key](vectors, "inner")
-
 
 def _leading_directions(
     matrix: _Matrix, k: int, tolerance: float, max_passes: int, seed: int
