@@ -7,7 +7,7 @@ from fareword.operators.ordering import number_rows, running_totals
 from fareword.operators.sketches import distinct_sketch, frequent_items, with_merge_group
 from fareword.operators.words import StopList, count_words, tokenize
 from fareword.sources.outputs import Output
-from fareword.sources.scratch import checkpoint
+from fareword.sources.scratch import checkpoint, stage
 
 
 def dictionary(lines: DataFrame, stop_list: StopList) -> DataFrame:
@@ -23,7 +23,9 @@ def dictionary(lines: DataFrame, stop_list: StopList) -> DataFrame:
         F.min("book_id").alias("first_book_id"),
         F.min_by("line_no", "book_id").alias("first_line_no"),
     )
-    numbered = number_rows(stop_list.clean(entries), ["word"], "position", store=checkpoint)
+    # A sort evaluates its input twice, and the entries are far smaller than their partial counts.
+    cleaned = stage(stop_list.clean(entries))
+    numbered = number_rows(cleaned, ["word"], "position", store=checkpoint)
     return numbered.select("word", "position", *entries.columns[1:])
 
 

@@ -70,6 +70,14 @@ def logged_events(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
     events += map(json.loads, (folder / "events").read_text().splitlines())
 
 
+def shuffled_bytes(events: list[dict]) -> tuple[int, int]:
+    """The bytes that all logged tasks have written to shuffles, and those that they have read."""
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    written = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    reads = (task["Shuffle Read Metrics"] for task in tasks)
+    return written, sum(read["Local Bytes Read"] + read["Remote Bytes Read"] for read in reads)
+
+
 def ask_duckdb(data_dir: str, sql: str) -> pa.Table:
     """Answer SQL over the tables of a data folder."""
     with duckdb.connect() as database:

@@ -45,6 +45,24 @@ def test_dictionary_files_are_sorted_in_name_order(spark, tiny_dir, odd_dir, tmp
     assert_same_rows(spark.read.parquet(str(tmp_path)), expected)
 
 
+def test_dictionary_of_null_empty_and_repeated_lines(spark, tmp_path):
+    # Made-up lines. Those without a book count as one more book, which is never the first.
+    placed = [
+        (2, 5, "Whale the whale"),
+        (2, 5, "Whale the whale"),
+        (3, 1, "whale , sea"),
+        (None, 0, "whale ghost"),
+        (1, None, "sea"),
+        (1, 1, None),
+        (1, 2, ""),
+    ]
+    lines = from_rows(spark, placed, "book_id long, line_no long, line string")
+    assert_same_rows(
+        vocabulary.export_dictionary(lines, StopList(), tmp_path),
+        [("ghost", 1, 1, 1, None, None), ("sea", 2, 2, 2, 1, None), ("whale", 3, 6, 3, 2, 5)],
+    )
+
+
 def test_a_set_phrase_outranks_a_more_frequent_pair_of_common_words(spark):
     # A made-up book in which four common words pair up freely.
     common = ["old", "man", "good", "day"]

@@ -7,7 +7,7 @@ import pytest
 from fareword.catalog import named_queries
 from fareword.limits import BROADCAST_BYTES
 from fareword.sources.tables import read_table
-from tests.support import logged_events, plan_of, settings
+from tests.support import logged_events, plan_of, settings, shuffled_bytes
 
 
 @pytest.fixture
@@ -74,6 +74,13 @@ def test_the_dictionary_is_sorted_once(spark, tiny_dir, tmp_path):
     assert sum("rangepartitioning" in event["physicalPlanDescription"] for event in started) == 1
 
 
+def test_the_dictionary_reads_each_shuffle_once(spark, tiny_dir, tmp_path):
+    with logged_events(spark, tmp_path) as events:
+        named_queries()["word_dictionary_export"](spark, tiny_dir)
+    written, read = shuffled_bytes(events)
+    assert read == written > 0
+
+
 @pytest.mark.parametrize(
     "name",
     ["outlier_counts", "shortest_longest_trips", "refund_matching", "word_count_no_stopwords"],
