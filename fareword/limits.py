document_shards (op7): shuffle keys and slots, not whole records

Symptom: Writing 0.51 GB of documents to eight shards wrote and read 572 MB of shuffle data.
Evidence: All of it came from one range exchange, which carried every text through a sort that only numbers the keys.
Fix: write_shards stores each input partition as a few buckets, sorts the keys alone and joins the slots back within the buckets, with no new broadcast. It briefly registers a scratch table for that, and each partition now writes its own file to each shard. More than 16 shards, or a bucket with too many rows for a task, still take the whole-record sort.
Effect: at 0.6 GB of input CPU 184 -> 194 s, shuffle 0.70 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 1.86 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 102 -> 35 MB; at 6 GB of input CPU 635 -> 611 s, shuffle 6.96 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 24.52 -> 18.57 GB, longest task 4 -> 9 s, peak JVM execution memory of a task 237 -> 68 MB; with hot keys, at 0.6 GB of input CPU 149 -> 197 s, shuffle 0.21 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.57 GB, longest task 2 -> 5 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -32,5 +32,8 @@ TILE_ENTRIES = Limit("spark.fareword.tileEntries", 4 << 20)
 # Longest stop list that travels inside the query plan; a longer one is joined as a table.
 INLINE_WORDS = Limit("spark.fareword.inlineWords", 5_000)
 
+# Most shards that each get a file from every input partition; for more, the records are shuffled.
+DIRECT_SHARDS = Limit("spark.fareword.directShards", 16)
+
 # Most bytes of files in one batch of a stream, which is also the most that a failure repeats.
 BATCH_BYTES = Limit("spark.fareword.batchBytes", 64 << 30)

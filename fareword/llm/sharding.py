@@ -11,11 +11,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareword.limits import DIRECT_SHARDS, GROUP_ROWS
 from fareword.llm.common.workspace import dropping_shuffle_files
-from fareword.operators.ordering import number_rows
+from fareword.operators.ordering import number_rows, with_row_id
+from fareword.sources.buckets import BUCKET, joining_within_buckets, stage_in_buckets
 
 Shards = int | Mapping[int, float]
 
+# A task sorts one bucket beside its slots, and both together should be well below a partition.
+_BUCKETS_PER_PARTITION = 4
+
 
 def shard_of(key: Column | str, shards: Shards) -> Column:
     """The shard that wins ``key``, which is read as text so that its type doesn't matter.
@@ -23,10 +28,8 @@ def shard_of(key: Column | str, shards: Shards) -> Column:
     ``shards`` is a number of equal shards, counted from 0, or a weight for each shard number. A
     shard's expected share of the keys is its share of the weight.
     """
-    weights = dict.fromkeys(range(shards), 1) if isinstance(shards, int) else shards
-    if not any(weights.values()) or not all(0 <= w < math.inf for w in weights.values()):
-        raise ValueError("weights must be finite and not negative, and one of them positive")
-    numbers = [number for number, weight in weights.items() if weight]
+    weights = _weights(shards)
+    numbers = list(weights)
     text = (F.col(key) if isinstance(key, str) else key).cast("string")
 
     def lot(shard: Column, weight: Column) -> Column:
@@ -38,31 +41,40 @@ def shard_of(key: Column | str, shards: Shards) -> Column:
     return F.array_min(lots)["shard"]
 
 
-def assign_shards(records: DataFrame, shards: Shards, key: str = "doc_id") -> DataFrame:
+def assign_shards(
+    records: DataFrame, shards: Shards, key: str = "doc_id", in_place: bool = False
+) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, which counts from 0 in the order of ``key``.
 
     Only the key decides, so nulls and texts of any length in other columns are carried along.
     Columns that are already called ``shard`` or ``slot`` are replaced. Rows with one key, repeated
     rows among them, get neighbouring slots in one shard; null is a key like any other and comes
     first. No rows give no rows.
+
+    ``in_place`` sorts only the keys and joins their slots back. The records aren't shuffled then,
+    provided that the result is evaluated inside ``joining_within_buckets``.
     """
     placed = records.select(
         shard_of(key, shards).alias("shard"), F.col(key).alias("key"), F.struct("*").alias("record")
     )
-    # Numbering the whole table in slices, not each shard in a task, allows shards of any size.
-    with dropping_shuffle_files(records.sparkSession):
-        numbered = number_rows(placed, ["shard", "key"], "place")
-    firsts = numbered.groupBy("shard").agg(F.min("place").alias("first"))
-    slot = F.col("place") - F.col("first")
-    record = F.col("record").withField("shard", F.col("shard")).withField("slot", slot)
-    return numbered.join(F.broadcast(firsts), "shard").select(F.inline(F.array(record)))
+    slotted = _with_slots_in_place(placed, shards) if in_place else _with_slots(placed)
+    record = F.col("record").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
+    return slotted.select(F.inline(F.array(record)))
 
 
 def write_shards(records: DataFrame, path: str, shards: Shards, key: str = "doc_id") -> DataFrame:
-    """Write the rows of ``assign_shards`` to new Parquet folders ``shard=N``; return the copy."""
-    assigned = assign_shards(records, shards, key)
-    assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
-    return records.sparkSession.read.schema(assigned.schema).parquet(path)
+    """Write the rows of ``assign_shards`` to new Parquet folders ``shard=N``; return the copy.
+
+    Each file is sorted by slot. Up to ``DIRECT_SHARDS`` shards get a file from every partition of
+    ``records``, and only keys are shuffled. For more, those files would be too small. Store
+    ``records`` first if they come from costly shuffles, which run once more to count partitions.
+    """
+    spark = records.sparkSession
+    in_place = len(_weights(shards)) <= DIRECT_SHARDS.of(spark)
+    assigned = assign_shards(records, shards, key, in_place)
+    with joining_within_buckets(spark):
+        assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return spark.read.schema(assigned.schema).parquet(path)
 
 
 def moves(records: DataFrame, before: Shards, after: Shards, key: str = "doc_id") -> DataFrame:
@@ -70,3 +82,40 @@ def moves(records: DataFrame, before: Shards, after: Shards, key: str = "doc_id"
     return records.select(
         key, shard_of(key, before).alias("from_shard"), shard_of(key, after).alias("to_shard")
     ).where(F.col("from_shard") != F.col("to_shard"))
+
+
+def _weights(shards: Shards) -> dict[int, float]:
+    """The weight of every shard that can win a key."""
+    weights = dict.fromkeys(range(shards), 1) if isinstance(shards, int) else shards
+    if not any(weights.values()) or not all(0 <= w < math.inf for w in weights.values()):
+        raise ValueError("weights must be finite and not negative, and one of them positive")
+    return {number: weight for number, weight in weights.items() if weight}
+
+
+def _with_slots(placed: DataFrame, *ties: str) -> DataFrame:
+    # Numbering the whole table in slices, not each shard in a task, allows shards of any size.
+    with dropping_shuffle_files(placed.sparkSession):
+        numbered = number_rows(placed, ["shard", "key", *ties], "place")
+    firsts = numbered.groupBy("shard").agg(F.min("place").alias("first"))
+    slot = F.col("place") - F.col("first")
+    return numbered.join(F.broadcast(firsts), "shard").withColumn("slot", slot)
+
+
+def _with_slots_in_place(placed: DataFrame, shards: Shards) -> DataFrame:
+    """Store each partition as a few buckets, number the keys, and send each bucket its slots."""
+    numbers = list(_weights(shards))
+    partitions = max(placed.rdd.getNumPartitions(), 1)
+    parts = min(len(numbers), _BUCKETS_PER_PARTITION)
+    bucket = F.spark_partition_id() * parts + F.array_position(F.lit(numbers), placed.shard) % parts
+    # Stored row ids stay the same when a task is retried, and keep equal keys in input order.
+    stored = stage_in_buckets(with_row_id(placed, "row"), bucket, partitions * parts)
+
+    # A task holds the slots of its bucket in a hash table, which can't spill.
+    largest = stored.groupBy(BUCKET).count().agg(F.max("count")).first()[0] or 0
+    if largest > GROUP_ROWS.of(placed.sparkSession):
+        return _with_slots(stored, "row")
+
+    # Keys compress so well that slices sized by their shuffled bytes would hold too many rows.
+    keys = stored.drop("record").repartitionByRange(partitions, "shard", "key", "row")
+    slots = _with_slots(keys, "row").select(BUCKET, "row", "slot")
+    return stored.join(slots.hint("shuffle_hash"), [BUCKET, "row"])

@@ -2,12 +2,15 @@
 
 import math
 
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 
+from fareword.limits import DIRECT_SHARDS, GROUP_ROWS
 from fareword.llm.sharding import assign_shards, moves, shard_of, write_shards
-from tests.llm.corpus import awkward_rows, documents
-from tests.support import AS_IF_HUGE, assert_same_rows, settings
+from fareword.sources.scratch import stage
+from tests.llm.corpus import awkward_rows, documents, prose
+from tests.support import AS_IF_HUGE, assert_same_rows, logged_events, settings, shuffled_bytes
 
 KEYS = 90_000
 
@@ -35,6 +38,47 @@ def test_awkward_rows_are_stored_whole_in_gapless_slots(spark, tmp_path):
         assert slots == list(range(len(slots)))
 
 
+@pytest.mark.parametrize(
+    "limits",
+    [
+        {},
+        {DIRECT_SHARDS.key: "0"},
+        {GROUP_ROWS.key: "1"},
+        {"spark.sql.sources.bucketing.maxBuckets": "2"},
+    ],
+    ids=["in place", "many shards", "large buckets", "shared buckets"],
+)
+def test_slots_follow_the_key_and_then_the_input_order(spark, tmp_path, limits):
+    weights = {0: 1, 3: 2.5, 7: 1}
+    rows = awkward_rows() + [(99, prose(3, seed)) for seed in range(100)] + awkward_rows()
+    by_key = sorted(rows, key=lambda row: -math.inf if row[0] is None else row[0])
+    expected = [
+        (*row, shard, slot)
+        for shard in weights
+        for slot, row in enumerate(row for row in by_key if winner(row[0], weights) == shard)
+    ]
+    with settings(spark, limits):
+        stored = write_shards(documents(spark, rows), str(tmp_path / "shards"), weights)
+    assert_same_rows(stored.select("doc_id", "text", "shard", "slot"), expected)
+    for file in tmp_path.glob("shards/shard=*/*.parquet"):
+        slots = pq.read_table(file)["slot"].to_pylist()
+        assert slots == sorted(slots)
+
+
+def test_texts_are_not_shuffled_even_if_one_key_is_hot(spark, tmp_path):
+    rows = [(n if n % 5 else 0, prose(1000, n)) for n in range(500)]
+    docs = stage(documents(spark, rows))
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_broadcast), logged_events(spark, tmp_path) as events:
+        write_shards(docs, str(tmp_path / "shards"), 8)
+    assert max(shuffled_bytes(events)) < sum(len(text) for _, text in rows) / 20
+
+
+def test_many_shards_do_not_get_a_file_from_every_partition(spark, tmp_path):
+    write_shards(spark.range(10_000, numPartitions=10), str(tmp_path / "shards"), 40, "id")
+    assert len(list(tmp_path.glob("shards/shard=*/*.parquet"))) < 2 * 40
+
+
 def test_shares_follow_the_weights(spark):
     shard = shard_of("id", {0: 1, 1: 2, 2: 6, 3: 0})
     counts = dict(spark.range(KEYS).groupBy(shard).count().collect())
